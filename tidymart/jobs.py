@@ -66,3 +66,189 @@ def country_store_type_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def avg_time_between_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.avg_time_between_sales(star(spark, source_dir).times)
+
+
+# ---- data quality ----
+
+from tidymart.operators import quality  # noqa: E402
+from tidymart.schemas import FOREIGN_KEYS, PRIMARY_KEYS, SOURCE_NAMES, TARGET_NAMES  # noqa: E402
+from tidymart.sources.tables import check_sources as _check_sources  # noqa: E402
+from tidymart.operators.transforms import union_by_name  # noqa: E402
+
+
+def primary_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = star(spark, source_dir)
+    keys = {t: k for t, k in PRIMARY_KEYS.items() if k}
+    return quality.primary_key_violations({t: s.table(t) for t in keys}, keys)
+
+
+def orphan_order_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = star(spark, source_dir)
+    return quality.orphan_order_keys(s.orders, {c: s.table(t) for c, t in FOREIGN_KEYS.items()})
+
+
+def column_max_lengths(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = star(spark, source_dir)
+    return union_by_name([quality.column_max_lengths(s.table(t), t) for t in TARGET_NAMES])
+
+
+def numeric_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = star(spark, source_dir)
+    return union_by_name([
+        quality.numeric_profile(s.stores, "dim_store_details",
+                                ["staff_numbers", "longitude", "latitude"]),
+        quality.numeric_profile(s.products, "dim_products", ["product_price", "weight"]),
+        quality.numeric_profile(s.orders, "orders_table", ["product_quantity"]),
+    ])
+
+
+def find_bad_integers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.find_bad_integers(Sources(spark, source_dir).raw("store_details"),
+                                     "staff_numbers")
+
+
+# Raw date columns, per source.
+RAW_DATE_COLUMNS = (("legacy_users", "date_of_birth"), ("legacy_users", "join_date"),
+                    ("card_details", "date_payment_confirmed"),
+                    ("store_details", "opening_date"), ("product_catalog", "date_added"))
+# Raw id columns that must hold 8-4-4-4-12 hex ids.
+RAW_UUID_COLUMNS = (("legacy_users", "user_uuid"), ("product_catalog", "uuid"),
+                    ("date_times", "date_uuid"), ("orders_table", "date_uuid"),
+                    ("orders_table", "user_uuid"))
+
+
+def find_bad_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = Sources(spark, source_dir)
+    return union_by_name([quality.find_bad_dates(src.raw(t), c, t) for t, c in RAW_DATE_COLUMNS])
+
+
+def invalid_uuid_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = Sources(spark, source_dir)
+    return union_by_name([quality.invalid_uuid_values(src.raw(t), c, t)
+                          for t, c in RAW_UUID_COLUMNS])
+
+
+def phone_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.phone_rejects(Sources(spark, source_dir).raw("legacy_users"))
+
+
+def weight_parse_failures(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.weight_parse_failures(Sources(spark, source_dir).raw("product_catalog"))
+
+
+def null_token_census(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = Sources(spark, source_dir)
+    return union_by_name([quality.null_token_census(src.raw(t), t) for t in SOURCE_NAMES])
+
+
+def duplicate_raw_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = Sources(spark, source_dir)
+    return union_by_name([quality.duplicate_rows(src.raw(t), t) for t in SOURCE_NAMES])
+
+
+def empty_columns_and_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = Sources(spark, source_dir)
+    return union_by_name([quality.empty_columns_and_rows(src.raw(t), t) for t in SOURCE_NAMES])
+
+
+def check_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _check_sources(spark, source_dir)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the data-quality jobs: raw sources are views under
+# their own names, clean tables come from cleaners.CLEAN_TABLES_SQL.
+# ---------------------------------------------------------------------------
+
+from tidymart.functions.ids import UUID_PATTERN as _UUID  # noqa: E402
+from tidymart.functions.phone import UK_PHONE_PATTERN as _PHONE  # noqa: E402
+from tidymart.operators.cleaners import _sql_date, with_clean_tables  # noqa: E402
+from tidymart.schemas import CLEAN_SCHEMAS, RAW_SCHEMAS  # noqa: E402
+
+_CLEAN_SQL_NAME = {t: ("orders_table_clean" if t == "orders_table" else t) for t in TARGET_NAMES}
+
+
+def _text_columns(schema) -> list[str]:
+    return [f.name for f in schema.fields if f.dataType.typeName() == "string"]
+
+
+PRIMARY_KEY_VIOLATIONS_SQL = with_clean_tables(" UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, {k} AS key_value, count(*) AS row_count FROM {t} "
+    f"GROUP BY {k} HAVING {k} IS NULL OR count(*) > 1"
+    for t, k in PRIMARY_KEYS.items() if k))
+
+ORPHAN_ORDER_KEYS_SQL = with_clean_tables(" UNION ALL ".join(
+    f"SELECT level_0, '{c}' AS key_column, {c} AS key_value FROM orders_table_clean o "
+    f"WHERE {c} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {t} d WHERE d.{c} = o.{c})"
+    for c, t in FOREIGN_KEYS.items()))
+
+COLUMN_MAX_LENGTHS_SQL = with_clean_tables(" UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, "
+    f"CAST(max(length({c})) AS INTEGER) AS max_length FROM {_CLEAN_SQL_NAME[t]}"
+    for t in TARGET_NAMES for c in _text_columns(CLEAN_SCHEMAS[t])))
+
+NUMERIC_PROFILE_SQL = with_clean_tables(" UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count({c}) AS non_null, "
+    f"avg({c}::DOUBLE) AS mean, stddev_samp({c}::DOUBLE) AS stddev, min({c})::DOUBLE AS min, "
+    f"quantile_cont({c}::DOUBLE, 0.25) AS q25, quantile_cont({c}::DOUBLE, 0.5) AS q50, "
+    f"quantile_cont({c}::DOUBLE, 0.75) AS q75, max({c})::DOUBLE AS max FROM {_CLEAN_SQL_NAME[t]}"
+    for t, cols in (("dim_store_details", ["staff_numbers", "longitude", "latitude"]),
+                    ("dim_products", ["product_price", "weight"]),
+                    ("orders_table", ["product_quantity"])) for c in cols))
+
+FIND_BAD_INTEGERS_SQL = r"""
+SELECT staff_numbers AS value, count(*) AS row_count FROM store_details
+WHERE staff_numbers IS NOT NULL AND NOT regexp_full_match(staff_numbers, '\s*[+-]?[0-9]+\s*')
+GROUP BY staff_numbers"""
+
+FIND_BAD_DATES_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, {c} AS value, count(*) AS row_count "
+    f"FROM {t} WHERE {c} IS NOT NULL AND {_sql_date(c)} IS NULL GROUP BY {c}"
+    for t, c in RAW_DATE_COLUMNS)
+
+INVALID_UUID_VALUES_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, {c} AS value, count(*) AS row_count "
+    f"FROM {t} WHERE {c} IS NOT NULL AND NOT regexp_matches({c}, '{_UUID}') GROUP BY {c}"
+    for t, c in RAW_UUID_COLUMNS)
+
+PHONE_REJECTS_SQL = f"""
+SELECT country_code, rejected, total FROM (
+  SELECT country_code,
+         count(*) FILTER (WHERE phone_number IS NOT NULL
+                          AND NOT regexp_matches(phone_number, '{_PHONE}')) AS rejected,
+         count(phone_number) AS total
+  FROM legacy_users GROUP BY country_code) t WHERE rejected > 0"""
+
+NULL_TOKEN_CENSUS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, "
+    f"count(*) FILTER (WHERE \"{c}\" IS NULL) AS real_nulls, "
+    f"count(*) FILTER (WHERE lower(\"{c}\") IN ('null', 'none', 'nan')) AS token_nulls, "
+    f"count(*) FILTER (WHERE \"{c}\" IS NOT NULL AND lower(\"{c}\") NOT IN ('null', 'none', 'nan'))"
+    f" AS non_null_values FROM {t}"
+    for t in SOURCE_NAMES for c in _text_columns(RAW_SCHEMAS[t]))
+
+DUPLICATE_RAW_ROWS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS total_rows, "
+    f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS distinct_rows, "
+    f"(SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t}))"
+    f" AS duplicate_rows"
+    for t in SOURCE_NAMES)
+
+
+def _nt(c: str, schema) -> str:
+    if c in _text_columns(schema):
+        return f"CASE WHEN lower(\"{c}\") IN ('null', 'none', 'nan') THEN NULL ELSE \"{c}\" END"
+    return f'"{c}"'
+
+
+EMPTY_COLUMNS_AND_ROWS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, list_filter([" + ", ".join(
+        f"CASE WHEN count({_nt(c, s)}) = 0 THEN '{c}' END" for c in sorted(s.names))
+    + "], lambda x: x IS NOT NULL) AS empty_columns, count(*) FILTER (WHERE "
+    + " AND ".join(f"{_nt(c, s)} IS NULL" for c in s.names) + f") AS all_null_rows FROM {t}"
+    for t, s in RAW_SCHEMAS.items())
+
+CHECK_SOURCES_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS source_name, count(*) AS row_count, "
+    f"CASE WHEN count(*) > 0 THEN 'ok' ELSE 'empty' END AS status FROM {t}"
+    for t in SOURCE_NAMES)

@@ -34,3 +34,28 @@ class Sources:
 
     def raw(self, name: str) -> DataFrame:
         return read_source(self.spark, self.source_dir, name, self.fmt)
+
+
+def check_sources(spark: SparkSession, source_dir: str, names=None, fmt: str = "parquet") -> DataFrame:
+    """Per source: its row count and ``ok`` (rows), ``empty`` (none) or ``missing`` (unreadable).
+
+    Existence is settled while planning (a missing path fails analysis); the counts
+    are one partial-aggregation job per source, stacked into one result.
+    """
+    from pyspark.sql import functions as F
+
+    from tidymart.operators.transforms import union_by_name
+
+    frames = []
+    for name in names or RAW_SCHEMAS:
+        try:
+            df = read_source(spark, source_dir, name, fmt)
+            df.schema  # resolves the path now
+            counted = df.agg(F.count(F.lit(1)).alias("row_count"))
+            frames.append(counted.select(
+                F.lit(name).alias("source_name"), "row_count",
+                F.when(F.col("row_count") > 0, "ok").otherwise("empty").alias("status")))
+        except Exception:  # an unreadable source is reported, not raised
+            frames.append(spark.createDataFrame(
+                [(name, None, "missing")], "source_name string, row_count bigint, status string"))
+    return union_by_name(frames)
