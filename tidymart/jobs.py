@@ -252,3 +252,178 @@ CHECK_SOURCES_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS source_name, count(*) AS row_count, "
     f"CASE WHEN count(*) > 0 THEN 'ok' ELSE 'empty' END AS status FROM {t}"
     for t in SOURCE_NAMES)
+
+
+# ---- analyses ----
+
+from tidymart.plans import analyses as an  # noqa: E402
+
+
+def monthly_revenue_by_currency(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = star(spark, source_dir)
+    return an.monthly_revenue_by_currency(s.orders, s.times, s.products)
+
+
+def revenue_by_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = star(spark, source_dir)
+    return an.revenue_by_store(s.orders, s.times, s.products, s.stores)
+
+
+def revenue_by_country_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = star(spark, source_dir)
+    return an.revenue_by_country_year(s.orders, s.times, s.products, s.stores)
+
+
+def top_products_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = star(spark, source_dir)
+    return an.top_products_by_revenue(s.orders, s.times, s.products)
+
+
+def revenue_by_weight_class(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = star(spark, source_dir)
+    return an.revenue_by_weight_class(s.orders, s.times, s.products)
+
+
+def revenue_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = star(spark, source_dir)
+    return an.revenue_by_category(s.orders, s.times, s.products)
+
+
+def yearly_sales_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = star(spark, source_dir)
+    return an.yearly_sales_growth(s.orders, s.times, s.products)
+
+
+def top_localities_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = star(spark, source_dir)
+    return an.top_localities_by_revenue(s.orders, s.times, s.products, s.stores)
+
+
+def revenue_per_staff_by_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = star(spark, source_dir)
+    return an.revenue_per_staff_by_store(s.orders, s.times, s.products, s.stores)
+
+
+def sales_by_user_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = star(spark, source_dir)
+    return an.sales_by_user_country(s.orders, s.times, s.products, s.users)
+
+
+def store_rank_within_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = star(spark, source_dir)
+    return an.store_rank_within_country(s.orders, s.stores)
+
+
+def store_type_share_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = star(spark, source_dir)
+    return an.store_type_share_by_country(s.orders, s.stores)
+
+
+def product_mix_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = star(spark, source_dir)
+    return an.product_mix_by_channel(s.orders, s.stores, s.products)
+
+
+def average_basket_by_store_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = star(spark, source_dir)
+    return an.average_basket_by_store_type(s.orders, s.stores)
+
+
+def card_provider_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = star(spark, source_dir)
+    return an.card_provider_share(s.orders, s.cards)
+
+
+def orders_on_expired_cards(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = star(spark, source_dir)
+    return an.orders_on_expired_cards(s.orders, s.times, s.cards)
+
+
+def card_reuse_across_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    return an.card_reuse_across_users(star(spark, source_dir).orders)
+
+
+def removed_product_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = star(spark, source_dir)
+    return an.removed_product_sales(s.orders, s.products)
+
+
+def users_without_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = star(spark, source_dir)
+    return an.users_without_orders(s.users, s.orders)
+
+
+def products_never_sold(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = star(spark, source_dir)
+    return an.products_never_sold(s.products, s.orders)
+
+
+def stores_without_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = star(spark, source_dir)
+    return an.stores_without_sales(s.stores, s.orders)
+
+
+def sales_by_time_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = star(spark, source_dir)
+    return an.sales_by_time_period(s.orders, s.times)
+
+
+def sales_by_weekday_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = star(spark, source_dir)
+    return an.sales_by_weekday_hour(s.orders, s.times)
+
+
+def sales_heatmap_month_time_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = star(spark, source_dir)
+    return an.sales_heatmap_month_time_period(s.orders, s.times)
+
+
+def daily_sales_series(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = star(spark, source_dir)
+    return an.daily_sales_series(s.orders, s.times)
+
+
+def time_to_next_sale(spark: SparkSession, source_dir: str) -> DataFrame:
+    return an.time_to_next_sale(star(spark, source_dir).times)
+
+
+def longest_gaps_between_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    return an.longest_gaps_between_sales(star(spark, source_dir).times)
+
+
+def avg_gap_by_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = star(spark, source_dir)
+    return an.avg_gap_by_store(s.orders, s.times)
+
+
+def user_order_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = star(spark, source_dir)
+    return an.user_order_summary(s.orders, s.times, s.users)
+
+
+def purchase_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = star(spark, source_dir)
+    return an.purchase_frequency(s.orders, s.users)
+
+
+def first_purchase_lag(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = star(spark, source_dir)
+    return an.first_purchase_lag(s.orders, s.times, s.users)
+
+
+def users_by_country_join_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    return an.users_by_country_join_year(star(spark, source_dir).users)
+
+
+def approx_distinct_users_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = star(spark, source_dir)
+    return an.approx_distinct_users_by_month(s.orders, s.times)
+
+
+def approx_price_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = star(spark, source_dir)
+    return an.approx_price_quantiles(s.orders, s.products)
+
+
+def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return an.approx_top_products(star(spark, source_dir).orders)
