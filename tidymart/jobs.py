@@ -427,3 +427,107 @@ def approx_price_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
     return an.approx_top_products(star(spark, source_dir).orders)
+
+
+# ---- the load and its outputs ----
+
+from tidymart.plans import load as _load  # noqa: E402
+from tidymart.plans import publish as _publish  # noqa: E402
+from tidymart.plans.star import PublishedStar  # noqa: E402
+from tidymart.session import warehouse_dir  # noqa: E402
+from tidymart.sources import jdbc as _jdbc  # noqa: E402
+from tidymart.sources.warehouse import Warehouse  # noqa: E402
+
+
+def warehouse(spark: SparkSession) -> Warehouse:
+    """The session's warehouse (``spark.tidymart.warehouse``, else under the SQL warehouse)."""
+    return Warehouse(spark, warehouse_dir(spark))
+
+
+def _load_one(spark: SparkSession, source_dir: str, target: str) -> DataFrame:
+    wh = warehouse(spark)
+    _load.load_tables(spark, Sources(spark, source_dir).raw, wh, [target])
+    return wh.read(target)
+
+
+def load_dim_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _load_one(spark, source_dir, "dim_users")
+
+
+def load_dim_card_details(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _load_one(spark, source_dir, "dim_card_details")
+
+
+def load_dim_store_details(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _load_one(spark, source_dir, "dim_store_details")
+
+
+def load_dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _load_one(spark, source_dir, "dim_products")
+
+
+def load_orders_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _load_one(spark, source_dir, "orders_table")
+
+
+def load_dim_date_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _load_one(spark, source_dir, "dim_date_times")
+
+
+def load_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All six tables; fails early when a source is missing or empty."""
+    bad = [r.source_name for r in _check_sources(spark, source_dir).collect() if r.status != "ok"]
+    if bad:
+        raise ValueError(f"sources missing or empty: {bad}")
+    return _load.load_tables(spark, Sources(spark, source_dir).raw, warehouse(spark))
+
+
+# The tables a selective load refreshes by default: the catalogs and the fact table.
+SELECTED_TARGETS = ("dim_store_details", "dim_products", "orders_table")
+
+
+def load_selected_tables(spark: SparkSession, source_dir: str,
+                         targets=SELECTED_TARGETS) -> DataFrame:
+    return _load.load_tables(spark, Sources(spark, source_dir).raw, warehouse(spark), targets)
+
+
+def resume_load_after_stop(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Continue the newest load that stopped before publishing (or run a fresh one)."""
+    return _load.load_tables(spark, Sources(spark, source_dir).raw, warehouse(spark),
+                             resume=True)
+
+
+def snapshot_raw_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _load.snapshot_sources(spark, Sources(spark, source_dir).raw, warehouse(spark))
+
+
+def published_star(spark: SparkSession, source_dir: str) -> PublishedStar:
+    """The published star schema, loading it from ``source_dir`` first if it is incomplete."""
+    wh = warehouse(spark)
+    if not all(wh.has(t) for t in TARGET_NAMES):
+        _load.load_tables(spark, Sources(spark, source_dir).raw, wh)
+    return PublishedStar(wh.read)
+
+
+def publish_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _publish.publish_reports(spark, published_star(spark, source_dir), warehouse(spark))
+
+
+def build_sales_wide_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _publish.build_sales_wide_table(spark, star(spark, source_dir), warehouse(spark))
+
+
+def export_star_schema_to_database(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The typed, keyed layout of the six tables for a relational copy (widths measured).
+
+    Writing it needs a JDBC URL: set ``spark.tidymart.export.url`` (and optionally
+    ``spark.tidymart.export.user`` / ``.password``) and the tables are written too.
+    """
+    s = star(spark, source_dir)
+    tables = {t: s.table(t) for t in TARGET_NAMES}
+    url = spark.conf.get("spark.tidymart.export.url", None)
+    if url:
+        props = {k: spark.conf.get(f"spark.tidymart.export.{k}")
+                 for k in ("user", "password") if spark.conf.get(f"spark.tidymart.export.{k}", None)}
+        _jdbc.export_tables(tables, url, props)
+    return _jdbc.export_plan(tables)
