@@ -531,3 +531,41 @@ def export_star_schema_to_database(spark: SparkSession, source_dir: str) -> Data
                  for k in ("user", "password") if spark.conf.get(f"spark.tidymart.export.{k}", None)}
         _jdbc.export_tables(tables, url, props)
     return _jdbc.export_plan(tables)
+
+
+# ---- streaming ----
+
+from tidymart.session import ensure_checkpoint_dir  # noqa: E402
+from tidymart.streaming import loads as _streams  # noqa: E402
+
+
+def _stream_paths(spark: SparkSession, name: str, source_dir: str) -> tuple[str, str]:
+    key = _streams.stream_key(name, source_dir)
+    ckpt = ensure_checkpoint_dir(spark).rstrip("/")
+    return f"{warehouse_dir(spark)}/streams/{name}/{key}", f"{ckpt}/streams/{name}/{key}"
+
+
+def stream_orders_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    target, ckpt = _stream_paths(spark, "orders_table", source_dir)
+    return _streams.orders_load(spark, source_dir, target, ckpt)
+
+
+def stream_sale_times_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    target, ckpt = _stream_paths(spark, "dim_date_times", source_dir)
+    return _streams.sale_times_load(spark, source_dir, target, ckpt)
+
+
+def stream_channel_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    result, ckpt = _stream_paths(spark, "channel_totals", source_dir)
+    return _streams.channel_totals(spark, source_dir, star(spark, source_dir).stores, result, ckpt)
+
+
+def stream_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    result, ckpt = _stream_paths(spark, "monthly_revenue", source_dir)
+    s = star(spark, source_dir)
+    return _streams.monthly_revenue(spark, source_dir, s.times, s.products, result, ckpt)
+
+
+def stream_sales_per_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    result, ckpt = _stream_paths(spark, "sales_per_hour", source_dir)
+    return _streams.sales_per_hour(spark, source_dir, result, ckpt)

@@ -578,3 +578,7 @@ EXACT_PRICE_RANKS_SQL = """
 SELECT p.currency, p.product_price
 FROM orders_table_clean o JOIN dim_products p ON p.product_code = o.product_code
 WHERE p.product_price IS NOT NULL"""
+
+SALES_PER_HOUR_SQL = """
+SELECT date_trunc('hour', date_timestamp) AS window_start, count(*) AS sales
+FROM dim_date_times GROUP BY ALL"""
