@@ -21,9 +21,12 @@ from that one copy. This makes the operator eager: calling it runs one job.
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -93,3 +96,7 @@ def with_next_row(df: DataFrame, order_by: Sequence[str], carry: Sequence[str],
     inner = shifted.filter(~F.col(_LAST)).select(*ranged.columns,
                                                  *[f"next_{c}" for c in carry])
     return inner.unionByName(patched).drop(_TIE, _PART)
+
+
+# Code here runs inside Python workers; ship it with the job so workers need no install.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
