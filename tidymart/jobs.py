@@ -569,3 +569,12 @@ def stream_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_sales_per_hour(spark: SparkSession, source_dir: str) -> DataFrame:
     result, ckpt = _stream_paths(spark, "sales_per_hour", source_dir)
     return _streams.sales_per_hour(spark, source_dir, result, ckpt)
+
+
+def cleaning_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every raw row the six cleaners drop, with the rule that dropped it."""
+    from tidymart.plans.rejects import cleaning_rejects as _rejects
+    from tidymart.schemas import SOURCE_OF
+
+    src = Sources(spark, source_dir)
+    return union_by_name([_rejects(t, src.raw(SOURCE_OF[t])) for t in TARGET_NAMES])
