@@ -11,9 +11,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidymart.functions.ids import UUID_PATTERN as _UUID
+from tidymart.functions.phone import UK_PHONE_PATTERN as _PHONE
+from tidymart.operators import quality
+from tidymart.operators.cleaners import _sql_date, with_clean_tables
+from tidymart.operators.transforms import union_by_name
+from tidymart.plans import analyses as an
+from tidymart.plans import load as _load
+from tidymart.plans import publish as _publish
 from tidymart.plans import reports
 from tidymart.plans.star import CleanStar
+from tidymart.plans.star import PublishedStar
+from tidymart.schemas import CLEAN_SCHEMAS, RAW_SCHEMAS
+from tidymart.schemas import FOREIGN_KEYS, PRIMARY_KEYS, SOURCE_NAMES, TARGET_NAMES
+from tidymart.session import ensure_checkpoint_dir
+from tidymart.session import warehouse_dir
+from tidymart.sources import jdbc as _jdbc
 from tidymart.sources.tables import Sources
+from tidymart.sources.tables import check_sources as _check_sources
+from tidymart.sources.warehouse import Warehouse
+from tidymart.streaming import loads as _streams
 
 
 def star(spark: SparkSession, source_dir: str) -> CleanStar:
@@ -70,10 +87,6 @@ def avg_time_between_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---- data quality ----
 
-from tidymart.operators import quality  # noqa: E402
-from tidymart.schemas import FOREIGN_KEYS, PRIMARY_KEYS, SOURCE_NAMES, TARGET_NAMES  # noqa: E402
-from tidymart.sources.tables import check_sources as _check_sources  # noqa: E402
-from tidymart.operators.transforms import union_by_name  # noqa: E402
 
 
 def primary_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -160,10 +173,6 @@ def check_sources(spark: SparkSession, source_dir: str) -> DataFrame:
 # their own names, clean tables come from cleaners.CLEAN_TABLES_SQL.
 # ---------------------------------------------------------------------------
 
-from tidymart.functions.ids import UUID_PATTERN as _UUID  # noqa: E402
-from tidymart.functions.phone import UK_PHONE_PATTERN as _PHONE  # noqa: E402
-from tidymart.operators.cleaners import _sql_date, with_clean_tables  # noqa: E402
-from tidymart.schemas import CLEAN_SCHEMAS, RAW_SCHEMAS  # noqa: E402
 
 _CLEAN_SQL_NAME = {t: ("orders_table_clean" if t == "orders_table" else t) for t in TARGET_NAMES}
 
@@ -256,7 +265,6 @@ CHECK_SOURCES_SQL = " UNION ALL ".join(
 
 # ---- analyses ----
 
-from tidymart.plans import analyses as an  # noqa: E402
 
 
 def monthly_revenue_by_currency(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -431,12 +439,6 @@ def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---- the load and its outputs ----
 
-from tidymart.plans import load as _load  # noqa: E402
-from tidymart.plans import publish as _publish  # noqa: E402
-from tidymart.plans.star import PublishedStar  # noqa: E402
-from tidymart.session import warehouse_dir  # noqa: E402
-from tidymart.sources import jdbc as _jdbc  # noqa: E402
-from tidymart.sources.warehouse import Warehouse  # noqa: E402
 
 
 def warehouse(spark: SparkSession) -> Warehouse:
@@ -535,8 +537,6 @@ def export_star_schema_to_database(spark: SparkSession, source_dir: str) -> Data
 
 # ---- streaming ----
 
-from tidymart.session import ensure_checkpoint_dir  # noqa: E402
-from tidymart.streaming import loads as _streams  # noqa: E402
 
 
 def _stream_paths(spark: SparkSession, name: str, source_dir: str) -> tuple[str, str]:
