@@ -111,8 +111,9 @@ def clean_orders(raw: DataFrame, trust_row_id: bool = True) -> DataFrame:
     Drop the leftover name, ``col_1``/``1`` and ``index`` columns; null tokens,
     duplicate and all-NULL rows; quantity as a small integer (NULL when out of range).
     ``level_0`` stays, so only rows repeating it collapse. The source declares
-    ``level_0`` unique and never NULL; with ``trust_row_id`` the no-op de-duplication
-    shuffle of the whole fact table is skipped.
+    ``level_0`` unique and never NULL; with ``trust_row_id`` the de-duplication shuffle
+    and the all-NULL check, both no-ops then, are skipped, so queries read only the
+    fact columns they use.
     """
     row_id = UNIQUE_ROW_IDS.get("orders_table") if trust_row_id else None
     df = (raw.transform(drop_columns, ["first_name", "last_name", "col_1", "1", "index"])

@@ -205,3 +205,31 @@ def empty_columns_and_rows(df: DataFrame, table_name: str) -> DataFrame:
     return one.select(F.lit(table_name).alias("table_name"),
                       empty.cast(T.ArrayType(T.StringType())).alias("empty_columns"),
                       "all_null_rows")
+
+
+def profile_table(df: DataFrame, table_name: str) -> DataFrame:
+    """Every column's Spark type and non-NULL count, and for numeric columns the mean,
+    sample deviation, min, quartiles and max; one aggregation over the table."""
+    numeric = [f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)]
+    aggs = [F.count(F.col(c)).alias(f"{c}__non_null") for c in df.columns]
+    for c in numeric:
+        v = F.col(c).cast("double")
+        aggs += [F.avg(v).alias(f"{c}__mean"), F.stddev_samp(v).alias(f"{c}__stddev"),
+                 F.min(v).alias(f"{c}__min"), F.max(v).alias(f"{c}__max"),
+                 F.percentile(v, [0.25, 0.5, 0.75]).alias(f"{c}__q")]
+    one = df.agg(*aggs)
+    types = dict(df.dtypes)
+    none = F.lit(None).cast("double")
+    rows = []
+    for c in df.columns:
+        is_num = c in numeric
+        rows.append(F.struct(
+            F.lit(c).alias("column_name"), F.lit(types[c]).alias("data_type"),
+            F.col(f"{c}__non_null").alias("non_null"),
+            *[(F.col(f"{c}__{m}") if is_num else none).alias(m)
+              for m in ("mean", "stddev", "min")],
+            *[(F.get(F.col(f"{c}__q"), i) if is_num else none).alias(m)
+              for i, m in enumerate(("q25", "q50", "q75"))],
+            (F.col(f"{c}__max") if is_num else none).alias("max")))
+    return one.select(F.lit(table_name).alias("table_name"),
+                      F.explode(F.array(*rows)).alias("p")).select("table_name", "p.*")

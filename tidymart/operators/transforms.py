@@ -104,10 +104,17 @@ def cast_columns(df: DataFrame, types: Mapping[str, str], strict: bool = False)
 
 
 def clean_common(df: DataFrame, unique_row_id: str | None = None) -> DataFrame:
-    """The shared prelude: null tokens, then duplicate rows, then all-NULL rows."""
-    return (df.transform(nullify_tokens)
-              .transform(dedup_rows, unique_row_id)
-              .transform(drop_empty_rows))
+    """The shared prelude: null tokens, then duplicate rows, then all-NULL rows.
+
+    A declared row id (unique and never NULL) means no row can repeat another or be
+    NULL everywhere, so both checks are skipped. Besides saving a shuffle, that keeps
+    every column out of the plan that a query does not use, so Parquet scans of the
+    largest table read only the columns the query needs.
+    """
+    df = df.transform(nullify_tokens)
+    if unique_row_id is not None and unique_row_id in df.columns:
+        return df
+    return df.transform(dedup_rows).transform(drop_empty_rows)
 
 
 def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:

@@ -243,22 +243,25 @@ def sales_heatmap_month_time_period(orders, times) -> DataFrame:
 def daily_sales_series(orders, times, window_days: int = 7) -> DataFrame:
     """Daily order lines and units, with units over the trailing ``window_days`` dates.
 
-    The trailing total is a distributed self-aggregation: each day's units are sent to
-    itself and the next ``window_days - 1`` dates, then summed per date and kept for
-    dates with sales. No single-partition window is involved.
+    The trailing total is distributed: each day's row is sent to itself and the next
+    ``window_days - 1`` dates, and one aggregation per date gives both the day's own
+    counts and the trailing sum; dates without sales of their own are dropped. No
+    single-partition window is involved.
     """
     daily = (with_times(orders, times)
-             .groupBy(F.to_date("date_timestamp").alias("sale_date"))
+             .groupBy(F.to_date("date_timestamp").alias("day"))
              .agg(orders_count(),
                   F.coalesce(F.sum(F.col("product_quantity").cast("long")), F.lit(0))
                   .alias("units")))
     spread = daily.select(
-        F.explode(F.sequence(F.col("sale_date"),
-                             F.date_add("sale_date", window_days - 1))).alias("sale_date"),
-        "units")
-    trailing = spread.groupBy("sale_date").agg(F.sum("units").alias("units_7d"))
-    return daily.join(trailing, "sale_date", "inner").select(
-        "sale_date", "orders", "units", F.col("units_7d").cast("long"))
+        "day", "orders", "units",
+        F.explode(F.sequence(F.col("day"), F.date_add("day", window_days - 1))).alias("sale_date"))
+    own = F.col("sale_date") == F.col("day")
+    return (spread.groupBy("sale_date")
+            .agg(F.max(F.when(own, F.col("orders"))).alias("orders"),
+                 F.max(F.when(own, F.col("units"))).alias("units"),
+                 F.sum("units").cast("long").alias("units_7d"))
+            .filter(F.col("orders").isNotNull()))
 
 
 def time_to_next_sale(times) -> DataFrame:

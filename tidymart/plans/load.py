@@ -10,6 +10,7 @@ tables in one manifest. The result is an audit table, one row per loaded table.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -65,6 +66,15 @@ def _stage_one(wh: Warehouse, run_id: str, target: str, raw: DataFrame) -> tuple
     return path, rows_before, rows_after
 
 
+def in_parallel(fn, items):
+    """Run independent Spark jobs side by side (Spark schedules jobs from several threads)."""
+    items = list(items)
+    if len(items) <= 1:
+        return [fn(i) for i in items]
+    with ThreadPoolExecutor(max_workers=len(items)) as pool:
+        return list(pool.map(fn, items))
+
+
 def bad_key_rows(df: DataFrame, key: str | None) -> DataFrame:
     """One row: cleaned rows whose key is NULL or shared with another row."""
     if key is None:
@@ -88,17 +98,17 @@ def load_tables(spark: SparkSession, read_raw, warehouse: Warehouse, targets=TAR
         return spark.createDataFrame([], AUDIT_SCHEMA)
     run_id = (warehouse.unfinished_run() if resume else None) or new_run_id()
     done = warehouse.staged(run_id)
-    staged: dict[str, tuple[str, int, int]] = {}
     for target in targets:
         if target in done:
-            staged[target] = done[target]
             log.info("reusing %s staged by run %s", target, run_id)
-            continue
-        staged[target] = _stage_one(warehouse, run_id, target, read_raw(SOURCE_OF[target]))
+    todo = [t for t in targets if t not in done]
+    fresh = in_parallel(lambda t: _stage_one(warehouse, run_id, t, read_raw(SOURCE_OF[t])), todo)
+    staged: dict[str, tuple[str, int, int]] = {**done, **dict(zip(todo, fresh))}
 
     # Checks read the staged copies.
     tables = {t: spark.read.schema(CLEAN_SCHEMAS[t]).parquet(staged[t][0]) for t in targets}
-    bad = {t: bad_key_rows(tables[t], PRIMARY_KEYS[t]).first()[0] for t in targets}
+    bad = dict(zip(targets, in_parallel(
+        lambda t: bad_key_rows(tables[t], PRIMARY_KEYS[t]).first()[0], targets)))
     if require_keys and any(bad[t] for t in targets if PRIMARY_KEYS[t]):
         raise ValueError(f"primary key violations in staged run {run_id}: {bad}")
     orphans = None

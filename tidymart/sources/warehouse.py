@@ -3,7 +3,7 @@
 Layout under the warehouse root::
 
     <table>/run=<run_id>/          parquet files of one run's copy of a table
-    _runs/run=<run_id>/            one marker row per table a run finished staging
+    _runs/run=<run_id>/table=<t>/  a marker row for each table a run finished staging
     _manifests/run=<run_id>/       the table -> folder map a run published
 
 A run stages every table into fresh ``run=<run_id>`` folders, checks them, and only
@@ -78,28 +78,39 @@ class Warehouse:
 
     def mark_staged(self, run_id: str, name: str, path: str, rows_before: int | None,
                     rows_after: int | None) -> None:
+        """Record that a run finished staging one table (one folder per table, so tables
+        staged at the same time never write into the same folder)."""
         marker = self.spark.createDataFrame([(name, path, rows_before, rows_after)], MARKER_SCHEMA)
-        marker.coalesce(1).write.mode("append").parquet(f"{self.root}/_runs/run={run_id}")
+        marker.coalesce(1).write.mode("overwrite").parquet(
+            f"{self.root}/_runs/run={run_id}/table={name}")
+
+    def _markers(self, path: str) -> DataFrame | None:
+        if not self._exists(path):
+            return None
+        try:
+            return self.spark.read.parquet(path)
+        except Exception:  # a folder with no finished marker yet
+            return None
 
     def staged(self, run_id: str) -> dict[str, tuple[str, int | None, int | None]]:
         """Tables a run finished staging: name -> (path, rows_before, rows_after)."""
-        df = self._read_or_none(f"{self.root}/_runs/run={run_id}", MARKER_SCHEMA)
+        df = self._markers(f"{self.root}/_runs/run={run_id}")
         if df is None:
             return {}
-        return {r.table_name: (r.path, r.rows_before, r.rows_after) for r in df.collect()}
+        return {r.table_name: (r.path, r.rows_before, r.rows_after)
+                for r in df.select(*MARKER_SCHEMA.fieldNames()).collect()}
 
     def unfinished_run(self) -> str | None:
         """The newest run that staged something but never published, if any."""
-        runs = self._read_or_none(f"{self.root}/_runs", MARKER_SCHEMA)
+        runs = self._markers(f"{self.root}/_runs")
         if runs is None:
             return None
         published = self._read_or_none(f"{self.root}/_manifests", MANIFEST_SCHEMA)
-        started = {r.run for r in runs.select("run").distinct().collect()}
+        started = {str(r.run) for r in runs.select("run").distinct().collect()}
         done = set() if published is None else {
             r.published_by for r in published.select("published_by").distinct().collect()}
-        pending = sorted(started - done)
         newest_published = max(done) if done else ""
-        pending = [r for r in pending if r > newest_published]
+        pending = sorted(r for r in started - done if r > newest_published)
         return pending[-1] if pending else None
 
     # ---- publication ----
