@@ -446,7 +446,8 @@ FROM (SELECT s.country_code, s.store_code, coalesce(sum(o.product_quantity), 0)
 
 STORE_TYPE_SHARE_BY_COUNTRY_SQL = f"""
 SELECT country_code, store_type, orders,
-       round(100.0 * orders / sum(orders) OVER (PARTITION BY country_code), 2) AS percentage
+       CAST(round(100.0 * orders / sum(orders) OVER (PARTITION BY country_code), 2)
+            AS DECIMAL(38,2)) AS percentage
 FROM (SELECT s.country_code, s.store_type, count(*) AS orders FROM {_OS} GROUP BY ALL) t"""
 
 PRODUCT_MIX_BY_CHANNEL_SQL = f"""
@@ -459,7 +460,8 @@ SELECT s.store_type, count(*) AS orders, avg(o.product_quantity) AS mean_quantit
 FROM {_OS} GROUP BY ALL"""
 
 CARD_PROVIDER_SHARE_SQL = """
-SELECT card_provider, orders, round(100.0 * orders / sum(orders) OVER (), 2) AS percentage
+SELECT card_provider, orders,
+       CAST(round(100.0 * orders / sum(orders) OVER (), 2) AS DECIMAL(38,2)) AS percentage
 FROM (SELECT c.card_provider, count(*) AS orders
       FROM orders_table_clean o JOIN dim_card_details c ON c.card_number = o.card_number
       GROUP BY ALL) t"""
