@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 # 2001-03-04, 2001/03/04, 2001 March 04, March 2001 04, 03/04/2001 (month first).
 DATE_FORMATS = ("yyyy-M-d", "yyyy/M/d", "yyyy MMMM d", "MMMM yyyy d", "M/d/yyyy")
 
-# year-month-day hour:minute:second with a four-digit year and one- or two-digit month and day.
-TIMESTAMP_TEXT = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+# Shapes of the sale-time parts: a four-digit year, a one- or two-digit month or day,
+# and a time of day written HH:MM:SS.
+YEAR_TEXT = r"^[0-9]{4}$"
+MONTH_OR_DAY_TEXT = r"^[0-9]{1,2}$"
+TIME_TEXT = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 
 def parse_mixed_date(c: Column | str, formats: tuple[str, ...] = DATE_FORMATS) -> Column:
@@ -38,12 +41,17 @@ def assemble_timestamp(year: Column | str, month: Column | str, day: Column | st
                        time_of_day: Column | str) -> Column:
     """Zoneless timestamp from ``year``, ``month``, ``day`` and ``HH:MM:SS`` text.
 
-    NULL when a part is NULL, the text has another shape, or the date or time is not
-    real (``2001-2-30``, month 13, second 60). No time zone is involved at any step.
+    The text ``year-month-day time`` must read as a real date and time: a four-digit
+    year, a one- or two-digit month and day, and ``HH:MM:SS``. Joining the parts adds
+    exactly two dashes and one space, so that holds exactly when each part has its own
+    shape; checking the parts one by one avoids parsing the joined text. NULL when a
+    part is NULL or misshapen, or the date or time is not real (``2001-2-30``, month 13,
+    second 60). No time zone is involved at any step.
     """
-    cols = [F.col(x) if isinstance(x, str) else x for x in (year, month, day, time_of_day)]
-    text = F.concat(cols[0], F.lit("-"), cols[1], F.lit("-"), cols[2], F.lit(" "), cols[3])
-    part = [F.regexp_extract(text, TIMESTAMP_TEXT, i).try_cast("int") for i in range(1, 7)]
-    shaped = text.rlike(TIMESTAMP_TEXT) & (part[5] < 60)
-    return F.when(shaped, F.try_make_timestamp_ntz(
-        part[0], part[1], part[2], part[3], part[4], part[5].cast("decimal(8,6)")))
+    y, m, d, t = [F.col(x) if isinstance(x, str) else x for x in (year, month, day, time_of_day)]
+    shaped = (y.rlike(YEAR_TEXT) & m.rlike(MONTH_OR_DAY_TEXT) & d.rlike(MONTH_OR_DAY_TEXT)
+              & t.rlike(TIME_TEXT))
+    second = F.substring(t, 7, 2).cast("int")
+    return F.when(shaped & (second < 60), F.try_make_timestamp_ntz(
+        y.cast("int"), m.cast("int"), d.cast("int"), F.substring(t, 1, 2).cast("int"),
+        F.substring(t, 4, 2).cast("int"), second.cast("decimal(8,6)")))

@@ -14,14 +14,16 @@ table into one task. :func:`with_next_row` gives the same answer at any size:
 
 Spark seeds the sample behind a range partitioning with the id of the RDD, so two
 separately planned copies of step 2 may cut the ranges differently. The shifted rows
-are therefore written once with a reliable ``checkpoint()`` (to the shared
-``spark.checkpoint.dir``), and both the rows and the per-partition first rows are read
-from that one copy. This makes the operator eager: calling it runs one job.
+are therefore written once, as a Parquet table in the shared ``spark.checkpoint.dir``,
+and both the rows and the per-partition first rows are read from that one copy (which
+also cuts the lineage, so a lost executor never re-runs the range shuffle). This makes
+the operator eager: calling it runs one job.
 """
 
 from __future__ import annotations
 
 import sys
+import uuid
 
 from collections.abc import Iterator, Sequence
 
@@ -31,6 +33,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidymart.session import ensure_checkpoint_dir
+
 _TIE = "_tie"
 _PART = "_part"
 _LAST = "_last"
@@ -78,7 +82,9 @@ def with_next_row(df: DataFrame, order_by: Sequence[str], carry: Sequence[str],
         list(ranged.schema.fields)
         + [T.StructField(f"next_{c}", fields[c], True) for c in carry]
         + [T.StructField(_LAST, T.BooleanType(), False)])
-    shifted = ranged.mapInPandas(_shift_partitions(carry), out_schema).checkpoint(eager=True)
+    folder = f"{ensure_checkpoint_dir(spark).rstrip('/')}/next-row-{uuid.uuid4().hex}"
+    ranged.mapInPandas(_shift_partitions(carry), out_schema).write.parquet(folder)
+    shifted = spark.read.schema(out_schema).parquet(folder)
 
     # First row of every non-empty partition, then the first row of the *next* one.
     key = [F.col(c).alias(f"_o{i}") for i, c in enumerate(order_by)]
