@@ -5,9 +5,9 @@ as the batch load, and keeps its progress in a checkpoint folder, so a restart
 neither loses nor repeats rows:
 
 * loads append to a file sink, which commits each micro-batch exactly once;
-* running totals keep their aggregates in checkpointed state and rewrite a small
-  result table after every micro-batch (complete output; no group is ever closed,
-  so late rows still count).
+* running totals keep their aggregates in checkpointed state and write the complete,
+  small result after every micro-batch into a folder of its own (no group is ever
+  closed, so late rows still count).
 """
 
 from __future__ import annotations
@@ -63,15 +63,24 @@ def append_load(stream: DataFrame, target: str, checkpoint: str) -> None:
 
 
 def maintain_totals(totals: DataFrame, result: str, checkpoint: str) -> None:
-    """Keep ``result`` equal to the current totals, rewriting it after every micro-batch."""
+    """Keep the current totals under ``result``: after every micro-batch the complete
+    totals go to their own ``epoch=<batch id>`` folder (a replayed batch rewrites the
+    same folder), so a reader never meets a half-written result."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(result)
+        batch.coalesce(1).write.mode("overwrite").parquet(f"{result}/epoch={batch_id}")
 
     run_to_end(totals.writeStream.outputMode("complete").foreachBatch(write)
                .option("checkpointLocation", checkpoint)
                .trigger(availableNow=True).start())
 
 
+def read_totals(spark: SparkSession, result: str) -> DataFrame:
+    """The newest complete totals written by :func:`maintain_totals`."""
+    epochs = spark.read.parquet(result)
+    newest = epochs.agg(F.max("epoch")).first()[0]
+    return epochs.filter(F.col("epoch") == newest).drop("epoch")
+
+
 def stream_key(*parts: str) -> str:
     """A folder name that keeps the progress of different inputs apart."""
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
@@ -103,7 +112,7 @@ def channel_totals(spark: SparkSession, folder: str, stores: DataFrame, result:
               .agg(F.count(F.lit(1)).alias("number_of_sales"),
                    units_sum("product_quantity_count")))
     maintain_totals(totals, result, checkpoint)
-    return spark.read.parquet(result).select("number_of_sales", "product_quantity_count",
+    return read_totals(spark, result).select("number_of_sales", "product_quantity_count",
                                              "location")
 
 
@@ -118,7 +127,7 @@ def monthly_revenue(spark: SparkSession, folder: str, times: DataFrame, products
               .agg(orders_count(), units_sum(), F.sum("revenue").alias("revenue_exact")))
     maintain_totals(totals, result, checkpoint)
     from tidymart.functions.retail import round_money
-    return spark.read.parquet(result).select(
+    return read_totals(spark, result).select(
         "year", "month", "currency", "orders", "units",
         round_money("revenue_exact").alias("revenue"))
 
@@ -130,4 +139,4 @@ def sales_per_hour(spark: SparkSession, folder: str, result: str, checkpoint: st
               .agg(F.count(F.lit(1)).alias("sales"))
               .select(F.col("w.start").alias("window_start"), "sales"))
     maintain_totals(totals, result, checkpoint)
-    return spark.read.parquet(result)
+    return read_totals(spark, result)
