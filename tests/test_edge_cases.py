@@ -5,8 +5,6 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import functions as F
-
 from tidymart.operators.cleaners import clean_cards, clean_stores, clean_times, clean_users
 from tidymart.plans import reports
 from tidymart.schemas import RAW_SCHEMAS

@@ -20,10 +20,11 @@ from tidymart.plans import analyses as an
 from tidymart.plans import load as _load
 from tidymart.plans import publish as _publish
 from tidymart.plans import reports
+from tidymart.plans.rejects import cleaning_rejects as _rejects
 from tidymart.plans.star import CleanStar
 from tidymart.plans.star import PublishedStar
 from tidymart.schemas import CLEAN_SCHEMAS, RAW_SCHEMAS
-from tidymart.schemas import FOREIGN_KEYS, PRIMARY_KEYS, SOURCE_NAMES, TARGET_NAMES
+from tidymart.schemas import FOREIGN_KEYS, PRIMARY_KEYS, SOURCE_NAMES, SOURCE_OF, TARGET_NAMES
 from tidymart.session import ensure_checkpoint_dir
 from tidymart.session import warehouse_dir
 from tidymart.sources import jdbc as _jdbc
@@ -573,8 +574,5 @@ def stream_sales_per_hour(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def cleaning_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every raw row the six cleaners drop, with the rule that dropped it."""
-    from tidymart.plans.rejects import cleaning_rejects as _rejects
-    from tidymart.schemas import SOURCE_OF
-
     src = Sources(spark, source_dir)
     return union_by_name([_rejects(t, src.raw(SOURCE_OF[t])) for t in TARGET_NAMES])

@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 from tidymart import functions as fn
 from tidymart.functions.retail import CURRENCY_PATTERN, WEB_STORE_TYPE
 from tidymart.operators import quality, transforms
-from tidymart.operators.cleaners import CONTINENT_FIXES, STORE_TYPES
+from tidymart.functions.phone import UK_PHONE_PATTERN
+from tidymart.operators.cleaners import (CONTINENT_FIXES, STORE_TYPES, _sql_date, _sql_numeric,
+                                         _sql_token, with_clean_tables)
 from tidymart.operators.transforms import union_by_name
 from tidymart.plans.star import CleanStar
-from tidymart.schemas import CLEAN_SCHEMAS, TARGET_NAMES
+from tidymart.schemas import CLEAN_SCHEMAS, RAW_SCHEMAS, TARGET_NAMES
 from tidymart.sources.tables import Sources
 
 
@@ -261,10 +263,6 @@ def clean_times(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def _reference_sql() -> dict[str, str]:
-    from tidymart.functions.phone import UK_PHONE_PATTERN
-    from tidymart.operators.cleaners import _sql_date, _sql_numeric, _sql_token, with_clean_tables
-    from tidymart.schemas import RAW_SCHEMAS
-
     users = RAW_SCHEMAS["legacy_users"].fieldNames()
     cards = RAW_SCHEMAS["card_details"].fieldNames()
     users_text = [c for c in users if c != "index"]

@@ -70,8 +70,17 @@ def orphan_order_keys(orders: DataFrame, dimensions: Mapping[str, DataFrame]) ->
 
 
 def orphan_row_count(orders: DataFrame, dimensions: Mapping[str, DataFrame],
-                     row_id: str = "level_0") -> DataFrame:
-    """One row, ``orphan_rows``: fact rows with at least one orphan key."""
+                     row_id: str = "level_0", row_id_unique: bool = True) -> DataFrame:
+    """One row, ``orphan_rows``: fact rows with at least one orphan key.
+
+    With a unique row id each key is checked by its own anti join that moves only
+    (row id, key), and the orphan row ids, a small set, are counted once. Without one,
+    each row carries a found-flag per key through the joins.
+    """
+    if row_id_unique:
+        orphans = orphan_order_keys(orders, dimensions) if row_id == "level_0" else \
+            union_by_name([orphan_keys(orders, c, d, row_id) for c, d in dimensions.items()])
+        return orphans.agg(F.countDistinct(row_id).alias("orphan_rows"))
     flagged = orders
     for i, (col, dim) in enumerate(dimensions.items()):
         keys = dim.select(F.col(col).alias(f"_k{i}")).distinct().withColumn(f"_hit{i}", F.lit(True))

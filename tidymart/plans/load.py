@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidymart.operators import quality
-from tidymart.operators.cleaners import CLEANERS
+from tidymart.operators.cleaners import CLEANERS, with_clean_tables
 from tidymart.operators.transforms import union_by_name
-from tidymart.schemas import (CLEAN_SCHEMAS, FOREIGN_KEYS, PRIMARY_KEYS, SOURCE_OF, TARGET_NAMES,
-                              UNIQUE_ROW_IDS)
+from tidymart.schemas import (CLEAN_SCHEMAS, FOREIGN_KEYS, PRIMARY_KEYS, RAW_SCHEMAS, SOURCE_OF,
+                              TARGET_NAMES, TARGET_OF, UNIQUE_ROW_IDS)
 from tidymart.sources.warehouse import Warehouse, new_run_id
 
 log = logging.getLogger(__name__)
@@ -121,7 +121,10 @@ def load_tables(spark: SparkSession, read_raw, warehouse: Warehouse, targets=TAR
             elif dim in published:
                 dims[col] = spark.read.parquet(published[dim])
         if len(dims) == len(FOREIGN_KEYS):
-            orphans = quality.orphan_row_count(tables["orders_table"], dims).first()[0]
+            row_id = UNIQUE_ROW_IDS.get("orders_table")
+            orphans = quality.orphan_row_count(
+                tables["orders_table"], dims, row_id or "level_0",
+                row_id_unique=row_id in tables["orders_table"].columns).first()[0]
     widths = union_by_name([quality.column_max_lengths(tables[t], t) for t in targets])
     warehouse.stage("_widths", widths, run_id)
 
@@ -156,8 +159,6 @@ def snapshot_sources(spark: SparkSession, read_raw, warehouse: Warehouse,
 
 def snapshot_reader(warehouse: Warehouse):
     """A ``read_raw`` that reads the published raw snapshots instead of the sources."""
-    from tidymart.schemas import RAW_SCHEMAS, TARGET_OF
-
     def read(source: str) -> DataFrame:
         return warehouse.read(TARGET_OF[source] + RAW_SUFFIX).select(
             *[F.col(f.name).cast(f.dataType) for f in RAW_SCHEMAS[source].fields])
@@ -169,9 +170,6 @@ def snapshot_reader(warehouse: Warehouse):
 # ---------------------------------------------------------------------------
 
 def _audit_sql() -> str:
-    from tidymart.operators.cleaners import with_clean_tables
-    from tidymart.schemas import SOURCE_OF as _SRC
-
     clean_name = {t: ("orders_table_clean" if t == "orders_table" else t) for t in TARGET_NAMES}
     parts = []
     for t in TARGET_NAMES:
@@ -185,7 +183,7 @@ def _audit_sql() -> str:
                 for c, d in FOREIGN_KEYS.items())
             orphan = f"(SELECT count(*) FROM orders_table_clean o WHERE {cond})"
         parts.append(
-            f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {_SRC[t]}) AS rows_before, "
+            f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {SOURCE_OF[t]}) AS rows_before, "
             f"(SELECT count(*) FROM {clean_name[t]}) AS rows_after, {bad} AS bad_key_rows, "
             f"{orphan} AS orphan_rows")
     body = " UNION ALL ".join(parts)

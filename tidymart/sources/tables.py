@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tidymart.operators.transforms import union_by_name
 from tidymart.schemas import RAW_SCHEMAS
 
 
@@ -36,16 +38,13 @@ class Sources:
         return read_source(self.spark, self.source_dir, name, self.fmt)
 
 
-def check_sources(spark: SparkSession, source_dir: str, names=None, fmt: str = "parquet") -> DataFrame:
+def check_sources(spark: SparkSession, source_dir: str, names=None,
+                  fmt: str = "parquet") -> DataFrame:
     """Per source: its row count and ``ok`` (rows), ``empty`` (none) or ``missing`` (unreadable).
 
     Existence is settled while planning (a missing path fails analysis); the counts
     are one partial-aggregation job per source, stacked into one result.
     """
-    from pyspark.sql import functions as F
-
-    from tidymart.operators.transforms import union_by_name
-
     frames = []
     for name in names or RAW_SCHEMAS:
         try:

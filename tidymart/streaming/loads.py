@@ -21,7 +21,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tidymart.functions.retail import sales_channel
 from tidymart.operators.cleaners import _clean_columns, clean_times
 from tidymart.operators.transforms import drop_columns, drop_empty_rows, nullify_tokens
-from tidymart.plans.sales import orders_count, revenue_sum, sales, units_sum, with_stores
+from tidymart.functions.retail import round_money
+from tidymart.plans.sales import orders_count, sales, units_sum, with_stores
 from tidymart.schemas import RAW_SCHEMAS
 
 
@@ -126,7 +127,6 @@ def monthly_revenue(spark: SparkSession, folder: str, times: DataFrame, products
                        F.month("date_timestamp").cast("int").alias("month"), "currency")
               .agg(orders_count(), units_sum(), F.sum("revenue").alias("revenue_exact")))
     maintain_totals(totals, result, checkpoint)
-    from tidymart.functions.retail import round_money
     return read_totals(spark, result).select(
         "year", "month", "currency", "orders", "units",
         round_money("revenue_exact").alias("revenue"))
