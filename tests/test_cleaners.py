@@ -34,3 +34,13 @@ def test_orders_shortcut_equals_full_dedup(spark, odd):
     full = CleanStar(Sources(spark, odd).raw, trust_row_id=False).orders
     assert trusted.exceptAll(full).count() == 0
     assert full.exceptAll(trusted).count() == 0
+
+
+@pytest.mark.parametrize("table", ["dim_users", "dim_card_details", "dim_store_details",
+                                   "dim_products"])
+def test_lookup_view_has_the_same_distinct_rows(spark, odd, table):
+    star = CleanStar(Sources(spark, odd).raw)
+    full, lookup = star.table(table), star.lookup(table)
+    assert lookup.distinct().exceptAll(full.distinct()).count() == 0
+    assert full.distinct().exceptAll(lookup.distinct()).count() == 0
+    assert lookup.count() >= full.count()

@@ -98,7 +98,7 @@ def primary_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def orphan_order_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     s = star(spark, source_dir)
-    return quality.orphan_order_keys(s.orders, {c: s.table(t) for c, t in FOREIGN_KEYS.items()})
+    return quality.orphan_order_keys(s.orders, {c: s.lookup(t) for c, t in FOREIGN_KEYS.items()})
 
 
 def column_max_lengths(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -359,17 +359,17 @@ def removed_product_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def users_without_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     s = star(spark, source_dir)
-    return an.users_without_orders(s.users, s.orders)
+    return an.users_without_orders(s.lookup("dim_users"), s.orders)
 
 
 def products_never_sold(spark: SparkSession, source_dir: str) -> DataFrame:
     s = star(spark, source_dir)
-    return an.products_never_sold(s.products, s.orders)
+    return an.products_never_sold(s.lookup("dim_products"), s.orders)
 
 
 def stores_without_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     s = star(spark, source_dir)
-    return an.stores_without_sales(s.stores, s.orders)
+    return an.stores_without_sales(s.lookup("dim_store_details"), s.orders)
 
 
 def sales_by_time_period(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -421,7 +421,7 @@ def first_purchase_lag(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def users_by_country_join_year(spark: SparkSession, source_dir: str) -> DataFrame:
-    return an.users_by_country_join_year(star(spark, source_dir).users)
+    return an.users_by_country_join_year(star(spark, source_dir).lookup("dim_users"))
 
 
 def approx_distinct_users_by_month(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -35,7 +35,7 @@ def _clean_columns(df: DataFrame, table: str) -> DataFrame:
 
 
 def clean_users(raw: DataFrame, canonical_phone: bool = False,
-                phone_pattern: str = UK_PHONE_PATTERN) -> DataFrame:
+                phone_pattern: str = UK_PHONE_PATTERN, distinct: bool = True) -> DataFrame:
     """Raw users to ``dim_users``.
 
     Drop ``index``; parse both dates; null tokens, duplicate and all-NULL rows; keep
@@ -45,7 +45,7 @@ def clean_users(raw: DataFrame, canonical_phone: bool = False,
     df = (raw.transform(drop_columns, ["index"])
              .withColumn("date_of_birth", parse_mixed_date("date_of_birth"))
              .withColumn("join_date", parse_mixed_date("join_date"))
-             .transform(clean_common)
+             .transform(clean_common, None, distinct)
              .withColumn("phone_number", normalise_phone(
                  validate_uk_phone("phone_number", phone_pattern), canonical=canonical_phone))
              .transform(set_where, F.col("country") == "United Kingdom", "country_code", "GB")
@@ -53,13 +53,13 @@ def clean_users(raw: DataFrame, canonical_phone: bool = False,
     return _clean_columns(df, "dim_users")
 
 
-def clean_cards(raw: DataFrame) -> DataFrame:
+def clean_cards(raw: DataFrame, distinct: bool = True) -> DataFrame:
     """Raw card tables to ``dim_card_details``.
 
     Null tokens, duplicate and all-NULL rows; keep expiry dates with ``/``; strip ``?``
     and ``.`` from the card number and payment date, then parse the date.
     """
-    df = (raw.transform(clean_common)
+    df = (raw.transform(clean_common, None, distinct)
              .transform(filter_contains, "expiry_date", "/")
              .withColumn("card_number", strip_characters("card_number"))
              .withColumn("date_payment_confirmed",
@@ -67,7 +67,7 @@ def clean_cards(raw: DataFrame) -> DataFrame:
     return _clean_columns(df, "dim_card_details")
 
 
-def clean_stores(raw: DataFrame, keep_sign: bool = False) -> DataFrame:
+def clean_stores(raw: DataFrame, keep_sign: bool = False, distinct: bool = True) -> DataFrame:
     """Raw store responses to ``dim_store_details``.
 
     Drop ``index`` and ``lat``; null tokens, duplicate and all-NULL rows; keep known
@@ -75,7 +75,7 @@ def clean_stores(raw: DataFrame, keep_sign: bool = False) -> DataFrame:
     signs are lost unless ``keep_sign``); parse the opening date; ten columns.
     """
     df = (raw.transform(drop_columns, ["index", "lat"])
-             .transform(clean_common)
+             .transform(clean_common, None, distinct)
              .transform(filter_allowlist, "store_type", STORE_TYPES)
              .transform(remap_values, "continent", CONTINENT_FIXES)
              .withColumn("longitude", keep_numeric("longitude", keep_sign).try_cast("double"))
@@ -86,7 +86,7 @@ def clean_stores(raw: DataFrame, keep_sign: bool = False) -> DataFrame:
 
 
 def clean_products(raw: DataFrame, multiply_packs: bool = False,
-                   null_weight_class: bool = False) -> DataFrame:
+                   null_weight_class: bool = False, distinct: bool = True) -> DataFrame:
     """Raw product CSV to ``dim_products``.
 
     Drop the index; null tokens, duplicate and all-NULL rows; weight in kilograms;
@@ -94,7 +94,7 @@ def clean_products(raw: DataFrame, multiply_packs: bool = False,
     parse ``date_added``; ``still_available`` from ``removed``; the weight class.
     """
     df = (raw.transform(drop_columns, PRODUCT_INDEX_COLUMNS)
-             .transform(clean_common)
+             .transform(clean_common, None, distinct)
              .withColumn("weight", weight_to_kg("weight", multiply_packs))
              .withColumn("currency", currency_symbol("product_price"))
              .transform(filter_pattern, "currency", CURRENCY_PATTERN)

@@ -103,9 +103,14 @@ def cast_columns(df: DataFrame, types: Mapping[str, str], strict: bool = False)
         if c in types else F.col(c) for c in df.columns])
 
 
-def clean_common(df: DataFrame, unique_row_id: str | None = None) -> DataFrame:
+def clean_common(df: DataFrame, unique_row_id: str | None = None,
+                 distinct: bool = True) -> DataFrame:
     """The shared prelude: null tokens, then duplicate rows, then all-NULL rows.
 
+    ``distinct=False`` keeps repeated rows. Removing copies never changes which distinct
+    rows survive the row-wise steps after it, only how often, so consumers that only
+    test existence or take distinct values, minima or maxima can skip its shuffle.
+
     A declared row id (unique and never NULL) means no row can repeat another or be
     NULL everywhere, so both checks are skipped. Besides saving a shuffle, that keeps
     every column out of the plan that a query does not use, so Parquet scans of the
@@ -114,7 +119,9 @@ def clean_common(df: DataFrame, unique_row_id: str | None = None) -> DataFrame:
     df = df.transform(nullify_tokens)
     if unique_row_id is not None and unique_row_id in df.columns:
         return df
-    return df.transform(dedup_rows).transform(drop_empty_rows)
+    if distinct:
+        df = df.transform(dedup_rows)
+    return df.transform(drop_empty_rows)
 
 
 def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:

@@ -47,6 +47,20 @@ class CleanStar:
     def times(self) -> DataFrame:
         return clean_times(self._raw("date_times"))
 
+    def lookup(self, name: str) -> DataFrame:
+        """The clean table possibly with repeated rows, for existence tests and for
+        distinct values, minima and maxima: the same distinct rows as :meth:`table`
+        without the shuffle that removes copies."""
+        raw = self._raw
+        return {
+            "dim_users": lambda: clean_users(raw("legacy_users"), distinct=False),
+            "dim_card_details": lambda: clean_cards(raw("card_details"), distinct=False),
+            "dim_store_details": lambda: clean_stores(raw("store_details"), distinct=False),
+            "dim_products": lambda: clean_products(raw("product_catalog"), distinct=False),
+            "orders_table": lambda: self.orders,
+            "dim_date_times": lambda: self.times,
+        }[name]()
+
     def table(self, name: str) -> DataFrame:
         return {
             "dim_users": self.users, "dim_card_details": self.cards,
@@ -61,6 +75,9 @@ class PublishedStar(CleanStar):
     def __init__(self, read_table: Callable[[str], DataFrame]):
         self._read = read_table
 
+    def lookup(self, name: str) -> DataFrame:
+        return self.table(name)
+
     users = property(lambda self: self._read("dim_users"))
     cards = property(lambda self: self._read("dim_card_details"))
     stores = property(lambda self: self._read("dim_store_details"))
