@@ -30,7 +30,7 @@ from tidymart.session import warehouse_dir
 from tidymart.sources import jdbc as _jdbc
 from tidymart.sources.tables import Sources
 from tidymart.sources.tables import check_sources as _check_sources
-from tidymart.sources.warehouse import Warehouse
+from tidymart.sources.warehouse import Warehouse, new_run_id
 from tidymart.streaming import loads as _streams
 
 
@@ -546,14 +546,26 @@ def _stream_paths(spark: SparkSession, name: str, source_dir: str) -> tuple[str,
     return f"{warehouse_dir(spark)}/streams/{name}/{key}", f"{ckpt}/streams/{name}/{key}"
 
 
+def _publish_stream(spark: SparkSession, name: str, target: str) -> None:
+    """Make the stream's folder the published table. The file sink commits each
+    micro-batch atomically, so readers of the published table see whole batches only."""
+    wh = warehouse(spark)
+    if wh.current().get(name) != target:
+        wh.publish(new_run_id(), {name: target})
+
+
 def stream_orders_load(spark: SparkSession, source_dir: str) -> DataFrame:
     target, ckpt = _stream_paths(spark, "orders_table", source_dir)
-    return _streams.orders_load(spark, source_dir, target, ckpt)
+    loaded = _streams.orders_load(spark, source_dir, target, ckpt)
+    _publish_stream(spark, "orders_table", target)
+    return loaded
 
 
 def stream_sale_times_load(spark: SparkSession, source_dir: str) -> DataFrame:
     target, ckpt = _stream_paths(spark, "dim_date_times", source_dir)
-    return _streams.sale_times_load(spark, source_dir, target, ckpt)
+    loaded = _streams.sale_times_load(spark, source_dir, target, ckpt)
+    _publish_stream(spark, "dim_date_times", target)
+    return loaded
 
 
 def stream_channel_totals(spark: SparkSession, source_dir: str) -> DataFrame:
