@@ -80,3 +80,11 @@ def test_loss_status_rules():
     assert load.loss_status(100, 90)[1] == "info"
     assert load.loss_status(100, 89)[1] == "warning"
     assert load.loss_status(0, 0) == (None, "empty")
+
+
+def test_require_keys_stops_before_publishing(spark, sf001):
+    wh = _wh(spark)
+    with pytest.raises(ValueError):
+        load.load_tables(spark, Sources(spark, sf001).raw, wh, ["dim_card_details"],
+                         require_keys=True)
+    assert wh.current() == {}

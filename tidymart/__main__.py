@@ -5,8 +5,9 @@ Commands:
 * ``check``            report whether each source is present and non-empty
 * ``load [TABLE ...]``  clean, check and publish all six tables, or only those named
   (``dim_users``, ``dim_card_details``, ``dim_store_details``, ``dim_products``,
-  ``orders_table``, ``dim_date_times``); ``--resume`` continues a stopped load and
-  ``--from-snapshot`` cleans the stored raw snapshots instead of the sources
+  ``orders_table``, ``dim_date_times``); ``--resume`` continues a stopped load,
+  ``--from-snapshot`` cleans the stored raw snapshots instead of the sources and
+  ``--require-keys`` refuses to publish tables whose primary keys repeat
 * ``snapshot``         store every source unchanged as ``<table>_raw``
 * ``reports``          compute the ten business reports and publish each as a table
 * ``run NAME``         run any job of ``tidymart.jobs`` and print its rows
@@ -31,6 +32,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("names", nargs="*", help="tables to load, or the job to run")
     parser.add_argument("--resume", action="store_true")
     parser.add_argument("--from-snapshot", action="store_true")
+    parser.add_argument("--require-keys", action="store_true",
+                        help="stop before publishing when a primary key is NULL or repeated")
     parser.add_argument("--rows", type=int, default=50, help="rows to print")
     args = parser.parse_args(argv)
 
@@ -45,7 +48,7 @@ def main(argv: list[str] | None = None) -> int:
         reader = load.snapshot_reader(wh) if args.from_snapshot else Sources(
             spark, args.source_dir).raw
         result = load.load_tables(spark, reader, wh, args.names or TARGET_NAMES,
-                                  resume=args.resume)
+                                  resume=args.resume, require_keys=args.require_keys)
     elif args.command == "snapshot":
         result = jobs.snapshot_raw_sources(spark, args.source_dir)
     elif args.command == "reports":
