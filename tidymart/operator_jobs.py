@@ -155,9 +155,12 @@ def profile_table(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def preview_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The first five clean users in key order."""
-    return _star(spark, source_dir).users.orderBy(F.col("user_uuid").asc_nulls_last(),
-                                                  "email_address").limit(5)
+    """The first five clean users in key order (every column breaks ties, so the five
+    are always the same)."""
+    users = _star(spark, source_dir).users
+    return users.orderBy(*[F.col(c).asc_nulls_last() for c in
+                           ["user_uuid", *[c for c in users.columns if c != "user_uuid"]]]
+                         ).limit(5)
 
 
 # ---- column functions on their columns ----
@@ -322,7 +325,9 @@ def _reference_sql() -> dict[str, str]:
             "product_quantity FROM orders_table_clean o WHERE EXISTS "
             "(SELECT 1 FROM dim_date_times d WHERE d.date_uuid = o.date_uuid)"),
         "preview_rows": with_clean_tables(
-            "SELECT * FROM dim_users ORDER BY user_uuid NULLS LAST, email_address LIMIT 5"),
+            "SELECT * FROM dim_users ORDER BY user_uuid NULLS LAST, " + ", ".join(
+                f"{c} NULLS LAST" for c in CLEAN_SCHEMAS["dim_users"].fieldNames()
+                if c != "user_uuid") + " LIMIT 5"),
         "strip_characters": "SELECT card_number, translate(card_number, '?.', '') AS stripped "
                             "FROM card_details",
         "keep_numeric": "SELECT store_code, " + ", ".join(
