@@ -71,7 +71,11 @@ def with_next_row(df: DataFrame, order_by: Sequence[str], carry: Sequence[str],
     consistently). The last row gets NULLs.
     """
     spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # At least one range per core and one per input split (a proxy for size), at most
+    # the configured shuffle width: small inputs get few Python tasks, large ones many.
+    wanted = max(df.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+    n = num_partitions or max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                                     wanted))
     carry = list(carry)
     ranged = (df.withColumn(_TIE, F.monotonically_increasing_id())
                 .repartitionByRange(n, *order_by, _TIE)
