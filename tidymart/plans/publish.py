@@ -78,3 +78,20 @@ def build_sales_wide_table(spark: SparkSession, star: CleanStar, warehouse: Ware
     path = warehouse.stage(name, wide, run_id, partition_by=["year", "month"])
     warehouse.publish(run_id, {name: path})
     return spark.read.parquet(path).select(*WIDE_COLUMNS)
+
+
+# Reference SQL (DuckDB) of the wide sales table, over cleaners.CLEAN_TABLES_SQL.
+SALES_WIDE_SQL = """
+SELECT o.level_0, dt.date_timestamp, dt.time_period,
+       CAST(year(dt.date_timestamp) AS INTEGER) AS year,
+       CAST(month(dt.date_timestamp) AS INTEGER) AS month,
+       o.user_uuid, u.country_code AS user_country_code, o.card_number, c.card_provider,
+       o.store_code, s.store_type, s.country_code AS store_country_code, o.product_code,
+       p.category, p.currency, p.product_price, o.product_quantity,
+       p.product_price * o.product_quantity AS revenue
+FROM orders_table_clean o
+JOIN dim_date_times dt ON dt.date_uuid = o.date_uuid
+JOIN dim_users u ON u.user_uuid = o.user_uuid
+JOIN dim_card_details c ON c.card_number = o.card_number
+JOIN dim_store_details s ON s.store_code = o.store_code
+JOIN dim_products p ON p.product_code = o.product_code"""
