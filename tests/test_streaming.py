@@ -37,6 +37,7 @@ def test_orders_load_and_channel_totals_survive_restart(spark, odd):
     loads.channel_totals(spark, landing, stores, f"{out}/totals", f"{out}/ck_totals",
                          max_files_per_trigger=1)
     _arrive(files[2:], landing, "orders_table", 2)   # more files land, then a restart
+    _arrive(files[:1], landing, "orders_table", 9)   # and one file is delivered again
     loaded = loads.orders_load(spark, landing, f"{out}/orders", f"{out}/ck_orders",
                                max_files_per_trigger=1)
     totals = loads.channel_totals(spark, landing, stores, f"{out}/totals", f"{out}/ck_totals",

@@ -23,7 +23,7 @@ from tidymart.operators.cleaners import _clean_columns, clean_times
 from tidymart.operators.transforms import drop_columns, drop_empty_rows, nullify_tokens
 from tidymart.functions.retail import round_money
 from tidymart.plans.sales import orders_count, sales, units_sum, with_stores
-from tidymart.schemas import RAW_SCHEMAS
+from tidymart.schemas import RAW_SCHEMAS, UNIQUE_ROW_IDS
 
 
 def read_stream(spark: SparkSession, folder: str, source: str, glob: str | None = None,
@@ -36,16 +36,21 @@ def read_stream(spark: SparkSession, folder: str, source: str, glob: str | None
     return reader.parquet(folder)
 
 
-def clean_order_stream(raw: DataFrame) -> DataFrame:
+def clean_order_stream(raw: DataFrame, trust_row_id: bool = True) -> DataFrame:
     """The fact-table cleaning rules on a stream.
 
     Row-wise steps run per micro-batch; removing repeated rows is a stateful
-    de-duplication across all batches, so a row equal to one loaded earlier is dropped.
+    de-duplication across all batches, so a row delivered again (say, in a re-sent
+    file) is dropped. The source declares ``level_0`` unique, so two rows with the same
+    ``level_0`` are the same row: with ``trust_row_id`` the state keeps only that id
+    (8 bytes a row) instead of whole rows.
     """
-    df = (raw.transform(drop_columns, ["first_name", "last_name", "col_1", "1", "index"])
-             .transform(nullify_tokens)
-             .dropDuplicates()
-             .transform(drop_empty_rows)
+    row_id = UNIQUE_ROW_IDS.get("orders_table")
+    df = raw.transform(drop_columns, ["first_name", "last_name", "col_1", "1", "index"])
+    df = df.transform(nullify_tokens)
+    df = df.dropDuplicates([row_id]) if trust_row_id and row_id in df.columns else \
+        df.dropDuplicates()
+    df = (df.transform(drop_empty_rows)
              .withColumn("product_quantity", F.col("product_quantity").try_cast("smallint")))
     return _clean_columns(df, "orders_table")
 
