@@ -44,7 +44,7 @@ def main(argv: list[str] | None = None) -> int:
         unknown = set(args.names) - set(TARGET_NAMES)
         if unknown:
             parser.error(f"unknown tables: {sorted(unknown)}")
-        wh = jobs.warehouse(spark)
+        wh = jobs.warehouse(spark, args.source_dir)
         reader = load.snapshot_reader(wh) if args.from_snapshot else Sources(
             spark, args.source_dir).raw
         result = load.load_tables(spark, reader, wh, args.names or TARGET_NAMES,

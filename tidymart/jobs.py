@@ -9,6 +9,8 @@ session (see ``tidymart.session.warehouse_dir``).
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidymart.functions.ids import UUID_PATTERN as _UUID
@@ -442,13 +444,17 @@ def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 
-def warehouse(spark: SparkSession) -> Warehouse:
-    """The session's warehouse (``spark.tidymart.warehouse``, else under the SQL warehouse)."""
-    return Warehouse(spark, warehouse_dir(spark))
+def warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
+    """The warehouse of one set of sources: a folder named after the source folder under
+    ``spark.tidymart.warehouse`` (else under the SQL warehouse). Loads and reports on the
+    same sources meet there, and tables built from different sources never mix."""
+    name = source_dir.rstrip("/").rsplit("/", 1)[-1] or "sources"
+    digest = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:8]
+    return Warehouse(spark, f"{warehouse_dir(spark)}/{name}-{digest}")
 
 
 def _load_one(spark: SparkSession, source_dir: str, target: str) -> DataFrame:
-    wh = warehouse(spark)
+    wh = warehouse(spark, source_dir)
     _load.load_tables(spark, Sources(spark, source_dir).raw, wh, [target])
     return wh.read(target)
 
@@ -482,7 +488,8 @@ def load_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     bad = [r.source_name for r in _check_sources(spark, source_dir).collect() if r.status != "ok"]
     if bad:
         raise ValueError(f"sources missing or empty: {bad}")
-    return _load.load_tables(spark, Sources(spark, source_dir).raw, warehouse(spark))
+    return _load.load_tables(spark, Sources(spark, source_dir).raw,
+                             warehouse(spark, source_dir))
 
 
 # The tables a selective load refreshes by default: the catalogs and the fact table.
@@ -491,33 +498,37 @@ SELECTED_TARGETS = ("dim_store_details", "dim_products", "orders_table")
 
 def load_selected_tables(spark: SparkSession, source_dir: str,
                          targets=SELECTED_TARGETS) -> DataFrame:
-    return _load.load_tables(spark, Sources(spark, source_dir).raw, warehouse(spark), targets)
+    return _load.load_tables(spark, Sources(spark, source_dir).raw,
+                             warehouse(spark, source_dir), targets)
 
 
 def resume_load_after_stop(spark: SparkSession, source_dir: str) -> DataFrame:
     """Continue the newest load that stopped before publishing (or run a fresh one)."""
-    return _load.load_tables(spark, Sources(spark, source_dir).raw, warehouse(spark),
+    return _load.load_tables(spark, Sources(spark, source_dir).raw, warehouse(spark, source_dir),
                              resume=True)
 
 
 def snapshot_raw_sources(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _load.snapshot_sources(spark, Sources(spark, source_dir).raw, warehouse(spark))
+    return _load.snapshot_sources(spark, Sources(spark, source_dir).raw,
+                                  warehouse(spark, source_dir))
 
 
 def published_star(spark: SparkSession, source_dir: str) -> PublishedStar:
     """The published star schema, loading it from ``source_dir`` first if it is incomplete."""
-    wh = warehouse(spark)
+    wh = warehouse(spark, source_dir)
     if not all(wh.has(t) for t in TARGET_NAMES):
         _load.load_tables(spark, Sources(spark, source_dir).raw, wh)
     return PublishedStar(wh.read)
 
 
 def publish_reports(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _publish.publish_reports(spark, published_star(spark, source_dir), warehouse(spark))
+    return _publish.publish_reports(spark, published_star(spark, source_dir),
+                                    warehouse(spark, source_dir))
 
 
 def build_sales_wide_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _publish.build_sales_wide_table(spark, star(spark, source_dir), warehouse(spark))
+    return _publish.build_sales_wide_table(spark, star(spark, source_dir),
+                                           warehouse(spark, source_dir))
 
 
 def export_star_schema_to_database(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -546,10 +557,10 @@ def _stream_paths(spark: SparkSession, name: str, source_dir: str) -> tuple[str,
     return f"{warehouse_dir(spark)}/streams/{name}/{key}", f"{ckpt}/streams/{name}/{key}"
 
 
-def _publish_stream(spark: SparkSession, name: str, target: str) -> None:
+def _publish_stream(spark: SparkSession, source_dir: str, name: str, target: str) -> None:
     """Make the stream's folder the published table. The file sink commits each
     micro-batch atomically, so readers of the published table see whole batches only."""
-    wh = warehouse(spark)
+    wh = warehouse(spark, source_dir)
     if wh.current().get(name) != target:
         wh.publish(new_run_id(), {name: target})
 
@@ -557,14 +568,14 @@ def _publish_stream(spark: SparkSession, name: str, target: str) -> None:
 def stream_orders_load(spark: SparkSession, source_dir: str) -> DataFrame:
     target, ckpt = _stream_paths(spark, "orders_table", source_dir)
     loaded = _streams.orders_load(spark, source_dir, target, ckpt)
-    _publish_stream(spark, "orders_table", target)
+    _publish_stream(spark, source_dir, "orders_table", target)
     return loaded
 
 
 def stream_sale_times_load(spark: SparkSession, source_dir: str) -> DataFrame:
     target, ckpt = _stream_paths(spark, "dim_date_times", source_dir)
     loaded = _streams.sale_times_load(spark, source_dir, target, ckpt)
-    _publish_stream(spark, "dim_date_times", target)
+    _publish_stream(spark, source_dir, "dim_date_times", target)
     return loaded
 
 
