@@ -47,7 +47,7 @@ def test_resume_after_stop_equals_uninterrupted_run(spark, sf0001):
     _same_rows(resumed, straight)
     assert wh.unfinished_run() is None
     assert set(wh.current()) >= set(TARGET_NAMES)
-    assert wh.current()["dim_users"].endswith(stopped)
+    assert f"run={stopped}/" in wh.current()["dim_users"]
 
 
 def test_selected_tables_leave_others_untouched(spark, sf0001):

@@ -2,15 +2,16 @@
 
 Layout under the warehouse root::
 
-    <table>/run=<run_id>/          parquet files of one run's copy of a table
-    _runs/run=<run_id>/table=<t>/  a marker row for each table a run finished staging
-    _manifests/run=<run_id>/       the table -> folder map a run published
+    <table>/run=<run_id>/attempt=<a>/          one run's copy of a table
+    _runs/run=<run_id>/table=<t>/attempt=<a>/  a marker: a run finished staging a table
+    _manifests/run=<run_id>/                   the table -> folder map a run published
 
 A run stages every table into fresh ``run=<run_id>`` folders, checks them, and only
 then writes its manifest. Readers follow the newest manifest, so they see either the
 previous complete set of tables or the new one, never a mix, and a run that stops
 part way leaves nothing visible. A restart can pick up the stopped run's finished
-tables from its markers. Old runs stay on disk until the owner removes them.
+tables from its markers. Every write goes to a new folder, so nothing is ever written
+over or removed; old runs stay on disk until the owner expires them.
 """
 
 from __future__ import annotations
@@ -32,6 +33,11 @@ MANIFEST_SCHEMA = T.StructType([
 ])
 
 
+def _attempt() -> str:
+    """Sortable by time, unique across attempts."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:6]}"
+
+
 def new_run_id() -> str:
     """Sortable by start time, unique across concurrent runs."""
     now = time.time()
@@ -46,7 +52,9 @@ class Warehouse:
 
     # ---- paths ----
     def table_path(self, name: str, run_id: str) -> str:
-        return f"{self.root}/{name}/run={run_id}"
+        """A fresh folder for one attempt at writing a table of a run: nothing is ever
+        written over, so a retried or resumed run never removes earlier output."""
+        return f"{self.root}/{name}/run={run_id}/attempt={_attempt()}"
 
     def _exists(self, path: str) -> bool:
         jvm = self.spark.sparkContext._jvm
@@ -68,9 +76,9 @@ class Warehouse:
     # ---- staging ----
     def stage(self, name: str, df: DataFrame, run_id: str,
               partition_by: list[str] | None = None) -> str:
-        """Write one table of a run, replacing any partial copy the same run left."""
+        """Write one table of a run into a fresh folder and return that folder."""
         path = self.table_path(name, run_id)
-        writer = df.write.mode("overwrite")
+        writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
@@ -81,8 +89,8 @@ class Warehouse:
         """Record that a run finished staging one table (one folder per table, so tables
         staged at the same time never write into the same folder)."""
         marker = self.spark.createDataFrame([(name, path, rows_before, rows_after)], MARKER_SCHEMA)
-        marker.coalesce(1).write.mode("overwrite").parquet(
-            f"{self.root}/_runs/run={run_id}/table={name}")
+        marker.coalesce(1).write.mode("errorifexists").parquet(
+            f"{self.root}/_runs/run={run_id}/table={name}/attempt={_attempt()}")
 
     def _markers(self, path: str) -> DataFrame | None:
         if not self._exists(path):
@@ -129,7 +137,7 @@ class Warehouse:
         mapping = {**self.current(), **tables}
         rows = [(name, path, run_id) for name, path in sorted(mapping.items())]
         (self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1)
-         .write.mode("overwrite").parquet(f"{self.root}/_manifests/run={run_id}"))
+         .write.mode("errorifexists").parquet(f"{self.root}/_manifests/run={run_id}"))
         return mapping
 
     def read(self, name: str) -> DataFrame:

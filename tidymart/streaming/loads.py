@@ -13,6 +13,7 @@ neither loses nor repeats rows:
 from __future__ import annotations
 
 import hashlib
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,10 +71,13 @@ def append_load(stream: DataFrame, target: str, checkpoint: str) -> None:
 
 def maintain_totals(totals: DataFrame, result: str, checkpoint: str) -> None:
     """Keep the current totals under ``result``: after every micro-batch the complete
-    totals go to their own ``epoch=<batch id>`` folder (a replayed batch rewrites the
-    same folder), so a reader never meets a half-written result."""
+    totals go to a new ``epoch=<batch id>/attempt=<time>`` folder (a replayed batch
+    adds an attempt rather than writing over one), so a reader never meets a
+    half-written result and nothing is removed."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(f"{result}/epoch={batch_id}")
+        # A replayed batch writes a new attempt folder instead of over the old one.
+        attempt = f"t{time.time_ns():020d}"
+        batch.coalesce(1).write.parquet(f"{result}/epoch={batch_id}/attempt={attempt}")
 
     run_to_end(totals.writeStream.outputMode("complete").foreachBatch(write)
                .option("checkpointLocation", checkpoint)
@@ -83,8 +87,10 @@ def maintain_totals(totals: DataFrame, result: str, checkpoint: str) -> None:
 def read_totals(spark: SparkSession, result: str) -> DataFrame:
     """The newest complete totals written by :func:`maintain_totals`."""
     epochs = spark.read.parquet(result)
-    newest = epochs.agg(F.max("epoch")).first()[0]
-    return epochs.filter(F.col("epoch") == newest).drop("epoch")
+    newest = epochs.agg(F.max(F.struct("epoch", "attempt"))).first()[0]
+    return (epochs.filter((F.col("epoch") == newest["epoch"])
+                          & (F.col("attempt") == newest["attempt"]))
+            .drop("epoch", "attempt"))
 
 
 def stream_key(*parts: str) -> str:
