@@ -44,47 +44,57 @@ def star(spark: SparkSession, source_dir: str) -> CleanStar:
 # ---- the ten business reports ----
 
 def stores_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Physical stores per country code, most first."""
     return reports.stores_by_country(star(spark, source_dir).stores)
 
 
 def top_store_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The country with the most physical stores; ties go to the smallest code."""
     return reports.top_store_country(star(spark, source_dir).stores)
 
 
 def top_store_localities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ``k`` localities with the most physical stores."""
     return reports.top_store_localities(star(spark, source_dir).stores)
 
 
 def top_sales_months(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ``k`` (month, currency) pairs with the highest revenue, all years pooled."""
     s = star(spark, source_dir)
     return reports.top_sales_months(s.orders, s.times, s.products)
 
 
 def sales_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines and units on the web against offline stores."""
     s = star(spark, source_dir)
     return reports.sales_by_channel(s.orders, s.stores)
 
 
 def store_type_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines per store type and their percentage of all lines, most first."""
     s = star(spark, source_dir)
     return reports.store_type_share(s.orders, s.stores)
 
 
 def top_sales_year_months(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ``k`` (year, month, currency) groups with the highest revenue."""
     s = star(spark, source_dir)
     return reports.top_sales_year_months(s.orders, s.times, s.products)
 
 
 def staff_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staff per country code, web portal staff included, most first."""
     return reports.staff_by_country(star(spark, source_dir).stores)
 
 
 def country_store_type_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per store type and currency for one country's stores, smallest first."""
     s = star(spark, source_dir)
     return reports.country_store_type_sales(s.orders, s.times, s.products, s.stores)
 
 
 def avg_time_between_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ``k`` years with the longest mean time between consecutive sales."""
     return reports.avg_time_between_sales(star(spark, source_dir).times)
 
 
@@ -93,22 +103,26 @@ def avg_time_between_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def primary_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """:func:`key_violations` of every dimension, stacked."""
     s = star(spark, source_dir)
     keys = {t: k for t, k in PRIMARY_KEYS.items() if k}
     return quality.primary_key_violations({t: s.table(t) for t in keys}, keys)
 
 
 def orphan_order_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orphans of each fact key (``date_uuid`` ... ``product_code``) against its dimension."""
     s = star(spark, source_dir)
     return quality.orphan_order_keys(s.orders, {c: s.lookup(t) for c, t in FOREIGN_KEYS.items()})
 
 
 def column_max_lengths(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Longest value, in characters, of each text column; NULL for an all-NULL column."""
     s = star(spark, source_dir)
     return union_by_name([quality.column_max_lengths(s.table(t), t) for t in TARGET_NAMES])
 
 
 def numeric_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count, mean, sample deviation, min, quartiles and max of numeric columns."""
     s = star(spark, source_dir)
     return union_by_name([
         quality.numeric_profile(s.stores, "dim_store_details",
@@ -119,6 +133,7 @@ def numeric_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def find_bad_integers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct non-NULL values that are not whole integers, with their row counts."""
     return quality.find_bad_integers(Sources(spark, source_dir).raw("store_details"),
                                      "staff_numbers")
 
@@ -134,40 +149,48 @@ RAW_UUID_COLUMNS = (("legacy_users", "user_uuid"), ("product_catalog", "uuid"),
 
 
 def find_bad_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct raw date texts no accepted format reads, with their row counts."""
     src = Sources(spark, source_dir)
     return union_by_name([quality.find_bad_dates(src.raw(t), c, t) for t, c in RAW_DATE_COLUMNS])
 
 
 def invalid_uuid_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct raw ids without the 8-4-4-4-12 hex shape, with their row counts."""
     src = Sources(spark, source_dir)
     return union_by_name([quality.invalid_uuid_values(src.raw(t), c, t)
                           for t, c in RAW_UUID_COLUMNS])
 
 
 def phone_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per raw country code: phones the UK grammar rejects, against all non-NULL phones."""
     return quality.phone_rejects(Sources(spark, source_dir).raw("legacy_users"))
 
 
 def weight_parse_failures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct raw weights (not NULL, not a null token) that give no kilogram value."""
     return quality.weight_parse_failures(Sources(spark, source_dir).raw("product_catalog"))
 
 
 def null_token_census(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per text column: real NULLs, null tokens (any case, untrimmed) and other values."""
     src = Sources(spark, source_dir)
     return union_by_name([quality.null_token_census(src.raw(t), t) for t in SOURCE_NAMES])
 
 
 def duplicate_raw_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total rows, distinct rows (NULL equal to NULL) and their difference."""
     src = Sources(spark, source_dir)
     return union_by_name([quality.duplicate_rows(src.raw(t), t) for t in SOURCE_NAMES])
 
 
 def empty_columns_and_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Columns NULL in every row, and rows NULL in every column, null tokens counting as NULL."""
     src = Sources(spark, source_dir)
     return union_by_name([quality.empty_columns_and_rows(src.raw(t), t) for t in SOURCE_NAMES])
 
 
 def check_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per source: present and non-empty, with its row count."""
     return _check_sources(spark, source_dir)
 
 
@@ -271,172 +294,207 @@ CHECK_SOURCES_SQL = " UNION ALL ".join(
 
 
 def monthly_revenue_by_currency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, units and revenue per (year, month, currency) with sales."""
     s = star(spark, source_dir)
     return an.monthly_revenue_by_currency(s.orders, s.times, s.products)
 
 
 def revenue_by_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, units and revenue per store (with its type and country) and currency."""
     s = star(spark, source_dir)
     return an.revenue_by_store(s.orders, s.times, s.products, s.stores)
 
 
 def revenue_by_country_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders and revenue per store country, calendar year and currency."""
     s = star(spark, source_dir)
     return an.revenue_by_country_year(s.orders, s.times, s.products, s.stores)
 
 
 def top_products_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ``k`` products with the highest revenue within each currency, ranked 1..k."""
     s = star(spark, source_dir)
     return an.top_products_by_revenue(s.orders, s.times, s.products)
 
 
 def revenue_by_weight_class(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units and revenue per weight class and currency."""
     s = star(spark, source_dir)
     return an.revenue_by_weight_class(s.orders, s.times, s.products)
 
 
 def revenue_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, units and revenue per product category and currency."""
     s = star(spark, source_dir)
     return an.revenue_by_category(s.orders, s.times, s.products)
 
 
 def yearly_sales_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per (year, currency) beside the same currency's revenue a year before."""
     s = star(spark, source_dir)
     return an.yearly_sales_growth(s.orders, s.times, s.products)
 
 
 def top_localities_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ``k`` store localities with the highest revenue within each currency."""
     s = star(spark, source_dir)
     return an.top_localities_by_revenue(s.orders, s.times, s.products, s.stores)
 
 
 def revenue_per_staff_by_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per staff member for each store and currency."""
     s = star(spark, source_dir)
     return an.revenue_per_staff_by_store(s.orders, s.times, s.products, s.stores)
 
 
 def sales_by_user_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders and revenue per customer country and currency."""
     s = star(spark, source_dir)
     return an.sales_by_user_country(s.orders, s.times, s.products, s.users)
 
 
 def store_rank_within_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Physical stores ranked by units sold within their country (ties share a rank)."""
     s = star(spark, source_dir)
     return an.store_rank_within_country(s.orders, s.stores)
 
 
 def store_type_share_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines per store type within each country, and their share of its lines."""
     s = star(spark, source_dir)
     return an.store_type_share_by_country(s.orders, s.stores)
 
 
 def product_mix_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders and units per sales channel and product weight class."""
     s = star(spark, source_dir)
     return an.product_mix_by_channel(s.orders, s.stores, s.products)
 
 
 def average_basket_by_store_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines and mean units per line for each store type."""
     s = star(spark, source_dir)
     return an.average_basket_by_store_type(s.orders, s.stores)
 
 
 def card_provider_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines per card provider and their share of all matched lines."""
     s = star(spark, source_dir)
     return an.card_provider_share(s.orders, s.cards)
 
 
 def orders_on_expired_cards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines paid with a card whose expiry month had ended before the sale date."""
     s = star(spark, source_dir)
     return an.orders_on_expired_cards(s.orders, s.times, s.cards)
 
 
 def card_reuse_across_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Card numbers used by two or more customers, with their order lines."""
     return an.card_reuse_across_users(star(spark, source_dir).orders)
 
 
 def removed_product_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines and units of products the catalog marks as removed."""
     s = star(spark, source_dir)
     return an.removed_product_sales(s.orders, s.products)
 
 
 def users_without_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean users whose id appears on no order line."""
     s = star(spark, source_dir)
     return an.users_without_orders(s.lookup("dim_users"), s.orders)
 
 
 def products_never_sold(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Catalog products with no order line; available if any of their rows says so."""
     s = star(spark, source_dir)
     return an.products_never_sold(s.lookup("dim_products"), s.orders)
 
 
 def stores_without_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stores with no order line, with their (smallest) store type."""
     s = star(spark, source_dir)
     return an.stores_without_sales(s.lookup("dim_store_details"), s.orders)
 
 
 def sales_by_time_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines and units per part of the day."""
     s = star(spark, source_dir)
     return an.sales_by_time_period(s.orders, s.times)
 
 
 def sales_by_weekday_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines and units per weekday (1 = Monday) and hour."""
     s = star(spark, source_dir)
     return an.sales_by_weekday_hour(s.orders, s.times)
 
 
 def sales_heatmap_month_time_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines per calendar month and part of the day, all years pooled."""
     s = star(spark, source_dir)
     return an.sales_heatmap_month_time_period(s.orders, s.times)
 
 
 def daily_sales_series(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily order lines and units, with units over the trailing ``window_days`` dates."""
     s = star(spark, source_dir)
     return an.daily_sales_series(s.orders, s.times)
 
 
 def time_to_next_sale(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every sale time with the next one in global (timestamp, date_uuid) order and the gap."""
     return an.time_to_next_sale(star(spark, source_dir).times)
 
 
 def longest_gaps_between_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ``k`` longest quiet periods between consecutive sales."""
     return an.longest_gaps_between_sales(star(spark, source_dir).times)
 
 
 def avg_gap_by_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean seconds between consecutive sales per store: (latest - earliest) / (sales - 1)."""
     s = star(spark, source_dir)
     return an.avg_gap_by_store(s.orders, s.times)
 
 
 def user_order_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per customer: order lines, units, stores used, first and last sale."""
     s = star(spark, source_dir)
     return an.user_order_summary(s.orders, s.times, s.users)
 
 
 def purchase_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many customers placed n order lines, for every n that occurs."""
     s = star(spark, source_dir)
     return an.purchase_frequency(s.orders, s.users)
 
 
 def first_purchase_lag(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days from each customer's (earliest) join date to their first sale."""
     s = star(spark, source_dir)
     return an.first_purchase_lag(s.orders, s.times, s.users)
 
 
 def users_by_country_join_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct customers per country and year of joining."""
     return an.users_by_country_join_year(star(spark, source_dir).lookup("dim_users"))
 
 
 def approx_distinct_users_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct buying customers per year and month (HyperLogLog++ sketches)."""
     s = star(spark, source_dir)
     return an.approx_distinct_users_by_month(s.orders, s.times)
 
 
 def approx_price_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate price quartiles over order lines, per currency (rank error 1/accuracy)."""
     s = star(spark, source_dir)
     return an.approx_price_quantiles(s.orders, s.products)
 
 
 def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products on at least ``share`` of all order lines, with their line counts."""
     return an.approx_top_products(star(spark, source_dir).orders)
 
 
@@ -460,26 +518,32 @@ def _load_one(spark: SparkSession, source_dir: str, target: str) -> DataFrame:
 
 
 def load_dim_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean, check and publish the user dimension; return the published table."""
     return _load_one(spark, source_dir, "dim_users")
 
 
 def load_dim_card_details(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean, check and publish the card dimension; return the published table."""
     return _load_one(spark, source_dir, "dim_card_details")
 
 
 def load_dim_store_details(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean, check and publish the store dimension; return the published table."""
     return _load_one(spark, source_dir, "dim_store_details")
 
 
 def load_dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean, check and publish the product dimension; return the published table."""
     return _load_one(spark, source_dir, "dim_products")
 
 
 def load_orders_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean, check and publish the fact table; return the published table."""
     return _load_one(spark, source_dir, "orders_table")
 
 
 def load_dim_date_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean, check and publish the sale-time dimension; return the published table."""
     return _load_one(spark, source_dir, "dim_date_times")
 
 
@@ -498,6 +562,7 @@ SELECTED_TARGETS = ("dim_store_details", "dim_products", "orders_table")
 
 def load_selected_tables(spark: SparkSession, source_dir: str,
                          targets=SELECTED_TARGETS) -> DataFrame:
+    """Load only the chosen tables; the audit rows of those tables."""
     return _load.load_tables(spark, Sources(spark, source_dir).raw,
                              warehouse(spark, source_dir), targets)
 
@@ -509,6 +574,7 @@ def resume_load_after_stop(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def snapshot_raw_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store every chosen source unchanged as ``<target>_raw`` and report its row count."""
     return _load.snapshot_sources(spark, Sources(spark, source_dir).raw,
                                   warehouse(spark, source_dir))
 
@@ -522,11 +588,13 @@ def published_star(spark: SparkSession, source_dir: str) -> PublishedStar:
 
 
 def publish_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write each report as its own table (replacing earlier ones) and count its rows."""
     return _publish.publish_reports(spark, published_star(spark, source_dir),
                                     warehouse(spark, source_dir))
 
 
 def build_sales_wide_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the wide sales table partitioned by year and month, publish it, return it."""
     return _publish.build_sales_wide_table(spark, star(spark, source_dir),
                                            warehouse(spark, source_dir))
 
@@ -566,6 +634,7 @@ def _publish_stream(spark: SparkSession, source_dir: str, name: str, target: str
 
 
 def stream_orders_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Append newly arrived order lines, cleaned and de-duplicated, exactly once."""
     target, ckpt = _stream_paths(spark, "orders_table", source_dir)
     loaded = _streams.orders_load(spark, source_dir, target, ckpt)
     _publish_stream(spark, source_dir, "orders_table", target)
@@ -573,6 +642,7 @@ def stream_orders_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_sale_times_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Append newly arrived sale times, cleaned, exactly once."""
     target, ckpt = _stream_paths(spark, "dim_date_times", source_dir)
     loaded = _streams.sale_times_load(spark, source_dir, target, ckpt)
     _publish_stream(spark, source_dir, "dim_date_times", target)
@@ -580,17 +650,20 @@ def stream_sale_times_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_channel_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keep web and offline order-line and unit totals current."""
     result, ckpt = _stream_paths(spark, "channel_totals", source_dir)
     return _streams.channel_totals(spark, source_dir, star(spark, source_dir).stores, result, ckpt)
 
 
 def stream_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keep revenue per year, month and currency current."""
     result, ckpt = _stream_paths(spark, "monthly_revenue", source_dir)
     s = star(spark, source_dir)
     return _streams.monthly_revenue(spark, source_dir, s.times, s.products, result, ckpt)
 
 
 def stream_sales_per_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keep sales per clock hour current, late rows included."""
     result, ckpt = _stream_paths(spark, "sales_per_hour", source_dir)
     return _streams.sales_per_hour(spark, source_dir, result, ckpt)
 
