@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -44,3 +46,27 @@ def test_empty_and_single_row(spark):
     assert len(r) == 1 and r[0].next_date_timestamp is None
     empty = one.filter(F.lit(False))
     assert with_next_row(empty, ["date_timestamp"], ["date_timestamp"], 4).count() == 0
+
+
+def _python_next(rows):
+    """Brute force: sort (NULLs first, as Spark does) and pair each row with the next."""
+    key = [(ts is not None, ts or dt.datetime.min, u) for u, ts in rows]
+    order = sorted(range(len(rows)), key=lambda i: key[i])
+    out = []
+    for pos, i in enumerate(order):
+        nxt = rows[order[pos + 1]][1] if pos + 1 < len(order) else None
+        out.append((rows[i][0], rows[i][1], nxt))
+    return sorted(out, key=str)
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", "c", "d"]),
+                          st.one_of(st.none(), st.integers(0, 20).map(
+                              lambda m: dt.datetime(2020, 1, 1) + dt.timedelta(minutes=m)))),
+                min_size=1, max_size=60))
+def test_matches_brute_force(spark, rows):
+    df = spark.createDataFrame(rows, "date_uuid string, date_timestamp timestamp_ntz")
+    got = with_next_row(df, ["date_timestamp", "date_uuid"], ["date_timestamp"], 4)
+    got = sorted(((r.date_uuid, r.date_timestamp, r.next_date_timestamp)
+                  for r in got.collect()), key=str)
+    assert got == _python_next(rows)
