@@ -1,4 +1,4 @@
-"""Helpers shared by the text operators: stored tables, text slices and word hashes.
+"""Helpers shared by the text operators: text slices, word hashes and window hashes.
 
 A word is a run of characters other than space, tab, line feed, vertical tab, form feed
 and carriage return; ``bytes.split()`` cuts UTF-8 text at exactly these.
@@ -6,34 +6,18 @@ and carriage return; ``bytes.split()`` cuts UTF-8 text at exactly these.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
 from xxhash import xxh3_64_intdigest
 
-from tidymart.session import ensure_checkpoint_dir
-
 SLICE_BYTES = 8 << 20
 BASE = 0x9E3779B97F4A7C13  # odd, so it has an inverse modulo 2**64
 _INVERSE = pow(BASE, -1, 1 << 64)
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once to a fresh folder on the shared checkpoint storage and read it back.
-
-    This cuts the lineage: several consumers see the same rows, also after an executor is
-    lost, and nothing above is computed twice.
-    """
-    spark = df.sparkSession
-    folder = f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    df.write.option("compression", "zstd").parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
-
-
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
                 size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into slices of about ``size`` bytes of text (one row at least)."""

@@ -24,7 +24,8 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 from xxhash import xxh3_64_intdigest
 
-from tidymart.llm.common import stored, text_bytes, text_slices
+from tidymart.llm.common import text_bytes, text_slices
+from tidymart.staging import stored
 
 TABLE_BYTES = 96 << 20
 FAN_OUT = 16
