@@ -7,7 +7,7 @@ prefixes are selective.
 
 1. Documents with equal sets become one node; nodes with equal size and prefix one group.
 2. Only groups enter the index from prefix shingles to sets. Pairs of groups that share a
-   shingle pass a size and a position filter before any member is looked at.
+   shingle pass filters on size, position and shared prefix before any member is looked at.
 3. In a first pass each group meets its neighbour of the next size under every shingle, and
    the members of a group meet in a chain. This joins large groups of near copies without
    listing their pairs. A second pass expands and verifies all pairs that are still in
@@ -133,13 +133,35 @@ def _reachable(percent: int, a: str, b: str) -> Column:
     return most * (100 + percent) >= (F.col(f"{a}.size") + F.col(f"{b}.size")) * percent
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Of node pairs (a, b), those whose sets overlap enough."""
+def _promising(pairs: DataFrame, prefixes: DataFrame, percent: int) -> DataFrame:
+    """Of group pairs (x, y), those whose prefixes share enough for the rest to suffice.
+
+    Beyond its prefix a set of n shingles has ceil(percent * n) - 1 left to share.
+    """
+    both = (pairs.join(prefixes.toDF("x", "size_x", "head_x"), "x")
+            .join(prefixes.toDF("y", "size_y", "head_y"), "y"))
+    rest = F.ceil(F.greatest("size_x", "size_y") * percent / 100) - 1
+    return (both.filter((F.size(F.array_intersect("head_x", "head_y")) + rest) * (100 + percent)
+                        >= (F.col("size_x") + F.col("size_y")) * percent).select("x", "y"))
+
+
+def _verified(pairs: DataFrame, texts: DataFrame, described: DataFrame, words: int,
+              percent: int) -> DataFrame:
+    """Of node pairs (a, b), those whose whole sets overlap enough."""
+    pairs = stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(),
+                   "candidate-pairs")
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    readable = (described.join(needed, "node", "left_semi").groupBy("node")
+                .agg(F.min(F.coalesce("doc_id", F.lit(0))).alias("doc_id")).select("doc_id").distinct())
+    sets = stored(texts.withColumn("doc_id", F.coalesce("doc_id", F.lit(0)))
+                  .join(readable, "doc_id", "left_semi")
+                  .mapInArrow(_sets(words), "node long, shingles array<long>")
+                  .join(needed, "node", "left_semi").dropDuplicates(["node"]), "candidate-sets")
     both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b")), "b"))
     shared = F.size(F.array_intersect("of_a", "of_b"))
-    return (both.filter(shared * (100 + percent) >= (F.size("of_a") + F.size("of_b")) * percent)
-            .select("a", "b"))
+    return stored(both.filter(shared * (100 + percent) >= (F.size("of_a") + F.size("of_b")) * percent)
+                  .select("a", "b"), "near-links")
 
 
 def near_duplicates(documents: DataFrame, percent: int = PERCENT, words: int = WORDS,
@@ -171,16 +193,8 @@ def near_duplicates(documents: DataFrame, percent: int = PERCENT, words: int = W
     members = index.filter("place < 0").select("grouped", "node")
     postings = index.filter("place >= 0").drop("node")
 
-    # Groups that can link at all: they share a prefix shingle or have several members.
-    several = members.groupBy("grouped").agg(F.count("*").alias("n"), F.min("node").alias("head"))
-    open_groups = (postings.select("grouped").distinct()
-                   .unionByName(several.filter("n > 1").select("grouped")).distinct())
-    needed = members.join(open_groups, "grouped", "left_semi").select("node").distinct()
-    readable = (described.join(needed, "node", "left_semi").groupBy("node")
-                .agg(F.min(F.coalesce("doc_id", F.lit(0))).alias("doc_id")).select("doc_id").distinct())
-    sets = stored(texts.withColumn("doc_id", F.coalesce("doc_id", F.lit(0)))
-                  .join(readable, "doc_id", "left_semi").mapInArrow(_sets(words), "node long, shingles array<long>")
-                  .join(needed, "node", "left_semi").dropDuplicates(["node"]), "candidate-sets")
+    prefixes = stored(postings.groupBy("grouped").agg(F.first("size").alias("size"),
+                                                      F.collect_list("shingle").alias("head")), "prefixes")
 
     in_group = Window.partitionBy("grouped").orderBy("node")
     chains = members.select("node", F.lag("node").over(in_group).alias("other")).filter("other IS NOT NULL")
@@ -189,31 +203,30 @@ def near_duplicates(documents: DataFrame, percent: int = PERCENT, words: int = W
     neighbours = (postings.select(here.alias("x"), F.lag(here).over(by_size).alias("y"))
                   .filter(F.col("y").isNotNull() & _reachable(percent, "x", "y"))
                   .select(F.col("x.grouped").alias("x"), F.col("y.grouped").alias("y")).distinct())
-    heads = several.select("grouped", "head")
-    met = (neighbours.join(heads.toDF("x", "node"), "x").join(heads.toDF("y", "other"), "y")
-           .select("node", "other").unionByName(chains)
-           .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
-    links = stored(_verified(met, sets, percent), "near-links")
+    heads = members.groupBy("grouped").agg(F.min("node").alias("head"))
+    met = (_promising(neighbours, prefixes, percent).join(heads.toDF("x", "a"), "x")
+           .join(heads.toDF("y", "b"), "y").select("a", "b").unionByName(chains.toDF("a", "b")))
+    links = _verified(met, texts, described, words, percent)
     joined = connected_components(links, "a", "b")
 
     # All pairs that are still apart: within a group, and between groups that share a shingle.
-    placed = stored(members.join(open_groups, "grouped", "left_semi").join(joined, "node", "left")
-                    .select("grouped", "node", F.coalesce("component", "node").alias("component")), "group-members")
+    placed = stored(members.join(joined, "node", "left")
+                    .select("grouped", "node", F.coalesce("component", "node").alias("component")),
+                    "group-members")
     parts = placed.groupBy("grouped").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    split = postings.join(parts, "grouped")
-    mixed = split.withColumns({"lowest": F.min("low").over(alike), "highest": F.max("high").over(alike)}) \
-        .filter("lowest <> highest").select("shingle", "low", "high", here.alias("x"))
-    apart = (mixed.alias("m").join(mixed.select("shingle", F.col("low").alias("low2"), F.col("high").alias("high2"),
-                                                F.col("x").alias("y")), "shingle")
-             .filter((F.col("x.grouped") < F.col("y.grouped"))
-                     & ~(F.col("low").eqNullSafe(F.col("high")) & F.col("low2").eqNullSafe(F.col("high2"))
-                         & F.col("low").eqNullSafe(F.col("low2"))) & _reachable(percent, "x", "y"))
-             .select(F.col("x.grouped").alias("x"), F.col("y.grouped").alias("y")).distinct()
-             .unionByName(parts.filter("low <> high").select(F.col("grouped").alias("x"), F.col("grouped").alias("y"))))
-    expanded = (apart.join(placed.toDF("x", "a", "of_a"), "x").join(placed.toDF("y", "b", "of_b"), "y")
-                .filter("of_a <> of_b")
-                .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    more = _verified(expanded, sets, percent)
+    mixed = (postings.join(parts, "grouped")
+             .withColumns({"lowest": F.min("low").over(alike), "highest": F.max("high").over(alike)})
+             .filter("lowest <> highest").select("shingle", "low", "high", here.alias("x")))
+    mixed = stored(mixed, "open-postings")
+    united = (F.col("low") == F.col("high")) & (F.col("low2") == F.col("high2")) & (F.col("low") == F.col("low2"))
+    apart = (mixed.join(mixed.toDF("shingle", "low2", "high2", "y"), "shingle")
+             .filter((F.col("x.grouped") < F.col("y.grouped")) & ~united & _reachable(percent, "x", "y"))
+             .select(F.col("x.grouped").alias("x"), F.col("y.grouped").alias("y")).distinct())
+    within = parts.filter("low <> high").select(F.col("grouped").alias("x"), F.col("grouped").alias("y"))
+    expanded = (_promising(apart, prefixes, percent).unionByName(within)
+                .join(placed.toDF("x", "a", "of_a"), "x").join(placed.toDF("y", "b", "of_b"), "y")
+                .filter("of_a <> of_b").select("a", "b"))
+    more = _verified(expanded, texts, described, words, percent)
     joined = connected_components(links.unionByName(more), "a", "b")
 
     rows = described.select("doc_id", "n_shingles", "node").join(joined, "node", "left")
