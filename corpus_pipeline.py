@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidymart.llm import exact_dedup, jaccard_join, quality
+from tidymart.llm import exact_dedup, jaccard_join, packing, quality, secret_scan
+from tidymart.llm.reports import tokenizer_file
 from tidymart.staging import stored
 
 
@@ -27,10 +28,22 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> D
     return jaccard_join.without_near_duplicates(docs)
 
 
+def hide_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+    """Mask secrets inside the texts; every document stays."""
+    return secret_scan.mask_secrets(docs, secret_scan.train_forest())
+
+
+def pack(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+    """Tokenize the documents and pack them into training sequences."""
+    return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"))
+
+
 STAGES = [
     ("quality rules", keep_good),
     ("exact dedup", drop_copies),
     ("n-gram Jaccard join", drop_near_copies),
+    ("secret scans", hide_secrets),
+    ("packing", pack),
 ]
 
 
