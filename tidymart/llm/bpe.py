@@ -122,9 +122,10 @@ class WordBpe:
     def encode(self, texts: list[str]) -> Iterator[list[int]]:
         """The ids of each text."""
         split = [(_SPACE.split(t) if _SEPARATORS.search(t) else t.split()) for t in texts]
-        if len(self.words) > CACHED_WORDS:
-            self.words = {}
-        new = {word: self._parts(word) for word in set(chain.from_iterable(split)) - self.words.keys()}
+        wanted = set(chain.from_iterable(split))
+        if len(self.words) > CACHED_WORDS:  # keep those that come up again
+            self.words = {word: self.words[word] for word in wanted & self.words.keys()}
+        new = {word: self._parts(word) for word in wanted - self.words.keys()}
         merged = self.merge(list({p for parts in new.values() for p in parts if isinstance(p, str)}))
         for word, parts in new.items():
             self.words[word] = tuple(chain.from_iterable(

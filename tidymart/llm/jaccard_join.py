@@ -8,10 +8,10 @@ prefixes are selective.
 1. Documents with equal sets become one node; nodes with equal size and prefix one group.
 2. Only groups enter the index from prefix shingles to sets. Pairs of groups that share a
    shingle pass filters on size, position and shared prefix before any member is looked at.
-3. In a first pass each group meets its neighbour of the next size under every shingle, and
-   the members of a group meet in a chain. This joins large groups of near copies without
-   listing their pairs. A second pass expands and verifies all pairs that are still in
-   different components, so no link between components is lost.
+3. At first each group only meets a few others under every shingle, and the members of a
+   group meet in a chain. This joins large groups of near copies without listing their
+   pairs. Then all pairs that are still in different components are expanded and verified,
+   so no link between components is lost.
 """
 
 from __future__ import annotations
@@ -31,6 +31,7 @@ from tidymart.staging import stored
 WORDS = 5
 PERCENT = 80
 COMMON_SHINGLES = 1 << 18
+NEIGHBOURS = 6
 
 
 def shingle_sets(texts: list[bytes], words: int = WORDS) -> list[np.ndarray]:
@@ -150,7 +151,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, described: DataFrame, words: i
     """Of node pairs (a, b), those whose whole sets overlap enough."""
     pairs = stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(),
                    "candidate-pairs")
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    needed = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     readable = (described.join(needed, "node", "left_semi").groupBy("node")
                 .agg(F.min(F.coalesce("doc_id", F.lit(0))).alias("doc_id")).select("doc_id").distinct())
     sets = stored(texts.withColumn("doc_id", F.coalesce("doc_id", F.lit(0)))
@@ -164,6 +165,19 @@ def _verified(pairs: DataFrame, texts: DataFrame, described: DataFrame, words: i
                   .select("a", "b"), "near-links")
 
 
+def _still_apart(members: DataFrame, postings: DataFrame, joined: DataFrame):
+    """Postings of shingles whose groups are not all in one component, with the smallest and
+    largest component of each group; these by group; and the component of every member."""
+    placed = stored(members.join(joined, "node", "left")
+                    .select("grouped", "node", F.coalesce("component", "node").alias("component")), "group-members")
+    parts = placed.groupBy("grouped").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    alike = Window.partitionBy("shingle")
+    mixed = (postings.join(parts, "grouped")
+             .withColumns({"lowest": F.min("low").over(alike), "highest": F.max("high").over(alike)})
+             .filter("lowest <> highest").drop("lowest", "highest"))
+    return stored(mixed, "open-postings"), parts, placed
+
+
 def near_duplicates(documents: DataFrame, percent: int = PERCENT, words: int = WORDS,
                     common_shingles: int = COMMON_SHINGLES) -> DataFrame:
     """doc_id, n_shingles and component_id (the smallest doc_id reachable by links).
@@ -196,38 +210,42 @@ def near_duplicates(documents: DataFrame, percent: int = PERCENT, words: int = W
     prefixes = stored(postings.groupBy("grouped").agg(F.first("size").alias("size"),
                                                       F.collect_list("shingle").alias("head")), "prefixes")
 
+    heads = members.groupBy("grouped").agg(F.min("node").alias("head"))
     in_group = Window.partitionBy("grouped").orderBy("node")
-    chains = members.select("node", F.lag("node").over(in_group).alias("other")).filter("other IS NOT NULL")
+    chains = members.select(F.col("node").alias("a"), F.lag("node").over(in_group).alias("b")).filter("b IS NOT NULL")
+    here = F.struct("grouped", "size", "place", "low", "high")
+    apart = ~((F.col("x.low") == F.col("x.high")) & (F.col("y.low") == F.col("y.high"))
+              & (F.col("x.low") == F.col("y.low"))) & _reachable(percent, "x", "y")
+    ids = F.col("x.grouped").alias("x"), F.col("y.grouped").alias("y")
+
+    links, joined = None, members.select("node", F.col("node").alias("component"))
+    # First the neighbour in size, then a few others, drawn anew for every shingle.
     by_size = Window.partitionBy("shingle").orderBy("size", "grouped")
-    here = F.struct("grouped", "size", "place")
-    neighbours = (postings.select(here.alias("x"), F.lag(here).over(by_size).alias("y"))
-                  .filter(F.col("y").isNotNull() & _reachable(percent, "x", "y"))
-                  .select(F.col("x.grouped").alias("x"), F.col("y.grouped").alias("y")).distinct())
-    heads = members.groupBy("grouped").agg(F.min("node").alias("head"))
-    met = (_promising(neighbours, prefixes, percent).join(heads.toDF("x", "a"), "x")
-           .join(heads.toDF("y", "b"), "y").select("a", "b").unionByName(chains.toDF("a", "b")))
-    links = _verified(met, texts, described, words, percent)
-    joined = connected_components(links, "a", "b")
+    by_chance = Window.partitionBy("shingle").orderBy(F.xxhash64("shingle", "grouped"))
+    for order, count in ((by_size, 1), (by_chance, NEIGHBOURS)):
+        mixed, _, _ = _still_apart(members, postings, joined)
+        beside = F.array(*[F.lag(here, i + 1).over(order) for i in range(count)])
+        met = (mixed.select(here.alias("x"), beside.alias("beside"))
+               .select("x", F.explode("beside").alias("y")).filter(apart).select(*ids))
+        pairs = (_promising(met.distinct(), prefixes, percent).join(heads.toDF("x", "a"), "x")
+                 .join(heads.toDF("y", "b"), "y").select("a", "b"))
+        if links is None:
+            links = _verified(pairs.unionByName(chains), texts, described, words, percent)
+        else:
+            links = links.unionByName(_verified(pairs, texts, described, words, percent))
+        joined = connected_components(links, "a", "b")
 
     # All pairs that are still apart: within a group, and between groups that share a shingle.
-    placed = stored(members.join(joined, "node", "left")
-                    .select("grouped", "node", F.coalesce("component", "node").alias("component")),
-                    "group-members")
-    parts = placed.groupBy("grouped").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    mixed = (postings.join(parts, "grouped")
-             .withColumns({"lowest": F.min("low").over(alike), "highest": F.max("high").over(alike)})
-             .filter("lowest <> highest").select("shingle", "low", "high", here.alias("x")))
-    mixed = stored(mixed, "open-postings")
-    united = (F.col("low") == F.col("high")) & (F.col("low2") == F.col("high2")) & (F.col("low") == F.col("low2"))
-    apart = (mixed.join(mixed.toDF("shingle", "low2", "high2", "y"), "shingle")
-             .filter((F.col("x.grouped") < F.col("y.grouped")) & ~united & _reachable(percent, "x", "y"))
-             .select(F.col("x.grouped").alias("x"), F.col("y.grouped").alias("y")).distinct())
+    mixed, parts, placed = _still_apart(members, postings, joined)
+    mixed = mixed.select("shingle", here.alias("x"))
+    met = (mixed.join(mixed.toDF("shingle", "y"), "shingle")
+           .filter((F.col("x.grouped") < F.col("y.grouped")) & apart).select(*ids).distinct())
     within = parts.filter("low <> high").select(F.col("grouped").alias("x"), F.col("grouped").alias("y"))
-    expanded = (_promising(apart, prefixes, percent).unionByName(within)
-                .join(placed.toDF("x", "a", "of_a"), "x").join(placed.toDF("y", "b", "of_b"), "y")
-                .filter("of_a <> of_b").select("a", "b"))
-    more = _verified(expanded, texts, described, words, percent)
-    joined = connected_components(links.unionByName(more), "a", "b")
+    pairs = (_promising(met, prefixes, percent).unionByName(within)
+             .join(placed.toDF("x", "a", "of_a"), "x").join(placed.toDF("y", "b", "of_b"), "y")
+             .filter("of_a <> of_b").select("a", "b"))
+    links = links.unionByName(_verified(pairs, texts, described, words, percent))
+    joined = connected_components(links, "a", "b")
 
     rows = described.select("doc_id", "n_shingles", "node").join(joined, "node", "left")
     rows = rows.withColumn("component", F.coalesce("component", "node"))

@@ -9,8 +9,6 @@ nothing to pad.
 
 from __future__ import annotations
 
-import os
-import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -18,53 +16,47 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
+from tidymart.llm.bpe import byte_signs
 from tidymart.llm.common import mix, text_slices
 from tidymart.staging import stored
 
 LENGTH = 2048
 DIMENSIONS = 4
 BITS = 8
-CACHED_PIECES = 250_000
+
+
+# How the tokenizer file splits texts before merging.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 class ByteTokenizer:
-    """Token ids of a byte-level BPE file, remembering the pieces between spaces.
+    """Token ids of a byte-level BPE file whose ids ascend with the rank of their merge.
 
-    The file's split pattern always cuts before a space that a non-space follows, so the
-    pieces between such cuts can be encoded one by one. A text that holds a special token is
-    encoded whole.
+    Such a vocabulary also serves as merge ranks, which the faster of two encoders takes. A
+    text that holds a special token goes to the file's own tokenizer.
     """
 
     def __init__(self, path: str) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         with open(path, encoding="utf-8") as file:
             self.tokenizer = Tokenizer.from_str(file.read())
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.pieces: dict[str, bytes] = {}
-
-    def _encoded(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, np.uint32).tobytes()
-                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        special = {t.content for t in self.tokenizer.get_added_tokens_decoder().values()}
+        byte = {sign: value for value, sign in enumerate(byte_signs())}
+        ranks = {bytes(map(byte.__getitem__, token)): rank
+                 for token, rank in self.tokenizer.get_vocab().items() if token not in special}
+        self.special = special
+        self.ranked = Encoding("ranked", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text as unsigned 32-bit little-endian numbers."""
-        split, wanted = [], set()
         for text in texts:
-            if any(s in text for s in self.special):
-                split.append(None)
-                continue
-            first, *rest = re.split(r" (?=\S)", text) if re.search(r" (?=\s|\Z)", text) else text.split(" ")
-            pieces = [first, *[" " + piece for piece in rest]]
-            wanted.update(pieces)
-            split.append(pieces)
-        if len(self.pieces) > CACHED_PIECES:
-            self.pieces = {}
-        new = list(wanted - self.pieces.keys())
-        self.pieces.update(zip(new, self._encoded(new)))
-        for text, pieces in zip(texts, split):
-            yield self._encoded([text])[0] if pieces is None else b"".join(map(self.pieces.__getitem__, pieces))
+            if any(token in text for token in self.special):
+                ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+                yield np.array(ids, np.uint32).tobytes()
+            else:
+                yield self.ranked.encode_to_numpy(text).astype(np.uint32, copy=False).tobytes()
 
 
 def hilbert_key(places: np.ndarray, bits: int) -> np.ndarray:
