@@ -11,9 +11,9 @@ DATE_FORMATS = ("yyyy-M-d", "yyyy/M/d", "yyyy MMMM d", "MMMM yyyy d", "M/d/yyyy"
 
 # Shapes of the sale-time parts: a four-digit year, a one- or two-digit month or day,
 # and a time of day written HH:MM:SS.
-YEAR_TEXT = r"^[0-9]{4}$"
-MONTH_OR_DAY_TEXT = r"^[0-9]{1,2}$"
-TIME_TEXT = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}$"
+YEAR_TEXT = r"^[0-9]{4}\z"
+MONTH_OR_DAY_TEXT = r"^[0-9]{1,2}\z"
+TIME_TEXT = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def parse_mixed_date(c: Column | str, formats: tuple[str, ...] = DATE_FORMATS) -> Column:

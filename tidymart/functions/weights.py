@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A plain decimal number: optional sign, digits with an optional fraction, or a bare fraction.
-PLAIN_NUMBER = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)$"
+_NUMBER = r"([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))"
+# Either "<packs>x<number><unit>", where a further "x" ends the weight, or "<number><unit>".
+_WEIGHT = rf"(?s)^(?:{_NUMBER}x{_NUMBER}(kg|g|ml|)(?:x.*)?|{_NUMBER}(kg|g|ml|))\z"
 
 # Upper bounds (exclusive, kilograms) of the weight classes, lightest first;
 # anything heavier, or of unknown weight, needs a truck.
@@ -14,40 +15,24 @@ WEIGHT_CLASSES = (("Light", 2.0), ("Mid_Sized", 40.0), ("Heavy", 140.0))
 HEAVIEST_CLASS = "Truck_Required"
 
 
-def _number(text: Column) -> Column:
-    return F.when(text.rlike(PLAIN_NUMBER), text.try_cast("double"))
-
-
 def weight_to_kg(c: Column | str, multiply_packs: bool = False) -> Column:
-    """Parse ``1.6kg``, ``590g``, ``500ml``, ``77g .``, ``3``, ``12 x 100g`` to kilograms.
+    """Read ``1.6kg``, ``590g``, ``500ml``, ``77g .``, ``3`` or ``12 x 100g`` as kilograms.
 
-    Steps: delete spaces and one trailing dot; split on lower-case ``x`` into a pack
-    count and a weight (a count that is not a number, or zero, gives NULL); a ``kg`` or
-    missing unit multiplies by the count, ``g`` or ``ml`` divides by 1000 and, unless
-    ``multiply_packs``, ignores the count; units are case-sensitive; the result is the
-    absolute value, NULL when what is left is not a plain number (``16oz``, ``1KG``).
+    Spaces and one dot at the end do not count. A weight without a unit is in kilograms;
+    a millilitre weighs a gram. Kilograms are multiplied by the number of packs; grams and
+    millilitres only with ``multiply_packs``. Signs are ignored. Other text, other units
+    (also ``KG``) and zero packs give NULL.
     """
     c = F.col(c) if isinstance(c, str) else c
-    s = F.regexp_replace(c, " ", "")
-    s = F.when(s.endswith("."), s.substr(F.lit(1), F.length(s) - 1)).otherwise(s)
-    parts = F.split(s, "x", -1)
-    has_count = F.size(parts) > 1
-    count = _number(F.get(parts, 0))
-    body = F.when(has_count, F.get(parts, 1)).otherwise(s)
-    # 1 / count, as the pack divisor; NULL for a bad or zero count.
-    pack_divisor = F.when(~has_count, F.lit(1.0)).otherwise(
-        F.when(count != 0, F.lit(1.0) / count))
-    is_kg = body.endswith("kg")
-    is_small = body.endswith("g") | body.endswith("ml")
-    kg_value = _number(F.regexp_replace(body, "kg", "")) / pack_divisor
-    small_text = F.regexp_replace(F.regexp_replace(body, "g", ""), "ml", "")
-    small_divisor = F.lit(1000.0) * pack_divisor if multiply_packs else F.lit(1000.0)
-    small_value = _number(small_text) / small_divisor
-    plain_value = _number(body) / pack_divisor
-    value = F.when(is_kg, kg_value).when(is_small, small_value).otherwise(plain_value)
-    # A bad pack count voids the weight whatever the unit.
-    value = F.when(has_count & pack_divisor.isNull(), F.lit(None).cast("double")).otherwise(value)
-    return F.abs(value)
+    text = F.regexp_replace(F.replace(c, F.lit(" "), F.lit("")), r"\.\z", "")
+    packs, in_pack, pack_unit, single, single_unit = (
+        F.regexp_extract(text, _WEIGHT, group) for group in range(1, 6))
+    small = F.concat(pack_unit, single_unit).isin("g", "ml")
+    count = F.when(packs == "", 1.0).otherwise(packs.try_cast("double"))
+    amount = F.abs(F.concat(in_pack, single).try_cast("double"))
+    times = F.abs(count) if multiply_packs else F.when(small, 1.0).otherwise(F.abs(count))
+    return F.when(text.rlike(_WEIGHT) & (count != 0),
+                  amount * times / F.when(small, 1000.0).otherwise(1.0))
 
 
 def weight_class(c: Column | str, null_as_unknown: bool = False) -> Column:

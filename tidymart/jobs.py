@@ -620,9 +620,11 @@ def export_star_schema_to_database(spark: SparkSession, source_dir: str) -> Data
 
 
 def _stream_paths(spark: SparkSession, name: str, source_dir: str) -> tuple[str, str]:
+    """Folders of a stream's output and of its progress. They lie side by side, so another
+    application finds the progress that belongs to the output."""
     key = _streams.stream_key(name, source_dir)
-    ckpt = ensure_checkpoint_dir(spark).rstrip("/")
-    return f"{warehouse_dir(spark)}/streams/{name}/{key}", f"{ckpt}/streams/{name}/{key}"
+    root = f"{warehouse_dir(spark)}/streams"
+    return f"{root}/{name}/{key}", f"{root}/_progress/{name}/{key}"
 
 
 def _publish_stream(spark: SparkSession, source_dir: str, name: str, target: str) -> None:

@@ -161,7 +161,7 @@ def card_provider_share(orders, cards) -> DataFrame:
 
 
 # Expiry written as two-digit month (01-12), a slash and a two-digit year.
-EXPIRY_PATTERN = r"^(0[1-9]|1[0-2])/([0-9]{2})$"
+EXPIRY_PATTERN = r"^(0[1-9]|1[0-2])/([0-9]{2})\z"
 # Two-digit expiry years from this value up are 19YY, below it 20YY.
 EXPIRY_CENTURY_PIVOT = 50
 
@@ -202,21 +202,21 @@ def removed_product_sales(orders, products) -> DataFrame:
 def users_without_orders(users, orders) -> DataFrame:
     """Clean users whose id appears on no order line."""
     return (users.select("user_uuid").filter(F.col("user_uuid").isNotNull()).distinct()
-            .join(orders.select("user_uuid"), "user_uuid", "left_anti"))
+            .join(orders.select("user_uuid").distinct(), "user_uuid", "left_anti"))
 
 
 def products_never_sold(products, orders) -> DataFrame:
     """Catalog products with no order line; available if any of their rows says so."""
     codes = (products.filter(F.col("product_code").isNotNull()).groupBy("product_code")
              .agg(F.bool_or("still_available").alias("still_available")))
-    return codes.join(orders.select("product_code"), "product_code", "left_anti")
+    return codes.join(orders.select("product_code").distinct(), "product_code", "left_anti")
 
 
 def stores_without_sales(stores, orders) -> DataFrame:
     """Stores with no order line, with their (smallest) store type."""
     codes = (stores.filter(F.col("store_code").isNotNull()).groupBy("store_code")
              .agg(F.min("store_type").alias("store_type")))
-    return codes.join(orders.select("store_code"), "store_code", "left_anti")
+    return codes.join(orders.select("store_code").distinct(), "store_code", "left_anti")
 
 
 # ---- time of sale ----

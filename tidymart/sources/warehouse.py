@@ -123,22 +123,25 @@ class Warehouse:
 
     # ---- publication ----
     def current(self) -> dict[str, str]:
-        """Published table name -> folder, from the newest manifest."""
+        """Published table name -> folder, each from the newest manifest that names it."""
         df = self._read_or_none(f"{self.root}/_manifests", MANIFEST_SCHEMA)
         if df is None:
             return {}
-        newest = df.agg(F.max("run")).first()[0]
-        if newest is None:
-            return {}
-        return {r.table_name: r.path for r in df.filter(F.col("run") == newest).collect()}
+        newest = df.groupBy("table_name").agg(F.max_by("path", "run").alias("path"))
+        return {r.table_name: r.path for r in newest.collect()}
 
     def publish(self, run_id: str, tables: dict[str, str]) -> dict[str, str]:
-        """Make ``tables`` current in one step, keeping every other published table as it is."""
-        mapping = {**self.current(), **tables}
-        rows = [(name, path, run_id) for name, path in sorted(mapping.items())]
+        """Make ``tables`` current in one step, keeping every other published table as it is.
+
+        A manifest names its own tables only and lies in a folder named for the time of
+        publication. Loads that run side by side keep each other's tables, and a write
+        that was cut short does not stand in the way of the next.
+        """
+        rows = [(name, path, run_id) for name, path in sorted(tables.items())]
+        published = f"t{time.time_ns():020d}-{run_id}"
         (self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1)
-         .write.mode("errorifexists").parquet(f"{self.root}/_manifests/run={run_id}"))
-        return mapping
+         .write.mode("errorifexists").parquet(f"{self.root}/_manifests/run={published}"))
+        return self.current()
 
     def read(self, name: str) -> DataFrame:
         paths = self.current()

@@ -29,12 +29,15 @@ from tidymart.schemas import RAW_SCHEMAS, UNIQUE_ROW_IDS
 
 def read_stream(spark: SparkSession, folder: str, source: str, glob: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """New files of one raw source in ``folder`` (default file pattern ``<source>*.parquet``)."""
-    reader = (spark.readStream.schema(RAW_SCHEMAS[source])
-              .option("pathGlobFilter", glob or f"{source}*.parquet"))
+    """New files of one raw source in ``folder``.
+
+    By default these are ``<source>.parquet``, a file or a folder of part files, and later
+    files or folders named ``<source>-<anything>.parquet``.
+    """
+    reader = spark.readStream.schema(RAW_SCHEMAS[source])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{glob or source + '{,-*}.parquet'}")
 
 
 def clean_order_stream(raw: DataFrame, trust_row_id: bool = True) -> DataFrame:
@@ -77,7 +80,7 @@ def maintain_totals(totals: DataFrame, result: str, checkpoint: str) -> None:
     def write(batch: DataFrame, batch_id: int) -> None:
         # A replayed batch writes a new attempt folder instead of over the old one.
         attempt = f"t{time.time_ns():020d}"
-        batch.coalesce(1).write.parquet(f"{result}/epoch={batch_id}/attempt={attempt}")
+        batch.repartition(1).write.parquet(f"{result}/epoch={batch_id}/attempt={attempt}")
 
     run_to_end(totals.writeStream.outputMode("complete").foreachBatch(write)
                .option("checkpointLocation", checkpoint)
