@@ -30,7 +30,7 @@ def texts(sf001):
 def test_word_bpe_equals_the_library(texts):
     library, own = Tokenizer.from_file(WORDS), WordBpe(WORDS)
     expected = [library.encode(t, add_special_tokens=False).ids for t in texts]
-    found = list(own.encode(texts))
+    found = own.encode(texts).to_pylist()
     assert found == expected
     assert [own.decode(np.array(i, int)) for i in found] == [
         library.decode(i, skip_special_tokens=False) for i in expected]

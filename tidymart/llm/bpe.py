@@ -1,8 +1,8 @@
 """BPE encoding with an index of pair occurrences, and decoding.
 
-New words of a batch are laid out in one row of symbols. An index maps each mergeable pair to
-all its positions; merges are applied in ascending rank, at all positions of a pair at once,
-and only the lists of the pairs next to a merge change. Ids of known words are remembered.
+The distinct words of a batch are laid out in one row of symbols. An index maps each mergeable
+pair to all its positions; merges are applied in ascending rank, at all positions of a pair at
+once, and only the lists of the pairs next to a merge change.
 
 This is for tokenizer files that end words with a suffix and drop white space: NFC, lower
 case, then contractions, runs of letters, single digits and runs of other signs.
@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame
 
 from tidymart.llm.common import text_slices
 
-CACHED_WORDS = 250_000
 # White space of the tokenizer files; Python also counts the separators 1C to 1F.
 _SPACE = re.compile(r"[\t-\r \x85\xa0  -     　]+")
 _SEPARATORS = re.compile("[\x1c-\x1f]")
@@ -44,100 +43,106 @@ class WordBpe:
         with open(path, encoding="utf-8") as file:
             data = json.load(file)
         model = data["model"]
-        vocabulary = model["vocab"]
-        self.suffix = model["end_of_word_suffix"]
-        self.vocabulary = vocabulary
+        vocabulary, suffix = model["vocab"], model["end_of_word_suffix"]
         self.special = {t["content"]: t["id"] for t in data["added_tokens"]}
         self.tokens = np.empty(max([*vocabulary.values(), *self.special.values()]) + 1, object)
         for token, number in chain(vocabulary.items(), self.special.items()):
             self.tokens[number] = token
-        self.merges = {}
-        self.rules = []
-        for rank, (left, right) in enumerate(model["merges"]):
-            pair = vocabulary[left], vocabulary[right]
-            self.merges.setdefault(pair, rank)
-            self.rules.append((*pair, vocabulary[left + right]))
-        self.pattern = regex.compile(data["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
-        self.marks = re.compile("|".join(map(re.escape, self.special)) or r"(?!)")
-        self.signs = byte_signs()
-        self.words: dict[str, tuple[int, ...]] = {}
-
-    def merge(self, words: list[str]) -> dict[str, tuple[int, ...]]:
+        self.rules = [(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in model["merges"]]
+        self.none = len(self.tokens)  # stands between words and where a merge took a symbol
+        left, right, _ = np.array(self.rules, np.int64).T
+        self.pairs, self.ranks = np.unique(left * (self.none + 1) + right, return_index=True)
+        signs = byte_signs()
+        self.inner = np.array([vocabulary.get(s, self.none) for s in signs], np.int64)
+        self.final = np.array([vocabulary.get(s + suffix, self.none) for s in signs], np.int64)
+        split = data["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self.pattern = regex.compile(f"{split}|\n")
+        self.marks = re.compile(f"({'|'.join(map(re.escape, self.special)) or '(?!)'})")
+
+    def merge(self, words: list[str]) -> pa.ListArray:
         """Ids of distinct words, given as they leave the split pattern."""
-        symbols: list[int] = []
-        starts = []
-        for word in words:
-            signs = [self.signs[b] for b in word.encode()]
-            signs[-1] += self.suffix
-            starts.append(len(symbols))
-            symbols += [self.vocabulary[s] for s in signs]
-            symbols.append(-1)
-        after = list(range(1, len(symbols) + 1))
-        before = list(range(-1, len(symbols) - 1))
-        where: dict[int, list[int]] = {}
-        rank_of, rules = self.merges.get, self.rules
-        for at, pair in enumerate(zip(symbols, symbols[1:])):
-            if (rank := rank_of(pair)) is not None:
-                where.setdefault(rank, []).append(at)
-        active = list(where)
-        heapq.heapify(active)
+        signs = np.frombuffer("\n".join(["", *words, ""]).encode(), np.uint8)
+        ends = np.flatnonzero(signs == ord("\n"))
+        symbols = self.inner[signs]
+        symbols[ends[1:] - 1] = self.final[signs[ends[1:] - 1]]
+        symbols[ends] = self.none
+        after, before = np.arange(1, len(signs) + 1), np.arange(-1, len(signs) - 1)
+        where: dict[int, list[np.ndarray]] = {}
+        active: list[int] = []
+
+        def index(places: np.ndarray) -> None:
+            """List the pairs that start at these places under their ranks."""
+            wanted = symbols[places] * (self.none + 1) + symbols[after[places]]
+            found = np.minimum(np.searchsorted(self.pairs, wanted), len(self.pairs) - 1)
+            known = self.pairs[found] == wanted
+            ranks, places = self.ranks[found[known]], places[known]
+            order = np.argsort(ranks, kind="stable")
+            ranks, places = ranks[order], places[order]
+            if not len(places):
+                return
+            starts = [0, *(np.flatnonzero(ranks[1:] != ranks[:-1]) + 1).tolist()]
+            for rank, start, end in zip(ranks[starts].tolist(), starts, [*starts[1:], len(ranks)]):
+                if rank not in where:
+                    where[rank] = []
+                    heapq.heappush(active, rank)
+                where[rank].append(places[start:end])
+
+        index(np.arange(len(signs) - 1))
         while active:
-            left, right, merged = rules[rank := heapq.heappop(active)]
-            for at in sorted(where.pop(rank)):
-                following = after[at]
-                if symbols[at] != left or symbols[following] != right:
-                    continue  # a merge of lower rank took one of the two
-                symbols[at], symbols[following] = merged, -2
-                after[at] = then = after[following]
-                before[then] = at
-                for first, pair in ((before[at], (symbols[before[at]], merged)), (at, (merged, symbols[then]))):
-                    if (found := rank_of(pair)) is not None:
-                        if found in where:
-                            where[found].append(first)
-                        else:
-                            where[found] = [first]
-                            heapq.heappush(active, found)
-        encoded = {}
-        for word, at in zip(words, starts):
-            ids = []
-            while symbols[at] >= 0:
-                ids.append(symbols[at])
-                at = after[at]
-            encoded[word] = tuple(ids)
-        return encoded
-
-    def _parts(self, word: str) -> list[str | int]:
-        """Words after the split pattern, and ids of special tokens, in a run without space."""
+            left, right, merged = self.rules[rank := heapq.heappop(active)]
+            at = np.concatenate(where.pop(rank))
+            # A merge of lower rank may have taken one of the two.
+            at = at[(symbols[at] == left) & (symbols[after[at]] == right)]
+            if left == right:  # in a row of equal symbols, every second one starts a pair
+                at = np.unique(at)
+                place = np.arange(len(at))
+                follows = np.append(False, after[at[:-1]] == at[1:])[:len(at)]
+                at = at[(place - np.maximum.accumulate(np.where(follows, 0, place))) % 2 == 0]
+            taken = after[at]
+            symbols[at], symbols[taken] = merged, self.none
+            after[at] = after[taken]
+            before[after[at]] = at
+            index(np.concatenate([before[at], at]))
+        kept = symbols != self.none
+        return pa.ListArray.from_arrays(pa.array(np.cumsum(kept)[ends], pa.int32()),
+                                        pa.array(symbols[kept], pa.int32()))
+
+    def _parts(self, words: list[str]) -> list[str | int]:
+        """What the split pattern finds in each word, and ids of special tokens; a line feed
+        ends each word."""
         parts: list[str | int] = []
-        start = 0
-        for mark in self.marks.finditer(word):
-            parts += [*self._plain(word[start:mark.start()]), self.special[mark[0]]]
-            start = mark.end()
-        return parts + self._plain(word[start:])
-
-    def _plain(self, text: str) -> list[str]:
-        # A capital sigma has one lower-case form here, wherever it stands.
-        return self.pattern.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
-
-    def encode(self, texts: list[str]) -> Iterator[list[int]]:
+        for i, text in enumerate(self.marks.split("\n".join([*words, ""]))):
+            if i % 2:
+                parts.append(self.special[text])
+            else:  # a capital sigma has one lower-case form here, wherever it stands
+                parts += self.pattern.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
+        return parts
+
+    def encode(self, texts: list[str]) -> pa.ListArray:
         """The ids of each text."""
         split = [(_SPACE.split(t) if _SEPARATORS.search(t) else t.split()) for t in texts]
-        wanted = set(chain.from_iterable(split))
-        if len(self.words) > CACHED_WORDS:  # keep those that come up again
-            self.words = {word: self.words[word] for word in wanted & self.words.keys()}
-        new = {word: self._parts(word) for word in wanted - self.words.keys()}
-        merged = self.merge(list({p for parts in new.values() for p in parts if isinstance(p, str)}))
-        for word, parts in new.items():
-            self.words[word] = tuple(chain.from_iterable(
-                merged[p] if isinstance(p, str) else (p,) for p in parts))
-        for words in split:
-            yield list(chain.from_iterable(map(self.words.__getitem__, words)))
+        words = {word: i for i, word in enumerate(dict.fromkeys(chain.from_iterable(split)))}
+        parts = self._parts(list(words))
+        known = ["\n", *self.special.values()]
+        numbers = {part: i for i, part in enumerate(dict.fromkeys(chain(known, parts)))}
+        merged = pa.concat_arrays([pa.array([[], *([i] for i in known[1:])], pa.list_(pa.int32())),
+                                   self.merge(list(numbers)[len(known):])])
+        parts = np.fromiter(map(numbers.__getitem__, parts), np.int64, len(parts))
+        by_word = _strung(merged, parts, np.flatnonzero(parts == 0) + 1)
+        ends = np.cumsum([len(s) for s in split], dtype=np.int64)
+        return _strung(by_word, np.fromiter(map(words.__getitem__, chain.from_iterable(split)), np.int64), ends)
 
     def decode(self, ids: np.ndarray) -> str:
         """The tokens joined by spaces, as files without a decoder define it."""
         return " ".join(self.tokens[ids])
 
 
+def _strung(lists: pa.ListArray, which: np.ndarray, ends: np.ndarray) -> pa.ListArray:
+    """The lists at the places ``which``, strung together up to each of ``ends``."""
+    taken = lists.take(pa.array(which))
+    return pa.ListArray.from_arrays(taken.offsets.take(pa.array(np.append(0, ends))), taken.values)
+
+
 _LOADED: dict[str, WordBpe] = {}
 
 
@@ -155,13 +160,9 @@ def encode_documents(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     ignored. ``tokenizer_file`` must be readable on every executor.
     """
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, size=4 << 20):
-            ids = list(_bpe(tokenizer_file).encode([t or "" for t in batch.column("text").to_pylist()]))
-            counts = np.cumsum([0] + [len(i) for i in ids])
-            flat = np.fromiter(chain.from_iterable(ids), np.int32, counts[-1])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(counts, pa.int32()), pa.array(flat))],
-                ["doc_id", "ids"])
+        for batch in text_slices(batches, size=16 << 20):
+            ids = _bpe(tokenizer_file).encode([t or "" for t in batch.column("text").to_pylist()])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids], ["doc_id", "ids"])
 
     return documents.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids array<int>")
 
