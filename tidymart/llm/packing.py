@@ -94,6 +94,11 @@ def _signs(tokens: int) -> np.ndarray:
                      for i in range(DIMENSIONS)])
 
 
+def _width(path: str, end: int) -> type:
+    """The smallest number type that holds every token; half the bytes halve the shuffle."""
+    return np.uint16 if max(_tokenizer(path).tokenizer.get_vocab_size(), end + 1) <= 1 << 16 else np.uint32
+
+
 def _tokenized(path: str, end: int):
     schema = pa.schema([("doc_id", pa.int64()), ("place", pa.int64()), ("ids", pa.binary())])
 
@@ -104,13 +109,18 @@ def _tokenized(path: str, end: int):
         for batch in text_slices(batches, size=2 << 20):
             texts = [text or "" for text in batch.column("text").to_pylist()]
             ids = [encoded + last for encoded in tokenizer.encode(texts)]
-            starts = np.cumsum([0] + [len(i) // 4 for i in ids[:-1]])
+            ends = np.cumsum([len(i) // 4 for i in ids])
+            starts = np.append(0, ends[:-1])
             every = np.frombuffer(b"".join(ids), np.uint32)
+            kind = np.dtype(_width(path, end))
+            narrow = pa.LargeBinaryArray.from_buffers(
+                pa.large_binary(), len(ids),
+                [None, pa.py_buffer(np.append(0, ends) * kind.itemsize), pa.py_buffer(every.astype(kind).tobytes())])
             vectors = np.stack([np.add.reduceat(row[every], starts) for row in signs], axis=1)
             vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
             grid = ((vectors + 1) / 2 * ((1 << BITS) - 1)).round().astype(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(hilbert_key(grid, BITS)), pa.array(ids, pa.binary())],
+                [batch.column("doc_id"), pa.array(hilbert_key(grid, BITS)), narrow.cast(pa.binary())],
                 schema=schema)
 
     return tokenize
@@ -158,15 +168,16 @@ def cut_sequences(documents: Iterable[tuple[int, bytes]], length: int) -> Iterat
         sequence += 1
 
 
-def _packed(length: int):
+def _packed(path: str, end: int, length: int):
     kinds = [pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
     names = ["doc_id", "start", "ids", "doc_tokens", "sequence_id", "offset"]
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId() << 40
         rows = []
-        documents = (row for batch in text_slices(batches, "ids")
-                     for row in zip(batch.column("doc_id").to_pylist(), batch.column("ids").to_pylist()))
+        documents = ((doc_id, np.frombuffer(ids, _width(path, end)).astype(np.uint32).tobytes())
+                     for batch in text_slices(batches, "ids")
+                     for doc_id, ids in zip(batch.column("doc_id").to_pylist(), batch.column("ids").to_pylist()))
         for doc_id, start, ids, total, sequence, offset in cut_sequences(documents, length):
             rows.append((doc_id, start, bytes(ids), total, part + sequence, offset))
             if len(rows) == 2048:
@@ -193,7 +204,7 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, end: int = 1,
         _tokenized(tokenizer_file, end), "doc_id long, place long, ids binary"), "token-ids")
     return (tokens.repartitionByRange("place", "doc_id").sortWithinPartitions("place", "doc_id")
             .select("doc_id", "ids").mapInArrow(
-                _packed(length), "doc_id long, start long, ids binary, doc_tokens long, "
+                _packed(tokenizer_file, end, length), "doc_id long, start long, ids binary, doc_tokens long, "
                                  "sequence_id long, offset long"))
 
 
