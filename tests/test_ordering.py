@@ -48,6 +48,15 @@ def test_empty_and_single_row(spark):
     assert with_next_row(empty, ["date_timestamp"], ["date_timestamp"], 4).count() == 0
 
 
+def test_far_years_and_large_numbers_keep_their_value(spark):
+    large = 2**53 + 1
+    rows = [(dt.datetime(9999, 12, 31), large + 2), (dt.datetime(1, 1, 1), large), (dt.datetime(1500, 6, 1), None)]
+    df = spark.createDataFrame(rows, "at timestamp_ntz, n long")
+    got = with_next_row(df, ["at"], ["at", "n"], 2).orderBy("at").collect()
+    assert [(r.n, r.next_n) for r in got] == [(large, None), (None, large + 2), (large + 2, None)]
+    assert [r.next_at for r in got] == [dt.datetime(1500, 6, 1), dt.datetime(9999, 12, 31), None]
+
+
 def _python_next(rows):
     """Brute force: sort (NULLs first, as Spark does) and pair each row with the next."""
     key = [(ts is not None, ts or dt.datetime.min, u) for u, ts in rows]

@@ -39,6 +39,25 @@ def test_check_sources_reports_missing(spark, tmp_path):
     assert len(rows) == 6
 
 
+def test_check_sources_reports_damaged_files(spark, tmp_path):
+    (tmp_path / "orders_table.parquet").write_bytes(b"damaged on purpose for this test")
+    spark.createDataFrame([("06",)], "month string").write.parquet(str(tmp_path / "date_times.parquet"))
+    rows = {r.source_name: (r.row_count, r.status)
+            for r in jobs.check_sources(spark, str(tmp_path)).collect()}
+    assert rows["orders_table"] == (None, "missing") and rows["date_times"] == (1, "ok")
+
+
+def test_quartiles_over_many_ranges(spark):
+    import numpy as np
+
+    values = np.random.default_rng(5).normal(size=3001).round(2)
+    rows = [(float(v), i) for i, v in enumerate(values)] + [(7.0, 5000)] * 1500
+    df = spark.createDataFrame(rows, "x double, id long").repartition(6)
+    found = {r.column_name: (r.q25, r.q50, r.q75) for r in quality.quartiles(df, ["x", "id"]).collect()}
+    for i, name in enumerate(["x", "id"]):
+        assert found[name] == pytest.approx(np.percentile([r[i] for r in rows], [25, 50, 75]), abs=1e-9)
+
+
 def test_key_violations_null_and_repeats(spark):
     df = spark.createDataFrame([("a",), ("a",), ("b",), (None,)], "k string")
     got = {(r.key_value, r.row_count) for r in quality.key_violations(df, "k", "t").collect()}

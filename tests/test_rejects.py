@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidymart import jobs
+from tidymart.plans.rejects import cleaning_rejects
 from tidymart.plans.star import CleanStar
 from tidymart.schemas import SOURCE_OF, TARGET_NAMES
 from tidymart.sources.tables import Sources
@@ -22,6 +23,15 @@ def test_rejects_plus_clean_rows_equal_raw_rows(spark, request, which):
         assert src.raw(SOURCE_OF[t]).count() == star.table(t).count() + dropped.get(t, 0), t
 
 
+def test_every_dropped_copy_is_listed(spark, sf0001):
+    users = Sources(spark, sf0001).raw("legacy_users").filter("email_address LIKE '%@%'").limit(1)
+    copies = users.unionByName(users.withColumn("index", F.lit(900001).cast("long"))).unionByName(
+        users.withColumn("index", F.lit(900002).cast("long")))
+    rows = cleaning_rejects("dim_users", copies).collect()
+    assert [(r.rule, r.copies) for r in rows] == [("duplicate", 1)] * 2
+    assert len({r.raw_row for r in rows}) == 2
+
+
 def test_rules_are_named(spark, odd):
     rules = {r.rule for r in jobs.cleaning_rejects(spark, odd).select("rule").distinct().collect()}
     assert rules <= {"duplicate", "all_null", "email_without_at", "expiry_without_slash",

@@ -7,8 +7,8 @@ table into one task. :func:`with_next_row` gives the same answer at any size:
    table spreads over many range partitions;
 2. range-partition on the order keys and sort within each partition (Spark samples
    the keys to balance the ranges);
-3. shift within each sorted partition with pandas over Arrow batches, carrying the
-   last row of one batch to the first row of the next;
+3. shift within each sorted partition over Arrow batches, so every value keeps its type;
+   the last row of a batch takes the first one of the next;
 4. patch each partition's last row with the first row of the next non-empty
    partition, read from a table of one row per partition.
 
@@ -27,7 +27,7 @@ import uuid
 
 from collections.abc import Iterator, Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,26 +40,30 @@ _PART = "_part"
 _LAST = "_last"
 
 
-def _shift_partitions(columns: Sequence[str]):
-    next_names = [f"next_{c}" for c in columns]
+def _shifted(batch: pa.RecordBatch, columns: Sequence[str],
+             following: pa.RecordBatch | None) -> pa.RecordBatch:
+    """``batch`` with the next row's values; without ``following`` its last row is marked."""
+    arrays = list(batch.columns)
+    for c in columns:
+        values = batch.column(c)
+        after = following.column(c).slice(0, 1) if following is not None else pa.nulls(1, values.type)
+        arrays.append(pa.concat_arrays([values.slice(1), after]))
+    arrays.append(pa.array([False] * (batch.num_rows - 1) + [following is None]))
+    return pa.RecordBatch.from_arrays(
+        arrays, [*batch.schema.names, *(f"next_{c}" for c in columns), _LAST])
+
 
-    def shift(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _shift_partitions(columns: Sequence[str]):
+    def shift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending = None
         for batch in batches:
-            if batch.empty:
+            if not batch.num_rows:
                 continue
-            batch = batch.reset_index(drop=True)
-            for c, n in zip(columns, next_names):
-                batch[n] = batch[c].shift(-1)
-            batch[_LAST] = False
             if pending is not None:
-                for c, n in zip(columns, next_names):
-                    pending.loc[pending.index[-1], n] = batch[c].iloc[0]
-                yield pending
+                yield _shifted(pending, columns, batch)
             pending = batch
         if pending is not None:
-            pending.loc[pending.index[-1], _LAST] = True
-            yield pending
+            yield _shifted(pending, columns, None)
 
     return shift
 
@@ -71,11 +75,9 @@ def with_next_row(df: DataFrame, order_by: Sequence[str], carry: Sequence[str],
     consistently). The last row gets NULLs.
     """
     spark = df.sparkSession
-    # At least one range per core and one per input split (a proxy for size), at most
-    # the configured shuffle width: small inputs get few Python tasks, large ones many.
-    wanted = max(df.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
-    n = num_partitions or max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")),
-                                     wanted))
+    # One range per core and one per input split at least, so ranges keep their size as the
+    # input grows.
+    n = num_partitions or max(df.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
     carry = list(carry)
     ranged = (df.withColumn(_TIE, F.monotonically_increasing_id())
                 .repartitionByRange(n, *order_by, _TIE)
@@ -87,7 +89,7 @@ def with_next_row(df: DataFrame, order_by: Sequence[str], carry: Sequence[str],
         + [T.StructField(f"next_{c}", fields[c], True) for c in carry]
         + [T.StructField(_LAST, T.BooleanType(), False)])
     folder = f"{ensure_checkpoint_dir(spark).rstrip('/')}/next-row-{uuid.uuid4().hex}"
-    ranged.mapInPandas(_shift_partitions(carry), out_schema).write.parquet(folder)
+    ranged.mapInArrow(_shift_partitions(carry), out_schema).write.parquet(folder)
     shifted = spark.read.schema(out_schema).parquet(folder)
 
     # First row of every non-empty partition, then the first row of the *next* one.

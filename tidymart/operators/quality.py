@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,6 +19,7 @@ from tidymart.functions.phone import is_uk_phone
 from tidymart.functions.text import is_null_token, nullify_token
 from tidymart.functions.weights import weight_to_kg
 from tidymart.operators.transforms import string_columns, union_by_name
+from tidymart.staging import stored
 
 
 def _value_counts(df: DataFrame, column: str, bad: Column, labels: Mapping[str, str],
@@ -105,32 +106,49 @@ def column_max_lengths(df: DataFrame, table_name: str) -> DataFrame:
 
 
 NUMERIC_MEASURES = ["non_null", "mean", "stddev", "min", "q25", "q50", "q75", "max"]
+QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
 
-def numeric_profile(df: DataFrame, table_name: str, columns: Iterable[str]) -> DataFrame:
-    """Count, mean, sample deviation, min, quartiles and max of numeric columns.
+def quartiles(df: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """(column_name, q25, q50, q75) of numeric columns, exact at any number of values.
 
-    Quartiles interpolate linearly between closest ranks (1, 2, 3, 4 give a median
-    of 2.5). Spark's exact ``percentile`` keeps one counter per distinct value, so its
-    memory follows the number of distinct values (quantities, prices, staff counts),
-    not the number of rows.
+    Quartiles interpolate linearly between closest ranks (1, 2, 3, 4 give a median of 2.5).
+    The different values are counted and range-ordered; totals per range tell which ranges
+    hold the wanted ranks, and only these are numbered. A column without values has no row.
     """
-    names = list(columns)
-    aggs = []
-    for c in names:
-        v = F.col(c).cast("double")
-        q = F.percentile(v, [0.25, 0.5, 0.75])
-        aggs += [F.count(v).alias(f"{c}__non_null"), F.avg(v).alias(f"{c}__mean"),
-                 F.stddev_samp(v).alias(f"{c}__stddev"), F.min(v).alias(f"{c}__min"),
-                 F.max(v).alias(f"{c}__max"), q.alias(f"{c}__q")]
-    one = df.agg(*aggs)
-    for c in names:
-        for i, m in enumerate(["q25", "q50", "q75"]):
-            one = one.withColumn(f"{c}__{m}", F.get(F.col(f"{c}__q"), i))
-    out = _unpivot(one.withColumn("table_name", F.lit(table_name)), ["table_name"], names,
-                   NUMERIC_MEASURES)
-    return out.select("table_name", "column_name", F.col("non_null").cast("long"),
-                      *[F.col(m).cast("double") for m in NUMERIC_MEASURES[1:]])
+    values = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value"))
+                       for c in columns])
+    counted = (df.select(F.explode(values).alias("v")).select("v.*").filter("value IS NOT NULL")
+               .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")))
+    ranged = stored(counted.repartitionByRange("column_name", "value")
+                    .withColumn("part", F.spark_partition_id()), "value-counts")
+    column = Window.partitionBy("column_name")
+    parts = (ranged.groupBy("column_name", "part").agg(F.sum("n").alias("size"))
+             .withColumns({"total": F.sum("size").over(column),
+                           "before": F.sum("size").over(column.orderBy("part")) - F.col("size")}))
+    measure = F.array(*[F.struct(F.lit(m).alias("measure"), F.lit(q).alias("q")) for m, q in QUARTILES.items()])
+    place = F.col("m.q") * (F.col("total") - 1)
+    ranks = (parts.select("*", F.explode(measure).alias("m"))
+             .select("column_name", "part", "before", "size", "m.measure", place.alias("place"))
+             .filter("ceil(place) >= before AND floor(place) < before + size"))
+    needed = ranged.join(ranks.select("column_name", "part", "before").distinct(), ["column_name", "part"])
+    upto = F.sum("n").over(Window.partitionBy("column_name", "part").orderBy("value"))
+    numbered = needed.withColumn("end", F.col("before") + upto).drop("before")
+    low, high = [(rank >= F.col("end") - F.col("n")) & (rank < F.col("end"))
+                 for rank in (F.floor("place"), F.ceil("place"))]
+    share = F.col("place") - F.floor("place")
+    found = (numbered.join(ranks, ["column_name", "part"]).groupBy("column_name", "measure")
+             .agg(F.max(F.when(low, F.col("value"))).alias("low"), F.max(F.when(high, F.col("value"))).alias("high"),
+                  F.max(share).alias("share")))
+    value = F.when(F.col("low") == F.col("high"), F.col("low")).otherwise(
+        (1 - F.col("share")) * F.col("low") + F.col("share") * F.col("high"))
+    return found.groupBy("column_name").agg(*[F.max(F.when(F.col("measure") == m, value)).alias(m) for m in QUARTILES])
+
+
+def numeric_profile(df: DataFrame, table_name: str, columns: Iterable[str]) -> DataFrame:
+    """Count, mean, sample deviation, min, quartiles and max of numeric columns."""
+    profile = profile_table(df.select(*[F.col(c).cast("double").alias(c) for c in columns]), table_name)
+    return profile.select("table_name", "column_name", *NUMERIC_MEASURES)
 
 
 # ---- bad raw values ----
@@ -218,27 +236,22 @@ def empty_columns_and_rows(df: DataFrame, table_name: str) -> DataFrame:
 
 def profile_table(df: DataFrame, table_name: str) -> DataFrame:
     """Every column's Spark type and non-NULL count, and for numeric columns the mean,
-    sample deviation, min, quartiles and max; one aggregation over the table."""
+    sample deviation, min, quartiles and max."""
     numeric = [f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)]
     aggs = [F.count(F.col(c)).alias(f"{c}__non_null") for c in df.columns]
     for c in numeric:
         v = F.col(c).cast("double")
         aggs += [F.avg(v).alias(f"{c}__mean"), F.stddev_samp(v).alias(f"{c}__stddev"),
-                 F.min(v).alias(f"{c}__min"), F.max(v).alias(f"{c}__max"),
-                 F.percentile(v, [0.25, 0.5, 0.75]).alias(f"{c}__q")]
-    one = df.agg(*aggs)
+                 F.min(v).alias(f"{c}__min"), F.max(v).alias(f"{c}__max")]
     types = dict(df.dtypes)
     none = F.lit(None).cast("double")
-    rows = []
-    for c in df.columns:
-        is_num = c in numeric
-        rows.append(F.struct(
-            F.lit(c).alias("column_name"), F.lit(types[c]).alias("data_type"),
-            F.col(f"{c}__non_null").alias("non_null"),
-            *[(F.col(f"{c}__{m}") if is_num else none).alias(m)
-              for m in ("mean", "stddev", "min")],
-            *[(F.get(F.col(f"{c}__q"), i) if is_num else none).alias(m)
-              for i, m in enumerate(("q25", "q50", "q75"))],
-            (F.col(f"{c}__max") if is_num else none).alias("max")))
-    return one.select(F.lit(table_name).alias("table_name"),
-                      F.explode(F.array(*rows)).alias("p")).select("table_name", "p.*")
+    rows = [F.struct(F.lit(c).alias("column_name"), F.lit(types[c]).alias("data_type"),
+                     F.col(f"{c}__non_null").alias("non_null"),
+                     *[(F.col(f"{c}__{m}") if c in numeric else none).alias(m)
+                       for m in ("mean", "stddev", "min", "max")]) for c in df.columns]
+    one = df.agg(*aggs).select(F.explode(F.array(*rows)).alias("p")).select("p.*")
+    if numeric:
+        one = one.join(quartiles(df, numeric), "column_name", "left")
+    else:
+        one = one.withColumns(dict.fromkeys(QUARTILES, none))
+    return one.select(F.lit(table_name).alias("table_name"), "column_name", "data_type", *NUMERIC_MEASURES)

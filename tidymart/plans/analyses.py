@@ -352,14 +352,12 @@ def approx_top_products(orders, share: float = 0.01) -> DataFrame:
 
     Counting per product is one partial aggregation whose output is one row per product
     code, so exact counts cost no more than a sketch here; the threshold is applied
-    against the total taken from those aggregated rows (bounded by the catalog size).
+    against the total of those aggregated rows.
     """
     per_product = orders.groupBy("product_code").agg(orders_count())
-    # One aggregated row per product code (NULL codes included, so this is every line).
-    total_lines = F.sum("orders").over(Window.partitionBy())
-    return (per_product.withColumn("_n", total_lines)
-            .filter(F.col("product_code").isNotNull() & (F.col("orders") >= F.col("_n") * share))
-            .drop("_n"))
+    # NULL codes included, so this is every line.
+    total_lines = per_product.agg(F.sum("orders")).scalar()
+    return per_product.filter(F.col("product_code").isNotNull() & (F.col("orders") >= total_lines * share))
 
 
 # ---------------------------------------------------------------------------

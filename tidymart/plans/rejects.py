@@ -77,12 +77,15 @@ def cleaning_rejects(target: str, raw: DataFrame) -> DataFrame:
         cols = ["time_period", "date_uuid", "date_timestamp"]
     parts = []
     if dedups:
-        groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"),
-                                       F.min(_RAW).alias(_RAW))
-        parts.append(groups.filter(F.col("_n") > 1).select(
-            F.lit("duplicate").alias("rule"), F.col(_RAW).alias("raw_row"),
-            (F.col("_n") - 1).alias("copies")))
-        survivors = groups.drop("_n")
+        survivors = df.groupBy(*cols).agg(F.min(_RAW).alias(_RAW), F.count(F.lit(1)).alias("_n"))
+        content = F.to_json(F.struct(*cols)).alias("_content")
+        stays = survivors.filter("_n > 1").select(content, F.col(_RAW).alias("_stays"))
+        survivors = survivors.drop("_n")
+        # Copies can differ outside the compared columns, so each raw row is listed.
+        copies = df.groupBy(content, _RAW).agg(F.count(F.lit(1)).alias("_n")).join(stays, "_content")
+        dropped = F.col("_n") - F.when(F.col(_RAW) == F.col("_stays"), 1).otherwise(0)
+        parts.append(copies.select(F.lit("duplicate").alias("rule"), F.col(_RAW).alias("raw_row"),
+                                   dropped.alias("copies")).filter("copies > 0"))
     else:
         survivors = df
     blame = None

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tidymart.operators.transforms import union_by_name
 from tidymart.schemas import RAW_SCHEMAS
 
+# Spark's error conditions for files that cannot be read.
+READ_FAILURES = ("FAILED_READ_FILE", "CANNOT_READ_FILE_FOOTER")
+
 
 def source_path(source_dir: str, name: str, fmt: str = "parquet") -> str:
     return f"{source_dir.rstrip('/')}/{name}.{fmt}"
@@ -42,19 +45,18 @@ def check_sources(spark: SparkSession, source_dir: str, names=None,
                   fmt: str = "parquet") -> DataFrame:
     """Per source: its row count and ``ok`` (rows), ``empty`` (none) or ``missing`` (unreadable).
 
-    Existence is settled while planning (a missing path fails analysis); the counts
-    are one partial-aggregation job per source, stacked into one result.
+    Runs one count per source. A missing path fails analysis and a damaged file the count;
+    any other error is raised.
     """
-    frames = []
+    rows = []
     for name in names or RAW_SCHEMAS:
         try:
-            df = read_source(spark, source_dir, name, fmt)
-            df.schema  # resolves the path now
-            counted = df.agg(F.count(F.lit(1)).alias("row_count"))
-            frames.append(counted.select(
-                F.lit(name).alias("source_name"), "row_count",
-                F.when(F.col("row_count") > 0, "ok").otherwise("empty").alias("status")))
-        except Exception:  # an unreadable source is reported, not raised
-            frames.append(spark.createDataFrame(
-                [(name, None, "missing")], "source_name string, row_count bigint, status string"))
-    return union_by_name(frames)
+            count = read_source(spark, source_dir, name, fmt).count()
+            rows.append((name, count, "ok" if count else "empty"))
+        except AnalysisException:
+            rows.append((name, None, "missing"))
+        except (PySparkException, Py4JJavaError) as error:
+            if not any(sign in str(error) for sign in READ_FAILURES):
+                raise
+            rows.append((name, None, "missing"))
+    return spark.createDataFrame(rows, "source_name string, row_count bigint, status string")
