@@ -11,7 +11,8 @@ prefixes are selective.
 3. At first each group only meets a few others under every shingle, and the members of a
    group meet in a chain. This joins large groups of near copies without listing their
    pairs. Then all pairs that are still in different components are expanded and verified,
-   so no link between components is lost.
+   so no link between components is lost. Two groups meet under the first shingle they
+   share, not again under the next ones.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ WORDS = 5
 PERCENT = 80
 COMMON_SHINGLES = 1 << 18
 NEIGHBOURS = 6
+LOOK_BACK = 8
 
 
 def shingle_sets(texts: list[bytes], words: int = WORDS) -> list[np.ndarray]:
@@ -218,34 +220,34 @@ def near_duplicates(documents: DataFrame, percent: int = PERCENT, words: int = W
               & (F.col("x.low") == F.col("y.low"))) & _reachable(percent, "x", "y")
     ids = F.col("x.grouped").alias("x"), F.col("y.grouped").alias("y")
 
-    links, joined = None, members.select("node", F.col("node").alias("component"))
+    joined = members.select("node", F.col("node").alias("component"))
     # First the neighbour in size, then a few others, drawn anew for every shingle.
     by_size = Window.partitionBy("shingle").orderBy("size", "grouped")
     by_chance = Window.partitionBy("shingle").orderBy(F.xxhash64("shingle", "grouped"))
-    for order, count in ((by_size, 1), (by_chance, NEIGHBOURS)):
+    for order, count, others in ((by_size, 1, chains), (by_chance, NEIGHBOURS, chains.limit(0))):
         mixed, _, _ = _still_apart(members, postings, joined)
         beside = F.array(*[F.lag(here, i + 1).over(order) for i in range(count)])
         met = (mixed.select(here.alias("x"), beside.alias("beside"))
                .select("x", F.explode("beside").alias("y")).filter(apart).select(*ids))
         pairs = (_promising(met.distinct(), prefixes, percent).join(heads.toDF("x", "a"), "x")
                  .join(heads.toDF("y", "b"), "y").select("a", "b"))
-        if links is None:
-            links = _verified(pairs.unionByName(chains), texts, described, words, percent)
-        else:
-            links = links.unionByName(_verified(pairs, texts, described, words, percent))
-        joined = connected_components(links, "a", "b")
+        links = _verified(pairs.unionByName(others), texts, described, words, percent)
+        joined = connected_components(links.union(joined), "a", "b")
 
     # All pairs that are still apart: within a group, and between groups that share a shingle.
     mixed, parts, placed = _still_apart(members, postings, joined)
-    mixed = mixed.select("shingle", here.alias("x"))
-    met = (mixed.join(mixed.toDF("shingle", "y"), "shingle")
-           .filter((F.col("x.grouped") < F.col("y.grouped")) & apart).select(*ids).distinct())
+    before = F.collect_list("shingle").over(
+        Window.partitionBy("grouped").orderBy("place").rowsBetween(-LOOK_BACK, -1))
+    mixed = mixed.select("shingle", here.alias("x"), before.alias("x_before"))
+    met_before = F.arrays_overlap("x_before", "y_before")
+    met = (mixed.join(mixed.toDF("shingle", "y", "y_before"), "shingle")
+           .filter((F.col("x.grouped") < F.col("y.grouped")) & apart & ~met_before).select(*ids).distinct())
     within = parts.filter("low <> high").select(F.col("grouped").alias("x"), F.col("grouped").alias("y"))
     pairs = (_promising(met, prefixes, percent).unionByName(within)
              .join(placed.toDF("x", "a", "of_a"), "x").join(placed.toDF("y", "b", "of_b"), "y")
              .filter("of_a <> of_b").select("a", "b"))
-    links = links.unionByName(_verified(pairs, texts, described, words, percent))
-    joined = connected_components(links, "a", "b")
+    links = _verified(pairs, texts, described, words, percent)
+    joined = connected_components(links.union(joined), "a", "b")
 
     rows = described.select("doc_id", "n_shingles", "node").join(joined, "node", "left")
     rows = rows.withColumn("component", F.coalesce("component", "node"))
