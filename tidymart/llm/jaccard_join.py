@@ -32,7 +32,7 @@ from tidymart.staging import stored
 WORDS = 5
 PERCENT = 80
 COMMON_SHINGLES = 1 << 18
-NEIGHBOURS = 6
+NEIGHBOURS = 16
 LOOK_BACK = 8
 
 
@@ -130,10 +130,15 @@ def _sets(words: int):
     return sets
 
 
-def _reachable(percent: int, a: str, b: str) -> Column:
-    """Can sets of these sizes still link if this is the first shingle they share?"""
-    most = F.least(F.col(f"{a}.size") - F.col(f"{a}.place"), F.col(f"{b}.size") - F.col(f"{b}.place"))
-    return most * (100 + percent) >= (F.col(f"{a}.size") + F.col(f"{b}.size")) * percent
+def _open(percent: int, a: Column, b: Column) -> Column:
+    """Must these two postings of one shingle be compared?
+
+    Not if their groups lie in one component already, nor if sets of these sizes cannot link
+    when this is the first shingle they share.
+    """
+    joined = (a["low"] == a["high"]) & (b["low"] == b["high"]) & (a["low"] == b["low"])
+    most = F.least(a["size"] - a["place"], b["size"] - b["place"])
+    return ~joined & (most * (100 + percent) >= (a["size"] + b["size"]) * percent)
 
 
 def _promising(pairs: DataFrame, prefixes: DataFrame, percent: int) -> DataFrame:
@@ -216,8 +221,6 @@ def near_duplicates(documents: DataFrame, percent: int = PERCENT, words: int = W
     in_group = Window.partitionBy("grouped").orderBy("node")
     chains = members.select(F.col("node").alias("a"), F.lag("node").over(in_group).alias("b")).filter("b IS NOT NULL")
     here = F.struct("grouped", "size", "place", "low", "high")
-    apart = ~((F.col("x.low") == F.col("x.high")) & (F.col("y.low") == F.col("y.high"))
-              & (F.col("x.low") == F.col("y.low"))) & _reachable(percent, "x", "y")
     ids = F.col("x.grouped").alias("x"), F.col("y.grouped").alias("y")
 
     joined = members.select("node", F.col("node").alias("component"))
@@ -228,7 +231,8 @@ def near_duplicates(documents: DataFrame, percent: int = PERCENT, words: int = W
         mixed, _, _ = _still_apart(members, postings, joined)
         beside = F.array(*[F.lag(here, i + 1).over(order) for i in range(count)])
         met = (mixed.select(here.alias("x"), beside.alias("beside"))
-               .select("x", F.explode("beside").alias("y")).filter(apart).select(*ids))
+               .select("x", F.explode(F.filter("beside", lambda y: _open(percent, F.col("x"), y))).alias("y"))
+               .select(*ids))
         pairs = (_promising(met.distinct(), prefixes, percent).join(heads.toDF("x", "a"), "x")
                  .join(heads.toDF("y", "b"), "y").select("a", "b"))
         links = _verified(pairs.unionByName(others), texts, described, words, percent)
@@ -241,7 +245,8 @@ def near_duplicates(documents: DataFrame, percent: int = PERCENT, words: int = W
     mixed = mixed.select("shingle", here.alias("x"), before.alias("x_before"))
     met_before = F.arrays_overlap("x_before", "y_before")
     met = (mixed.join(mixed.toDF("shingle", "y", "y_before"), "shingle")
-           .filter((F.col("x.grouped") < F.col("y.grouped")) & apart & ~met_before).select(*ids).distinct())
+           .filter((F.col("x.grouped") < F.col("y.grouped")) & _open(percent, F.col("x"), F.col("y")) & ~met_before)
+           .select(*ids).distinct())
     within = parts.filter("low <> high").select(F.col("grouped").alias("x"), F.col("grouped").alias("y"))
     pairs = (_promising(met, prefixes, percent).unionByName(within)
              .join(placed.toDF("x", "a", "of_a"), "x").join(placed.toDF("y", "b", "of_b"), "y")
