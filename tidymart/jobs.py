@@ -19,6 +19,7 @@ from tidymart.operators import quality
 from tidymart.operators.cleaners import _sql_date, with_clean_tables
 from tidymart.operators.transforms import union_by_name
 from tidymart.plans import analyses as an
+from tidymart.plans import customers
 from tidymart.plans import load as _load
 from tidymart.plans import publish as _publish
 from tidymart.plans import reports
@@ -481,6 +482,17 @@ def users_by_country_join_year(spark: SparkSession, source_dir: str) -> DataFram
     return an.users_by_country_join_year(star(spark, source_dir).lookup("dim_users"))
 
 
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many customers of each first-purchase month buy again, per later month."""
+    s = star(spark, source_dir)
+    return customers.customer_cohort_retention(s.orders, s.times, s.lookup("dim_users"))
+
+
+def linked_customer_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers grouped over any number of shared payment cards."""
+    return customers.linked_customer_groups(star(spark, source_dir).orders)
+
+
 def approx_distinct_users_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct buying customers per year and month (HyperLogLog++ sketches)."""
     s = star(spark, source_dir)
