@@ -10,7 +10,7 @@ from collections import Counter
 import numpy as np
 
 from tests.llm.documents import by_id, documents
-from tidymart.llm.language_model import score_documents, train
+from tidymart.llm.language_model import log_sums, sample_words, score_documents, train
 
 
 def tokens(text):
@@ -63,3 +63,23 @@ def test_better_than_single_words_on_held_out_documents(spark, sf001):
     held = [r for r in found.values() if r[0]]
     gain = sum(r[5] - r[4] for r in held) / sum(r[1] for r in held)
     assert gain > 0.05
+
+
+def test_words_beyond_the_most_frequent_predict_each_other(spark):
+    rng = np.random.default_rng(3)
+    topics = [["often" + t] * 20 + [f"{t}{i}" for i in range(40)] for t in "ab"]
+    rows = [(i, " ".join(rng.choice(topics[i % 2], 60))) for i in range(600)]
+    rows += [(1000, "a3 a7 a9 a12 a30"), (1001, "a3 b7 a9 b12 a30")]
+    found = by_id(score_documents(documents(spark, rows), classes=4), "n_known", "base_score", "score")
+    gains = [found[i][2] - found[i][1] for i in (1000, 1001)]
+    assert found[1000][0] == found[1001][0] == 6 and gains[0] > gains[1] + 2
+
+
+def test_small_vocabularies_are_normalised_exactly_and_large_ones_nearly():
+    rng = np.random.default_rng(4)
+    times, vectors, word = rng.pareto(1, 20_000) * 20 + 20, rng.normal(0, 0.3, (20_000, 8)), rng.normal(0, 0.5, (3, 8))
+    exact = log_sums(word, vectors, np.log(times))
+    for count, error in ((20_000, 1e-9), (4096, 0.02)):
+        drawn, more = sample_words(times, count)
+        assert len(drawn) <= count and np.allclose(
+            log_sums(word, vectors[drawn], np.log(times[drawn]) + more), exact, atol=error)

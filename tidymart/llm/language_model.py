@@ -1,12 +1,15 @@
-"""Log-probabilities of whole texts from a log-bilinear model over frequent words.
-
-The model predicts each token from the latest frequent word before it:
-``score = context_vector . target_vector + bias``, normalised over its classes, which are the
-most frequent words, the end of a text and one class for all other words. Within that class
-words follow their smoothed counts. The vectors are trained with noise-contrastive
-estimation on the pair counts of all training documents; since the pairs are counted, the
-expectation over the noise words is exact and training gives the same model every time.
-Counting and scoring run in Spark over every document.
+"""Log-probabilities of whole texts from a log-bilinear model over all but the rarest words.
+
+The model predicts each token from the latest word of its vocabulary before it:
+``score = context_vector . target_vector + bias``, normalised over the vocabulary, which holds
+every word seen ``LEAST_TIMES`` times and so grows with the corpus, the end of a text, and one
+class for the rarest words. Within that class words follow their smoothed counts.
+
+Training has three steps, each over all neighbouring pairs of the training documents:
+noise-contrastive estimation gives vectors to the most frequent words; with these as contexts
+every word gets its target vector and bias; against sampled noise words every word then gets its
+context vector. For the last two steps a word needs only the sum of its neighbours' vectors,
+which Spark adds up, and each word is fitted on its own. Only the finished vectors are gathered.
 """
 
 from __future__ import annotations
@@ -28,15 +31,32 @@ COUNTED_WORDS = 1 << 17
 DIMENSIONS = 24
 NOISE = 10
 STEPS = 300
+LEAST_TIMES = 20
+NOISE_WORDS = 512
+NORMALISING_WORDS = 4096
+SHRINKAGE = 5.0
+NEWTON_STEPS = 5
 END = xxh3_64_intdigest(b"\n")  # no word has a line feed
 
 
 @dataclass
 class Model:
-    """Log-probabilities (natural) of each class after each context class."""
+    """Vectors, biases and counts by vocabulary position; the last target is the class of rare words."""
 
-    words: np.ndarray  # sorted hashes of the class words; the class after them is "other"
-    log_probability: np.ndarray
+    words: np.ndarray  # sorted hashes
+    times: np.ndarray
+    contexts: np.ndarray
+    normalisers: np.ndarray  # natural logarithm, one for each context
+    targets: np.ndarray
+    bias: np.ndarray
+
+    def log_probability(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """Natural log-probability of each target after its context."""
+        found = np.empty(len(targets))
+        for i in range(0, len(targets), 1 << 16):
+            c, t = contexts[i:i + (1 << 16)], targets[i:i + (1 << 16)]
+            found[i:i + len(c)] = np.einsum("ij,ij->i", self.contexts[c], self.targets[t]) + self.bias[t] - self.normalisers[c]
+        return found
 
 
 def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -54,7 +74,7 @@ def _find(table: np.ndarray, values: np.ndarray) -> np.ndarray:
 
 
 def _contexts(classes: np.ndarray, others: int) -> np.ndarray:
-    """The latest frequent class before each token. Every text follows an end token."""
+    """The latest word of the vocabulary before each token. Every text follows an end token."""
     at = np.where(classes < others, np.arange(len(classes)), -1)
     latest = np.maximum.accumulate(at)
     return np.concatenate([classes[-1:], classes[latest[:-1]]])
@@ -66,22 +86,164 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(times)], ["word", "times"])
 
 
-def _count_pairs(words: np.ndarray):
-    size = len(words) + 1
+def _number_words(words: np.ndarray):
+    """Each slice of texts as vocabulary positions, so that training reads the texts once."""
+    def number(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            found = _find(words, _tokens(text_bytes(batch))[0]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([pa.array([found.tobytes()], pa.binary())], ["tokens"])
+
+    return number
+
+
+def _numbered(batches: Iterable[pa.RecordBatch], others: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Contexts and targets of each slice."""
+    for batch in batches:
+        for value in batch.column("tokens"):
+            targets = np.frombuffer(value.as_buffer(), np.int32)
+            yield _contexts(targets, others), targets
+
+
+def _count_pairs(classes: np.ndarray):
+    """Count pairs of classes; ``classes`` has the class of each vocabulary position."""
+    size = int(classes[-1]) + 1
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = np.zeros(size * size, np.int64)
-        for batch in text_slices(batches):
-            classes = _find(words, _tokens(text_bytes(batch))[0])
-            pairs += np.bincount(_contexts(classes, size - 1) * size + classes, minlength=size * size)
+        for contexts, targets in _numbered(batches, len(classes) - 1):
+            pairs += np.bincount(classes[contexts] * size + classes[targets], minlength=size * size)
         seen = np.flatnonzero(pairs)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(pairs[seen])], ["pair", "times"])
 
     return count
 
 
-def train(pairs: np.ndarray, dimensions: int = DIMENSIONS, noise: int = NOISE, steps: int = STEPS) -> np.ndarray:
-    """Log-probabilities of classes after contexts from a square matrix of pair counts.
+def _add_neighbours(vectors: np.ndarray, others: int, of_targets: bool):
+    """For each word of a slice its count and the sum of its neighbours' vectors.
+
+    The neighbours are the contexts of a target, or the targets of a context; ``vectors`` has
+    a row for each vocabulary position.
+    """
+    columns = np.ascontiguousarray(vectors.T)
+
+    def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for contexts, targets in _numbered(batches, others):
+            own, neighbours = (targets, contexts) if of_targets else (contexts, targets)
+            words, at, times = np.unique(own, return_inverse=True, return_counts=True)
+            sums = [np.bincount(at, column[neighbours], len(words)) for column in columns]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (words.astype(np.int64), times, *sums)],
+                                             ["word", "times", *(f"sum{i}" for i in range(len(sums)))])
+
+    return add
+
+
+def fit_words(sums: np.ndarray, times: np.ndarray, start: np.ndarray, vectors: np.ndarray,
+              log_weights: np.ndarray) -> np.ndarray:
+    """The most likely vector of each word, given the sum of its neighbours' vectors.
+
+    Neighbours are drawn in proportion to ``exp(log_weights + vectors . word)``. Words with few
+    neighbours stay near ``start``. The likelihood has one maximum, which Newton steps approach.
+    """
+    size = vectors.shape[1]
+    squares = (vectors[:, :, None] * vectors[:, None, :]).reshape(len(vectors), -1)
+    found = start.copy()
+    for _ in range(NEWTON_STEPS):
+        share = found @ vectors.T + log_weights
+        share = np.exp(share - share.max(1, keepdims=True))
+        share /= share.sum(1, keepdims=True)
+        mean = share @ vectors
+        spread = (share @ squares).reshape(-1, size, size) - mean[:, :, None] * mean[:, None, :]
+        slope = sums - times[:, None] * mean - SHRINKAGE * (found - start)
+        step = np.linalg.solve(times[:, None, None] * spread + SHRINKAGE * np.eye(size, dtype=np.float32),
+                               slope[:, :, None])[:, :, 0]
+        # Far steps leave the region where the curvature holds.
+        found += step * np.minimum(1, 2 / np.maximum(np.abs(step @ vectors.T).max(1), 1e-9))[:, None]
+    return found
+
+
+def log_sums(words: np.ndarray, vectors: np.ndarray, log_weights: np.ndarray) -> np.ndarray:
+    """log(sum(exp(log_weights + vectors . word))) for each word."""
+    scores = words @ vectors.T + log_weights
+    most = scores.max(1)
+    return most + np.log(np.exp(scores - most[:, None]).sum(1))
+
+
+def sample_words(times: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Up to ``count`` positions drawn by frequency, and log(1 / chance) of each.
+
+    Words frequent enough are always drawn, and all words are if there are no more than ``count``.
+    """
+    if len(times) <= count:
+        return np.arange(len(times)), np.zeros(len(times), np.float32)
+    size = np.maximum(times, 1).astype(float)
+    chance = np.zeros(len(size))
+    while True:
+        sure = chance >= 1
+        chance = np.where(sure, 1, size * (count - sure.sum()) / size[~sure].sum())
+        if (chance >= 1).sum() == sure.sum():
+            break
+    order = np.random.default_rng(0).permutation(len(size))
+    ends = np.floor(np.cumsum(chance[order]) + 0.5 - 1e-9)
+    drawn = np.sort(order[np.diff(ends, prepend=0) > 0])
+    return drawn, -np.log(chance[drawn]).astype(np.float32)
+
+
+def _fit(tokens: DataFrame, neighbours: np.ndarray, others: int, of_targets: bool, start: np.ndarray,
+         classes: np.ndarray, vectors: np.ndarray, log_weights: np.ndarray, normalising: tuple) -> tuple[np.ndarray, np.ndarray]:
+    """Fit all words in Spark: their vectors, and log_sums over ``normalising``."""
+    size = neighbours.shape[1]
+    names = [f"sum{i}" for i in range(size)]
+
+    def fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(0, batch.num_rows, 2048):
+                part = batch.slice(i, 2048)
+                word, times = (part.column(c).to_numpy() for c in ("word", "times"))
+                sums = np.column_stack([part.column(c).to_numpy() for c in names]).astype(np.float32)
+                found = fit_words(sums, times.astype(np.float32), start[classes[word]], vectors, log_weights)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(word), pa.array([row.tobytes() for row in found], pa.binary()),
+                     pa.array(log_sums(found, *normalising).astype(float))], ["word", "vector", "log_sum"])
+
+    rows = (tokens.mapInArrow(_add_neighbours(neighbours, others, of_targets),
+                              "word long, times long, " + ", ".join(f"{c} double" for c in names))
+            .groupBy("word").agg(F.sum("times").alias("times"), *(F.sum(c).alias(c) for c in names))
+            .mapInArrow(fit, "word long, vector binary, log_sum double").toArrow())
+    found, logs = start[classes], log_sums(start, *normalising)[classes]
+    if rows.num_rows:
+        word = rows.column("word").to_numpy()
+        found[word] = np.frombuffer(b"".join(rows.column("vector").to_pylist()), np.float32).reshape(-1, size)
+        logs[word] = rows.column("log_sum").to_numpy()
+    return found, logs
+
+
+def _train_model(training: DataFrame, words: np.ndarray, times: np.ndarray, frequent: np.ndarray, rare_times: int) -> Model:
+    """Train on all pairs. ``words`` is the sorted vocabulary, ``frequent`` its sorted first words."""
+    others = len(words)
+    tokens = stored(training.mapInArrow(_number_words(words), "tokens binary"), "word-numbers")
+    classes = np.append(_find(frequent, words), len(frequent))
+    size = len(frequent) + 1
+    found = tokens.mapInArrow(_count_pairs(classes), "pair long, times long") \
+        .groupBy("pair").agg(F.sum("times").alias("times")).toPandas()
+    pairs = np.zeros(size * size)
+    pairs[found["pair"].to_numpy(np.int64)] = found["times"].to_numpy(np.int64)
+    pairs = pairs.reshape(size, size)
+    contexts, targets, bias = (v.astype(np.float32) for v in train_vectors(pairs))
+
+    seen = np.log(pairs.sum(1) + 1e-3) - log_sums(contexts, targets, bias)
+    seen = seen.astype(np.float32)
+    all_targets, logs = _fit(tokens, contexts[classes], others, True, targets, classes, contexts, seen, (contexts, seen))
+    all_times = np.append(times, rare_times)
+    all_bias = (np.log(all_times + 0.5) - logs).astype(np.float32)
+    noise, normalising = ((all_targets[at], all_bias[at] + more) for at, more in (
+        sample_words(all_times, count) for count in (NOISE_WORDS, NORMALISING_WORDS)))
+    all_contexts, normalisers = _fit(tokens, all_targets, others, False, contexts, classes, *noise, normalising)
+    return Model(words, times, all_contexts, normalisers, all_targets, all_bias)
+
+
+def train_vectors(pairs: np.ndarray, dimensions: int = DIMENSIONS, noise: int = NOISE,
+                  steps: int = STEPS) -> list[np.ndarray]:
+    """Context vectors, target vectors and biases of classes from a square matrix of pair counts.
 
     Each step computes all scores in one matrix product and follows the gradient of the
     noise-contrastive objective: tell each pair from ``noise`` words drawn by frequency.
@@ -107,7 +269,13 @@ def train(pairs: np.ndarray, dimensions: int = DIMENSIONS, noise: int = NOISE, s
             squares[i] = 0.99 * squares[i] + 0.01 * gradient ** 2
             values[i] = values[i] + 0.05 * (means[i] / (1 - 0.9 ** step)) / (
                 np.sqrt(squares[i] / (1 - 0.99 ** step)) + 1e-12)
-    scores = values[0] @ values[1].T + values[2]
+    return values
+
+
+def train(pairs: np.ndarray, dimensions: int = DIMENSIONS, noise: int = NOISE, steps: int = STEPS) -> np.ndarray:
+    """Log-probabilities of classes after contexts from a square matrix of pair counts."""
+    contexts, targets, bias = train_vectors(pairs, dimensions, noise, steps)
+    scores = contexts @ targets.T + bias
     scores -= scores.max(1, keepdims=True)
     return scores - np.log(np.exp(scores).sum(1, keepdims=True))
 
@@ -116,6 +284,7 @@ def _score(model: Model, counted: np.ndarray, times: np.ndarray):
     names = ["doc_id", "held_out", "n_tokens", "n_counted", "n_other", "count_log", "class_log", "model_log", "rare"]
     log_times = np.append(np.log10(times + 0.5), 0.0)
     others = len(model.words)
+    model_times = np.append(np.log10(model.times + 0.5), 0.0)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -123,11 +292,11 @@ def _score(model: Model, counted: np.ndarray, times: np.ndarray):
             text = np.repeat(np.arange(len(counts)), counts)
             classes, known = _find(model.words, words), _find(counted, words)
             logs = log_times[known]
-            modelled = model.log_probability[_contexts(classes, others), classes] / np.log(10)
+            modelled = model.log_probability(_contexts(classes, others), classes) / np.log(10)
             rare = known == len(counted)
             starts = np.concatenate([[0], np.cumsum(np.bincount(text[rare], minlength=len(counts)))])
             sums = [np.bincount(text, w, len(counts)) for w in (
-                ~rare, classes == others, logs, logs * (classes < others), modelled)]
+                ~rare, classes == others, logs, model_times[classes], modelled)]
             rows = [batch.column("doc_id"), batch.column("held_out"), pa.array(counts), pa.array(sums[0].astype(np.int64)),
                     pa.array(sums[1].astype(np.int64)), *map(pa.array, sums[2:]),
                     pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(words[rare].view(np.int64)))]
@@ -137,15 +306,16 @@ def _score(model: Model, counted: np.ndarray, times: np.ndarray):
 
 
 def score_documents(documents: DataFrame, classes: int = CLASSES,
-                    counted_words: int = COUNTED_WORDS) -> DataFrame:
+                    counted_words: int = COUNTED_WORDS, least_times: int = LEAST_TIMES) -> DataFrame:
     """Score every document with a model of the documents whose id is not held out.
 
     Held out are ids with crc32(id as text) mod 5 = 1. Texts are lower-cased (ASCII) and
     end with one end token. Returns doc_id, held_out, n_tokens, n_known (tokens seen in
     training), train_tokens, base_score (smoothed single-word counts) and score, both as
     log10 of the text's probability. NULL texts are just the end token; a missing doc_id is
-    not held out; repeated rows count each time. ``classes`` bounds the model and
-    ``counted_words`` the counts sent to every task; other counts are joined in Spark.
+    not held out; repeated rows count each time. The model knows every word seen ``least_times``
+    times and the ``classes`` most frequent ones, which are trained first. ``counted_words``
+    bounds the counts sent to every task; other counts are joined in Spark.
     """
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1, F.lit(False))
     texts = documents.select("doc_id", "text", held_out.alias("held_out"))
@@ -157,16 +327,18 @@ def score_documents(documents: DataFrame, classes: int = CLASSES,
     words = frequent["word"].to_numpy(np.int64).view(np.uint64)
     times = frequent["times"].to_numpy(np.int64)
     end = np.uint64(END)
-    own = np.unique(np.append(words[:classes - 1], end))
-    size = len(own) + 1
-    found = training.mapInArrow(_count_pairs(own), "pair long, times long") \
-        .groupBy("pair").agg(F.sum("times").alias("times")).toPandas()
-    pairs = np.zeros(size * size)
-    pairs[found["pair"].to_numpy(np.int64)] = found["times"].to_numpy(np.int64)
-    model = Model(own, train(pairs.reshape(size, size)))
-    in_class = np.isin(words, own)
+    first = np.unique(np.append(words[:classes - 1], end))
+    known = counts.filter((F.col("times") >= least_times)
+                          | F.col("word").isin(first.view(np.int64).tolist())).toPandas()
+    own = known["word"].to_numpy(np.int64).view(np.uint64)
+    own_times = known["times"].to_numpy(np.int64)
+    if end not in own:  # no training document
+        own, own_times = np.append(own, end), np.append(own_times, 0)
+    by_word = np.argsort(own)
+    own, own_times = own[by_word], own_times[by_word]
+    model = _train_model(training, own, own_times, first, total - int(own_times.sum()))
     # Half a count for each word and for the unknown word, as in the base score.
-    other_mass = (total - int(times[in_class].sum())) + 0.5 * (different - int(in_class.sum()) + 1)
+    other_mass = (total - int(own_times.sum())) + 0.5 * (different - len(known) + 1)
 
     order = np.argsort(words)
     parts = stored(texts.mapInArrow(
