@@ -1,6 +1,7 @@
-"""Secret scans: long code-like strings, judged by a random forest.
+"""Secret scans: long code-like strings and values of credentials, judged by a random forest.
 
-A pattern finds candidates; most candidates in real text are harmless (paths, identifiers,
+Patterns find candidates: long runs of code characters anywhere, and values of any length and
+with any signs that are assigned to a name with a credential word in it. Most candidates in real text are harmless (paths, identifiers,
 checksums), so a forest trained from labelled findings removes the false positives. It sees
 the length of a candidate, how its characters follow each other, how much of it dictionary
 words cover, signs of a path, and the neighbouring words.
@@ -42,6 +43,10 @@ DICTIONARY = ("account", "action", "and", "app", "application", "base", "build",
               "service", "session", "set", "settings", "source", "src", "start", "state", "static", "store", "string",
               "system", "table", "test", "text", "the", "time", "tion", "type", "update", "user", "value", "version",
               "view", "with", "your")
+KNOWN_PREFIX = re.compile("AKIA|ASIA|gh[oprsu]_|sk_|xox[abprs]-|glpat-")
+ASSIGNMENT = re.compile(r"[=:]+[ \t]*")
+ASSIGNED_NAME = re.compile(rf"(?i:{'|'.join(CREDENTIAL_WORDS)})[\w.\-]*[\"'\]]*[ \t]*$")
+ASSIGNED_VALUE = re.compile(r""""([^"\n]+)"|'([^'\n]+)'|([^\s"']+)""")
 _WORDS = re.compile("|".join(sorted(DICTIONARY, key=len, reverse=True)))
 _KINDS = bytes.maketrans(bytes(range(256)), bytes(
     0 if chr(b).islower() and b < 128 else 1 if chr(b).isupper() and b < 128 else 2 if 48 <= b < 58 else 3
@@ -64,7 +69,8 @@ def features(before: str, candidate: str, after: str) -> list[float]:
             float(bool(re.fullmatch(r"[0-9a-f\-]+", lower))),
             float(any(w in part for part in near for w in CREDENTIAL_WORDS)),
             float(any(part in HARMLESS_WORDS for part in near)),
-            float(bool(re.search(r"[=:]\s*[\"']?$", before))), float(after[:1] in ("'", '"'))]
+            float(bool(re.search(r"[=:]\s*[\"']?$", before))), float(after[:1] in ("'", '"')),
+            float(bool(KNOWN_PREFIX.match(candidate)))]
 
 
 @dataclass
@@ -149,6 +155,16 @@ def example_findings(count: int = LABELLED_FINDINGS, seed: int = 0) -> list[tupl
         lambda: draw(mixed + "+/", 40), lambda: draw(mixed + "-_", rng.randint(24, 48)),
         lambda: rng.choice(("AKIA", "ASIA")) + draw(letters.upper() + "234567", 16),
         lambda: rng.choice(("ghp_", "sk_live_", "xoxb-", "glpat-")) + draw(mixed, rng.randint(20, 40))]
+    # Passwords and passphrases are only told from text where they are assigned to a name.
+    passwords = [
+        lambda: draw(mixed + "!@#$%^&*?", rng.randint(8, 20)), lambda: draw(letters, rng.randint(10, 30)),
+        lambda: draw(letters, rng.randint(4, 8)).title() + rng.choice("!@#$_") + draw("0123456789", rng.randint(2, 4)),
+        lambda: draw(letters, rng.randint(5, 8)) + draw("0123456789", rng.randint(1, 4)) + rng.choice(("", "!")),
+        lambda: rng.choice(" -").join(draw(letters, rng.randint(4, 8)) for _ in range(4))]
+    placeholders = [
+        word, lambda: rng.choice(("str", "None", "null", "true", "false", "string", "int", "***", "...", "xxx")),
+        lambda: f"get_{word()}()", lambda: f"{word()}.{word()}", lambda: "${" + word().upper() + "}",
+        lambda: f"<{word()}>", lambda: draw("0123456789", rng.randint(1, 3)), lambda: draw(letters, rng.randint(1, 4))]
     harmless = [
         lambda: str(uuid.UUID(int=rng.getrandbits(128))), lambda: draw("0123456789", rng.randint(16, 24)),
         lambda: "/".join(word() for _ in range(rng.randint(3, 7))) + rng.choice(("", ".html", ".py", "/2")),
@@ -156,8 +172,8 @@ def example_findings(count: int = LABELLED_FINDINGS, seed: int = 0) -> list[tupl
         lambda: "_".join(word() for _ in range(rng.randint(3, 6))) + rng.choice(("", "_1", "_v2")),
         lambda: "-".join(word() for _ in range(rng.randint(3, 6))) + f"-{rng.randint(1, 2030)}",
         lambda: ".".join((word(), word(), word(), draw("0123456789", 2), "com")),
-        lambda: draw(letters, rng.randint(16, 30)) + rng.choice(("", ".", "...")),
         lambda: rng.choice("xX0-=_.") * rng.randint(16, 40), lambda: "your_" + word() + "_" + rng.choice(CREDENTIAL_WORDS) + "_here"]
+    long_words = lambda: rng.choice((str.lower, str.title, str.upper))(draw(letters, rng.randint(16, 30))) + rng.choice(("", ".", "..."))
     checksum = lambda: draw("0123456789abcdef", rng.choice((32, 40, 64)))
     found = []
     for i in range(count):
@@ -166,16 +182,18 @@ def example_findings(count: int = LABELLED_FINDINGS, seed: int = 0) -> list[tupl
             name = rng.choice(CREDENTIAL_WORDS)
             name = rng.choice((name, name.upper(), f"{word()}_{name}", f"{name}_{word()}"))
             sign, quote = rng.choice((" = ", "=", ": ", " ")), rng.choice(('"', "'", ""))
-            value = rng.choice(secrets if kind == 0 else harmless)()
+            assigned = sign != " "
+            value = rng.choice([*secrets, *passwords * assigned] if kind == 0 else
+                               [*harmless, *(placeholders if assigned else [long_words])])()
             found.append((f"{prose()} {name}{sign}{quote}", value, quote + " " + prose(), kind == 0))
         elif kind == 2:
             name = rng.choice(HARMLESS_WORDS)
-            found.append((f"{prose()} {name}{rng.choice((' ', ': ', '='))}", rng.choice([checksum, *harmless])(),
+            found.append((f"{prose()} {name}{rng.choice((' ', ': ', '='))}", rng.choice([checksum, long_words, *harmless])(),
                           " " + prose(), False))
         else:
             # Without a name only the known prefixes are told from ordinary identifiers.
             secret = rng.random() < 0.3
-            found.append((prose() + " ", rng.choice(secrets[4:] if secret else harmless)(), " " + prose(), secret))
+            found.append((prose() + " ", rng.choice(secrets[4:] if secret else [long_words, *harmless])(), " " + prose(), secret))
     return found
 
 
@@ -187,14 +205,30 @@ def train_forest(findings: Iterable[tuple[str, str, str, bool]] | None = None) -
 
 
 def candidates(text: str) -> list[tuple[int, int]]:
-    """Spans of 16 and more code characters with a digit among them; full stops at the end
-    belong to the sentence."""
-    spans = []
-    for match in CANDIDATE.finditer(text):
-        value = match[0].rstrip(".")
-        if len(value) >= 16 and not value.isalpha() and any(c.isdigit() for c in value):
-            spans.append((match.start(), match.start() + len(value)))
-    return spans
+    """Spans of 16 and more code characters, and of values assigned to a credential's name.
+
+    Full stops at the end belong to the sentence. Spans of the two kinds may overlap.
+    """
+    spans = {(m.start(), m.start() + len(value)) for m in CANDIDATE.finditer(text)
+             if len(value := m[0].rstrip(".")) >= 16}
+    assigned: list[tuple[int, int]] = []
+    run, inner = 0, False  # end of the latest value without quotes, and whether a name in it has a value
+    for match in ASSIGNMENT.finditer(text):
+        if not ASSIGNED_NAME.search(text[max(0, match.start() - AROUND):match.start()]):
+            continue
+        if match.end() < run:  # "key: token=value" has two readings; of more names the last counts
+            whole = assigned.pop() if inner else assigned[-1]
+            assigned.append((match.end(), whole[1]))
+            inner = True
+        elif value := ASSIGNED_VALUE.match(text, match.end()):
+            if match.end() == run:  # "key: token='value'"
+                assigned.pop()
+            start, stop = value.span(value.lastindex)
+            if value.lastindex == 3:
+                run, inner = stop, False
+                stop = start + len(value[3].rstrip(".,;"))
+            assigned.append((start, stop))
+    return sorted(spans.union((a, b) for a, b in assigned if a < b))
 
 
 def _judge(texts: list[str], forest: list[Tree]) -> tuple[list[list[tuple[int, int]]], np.ndarray]:
@@ -249,8 +283,9 @@ def mask_secrets(documents: DataFrame, forest: list[Tree]) -> DataFrame:
                 end, parts = 0, []
                 for start, stop in found:
                     if next(secret):
-                        parts += [texts[i][end:start], MASK]
-                        end = stop
+                        if start >= end:
+                            parts += [texts[i][end:start], MASK]
+                        end = max(end, stop)
                 if parts:
                     texts[i] = "".join(parts) + texts[i][end:]
             yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()), batch.column("rest")], ["text", "rest"])
