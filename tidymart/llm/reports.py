@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidymart.llm import (bpe, exact_dedup, jaccard_join, language_model, packing, quality, secret_scan,
-                          sharding, substring_dedup)
+from tidymart.llm import (bpe, exact_dedup, filter_audit, jaccard_join, language_model, mixing, packing,
+                          quality, secret_scan, sharding, substring_dedup, whitening)
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -74,3 +74,18 @@ def text_probabilities(spark: SparkSession, source_dir: str) -> DataFrame:
 def secrets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every secret-like string of every document, with the forest's verdict."""
     return secret_scan.find_secrets(_table(spark, source_dir, "documents"), secret_scan.train_forest())
+
+
+def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The four leading whitened components of every embedding."""
+    return whitening.whiten(_table(spark, source_dir, "embeddings"))
+
+
+def mixed_words(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many words of every document the training mix takes, beside its source's target."""
+    return mixing.mixed_amounts(_table(spark, source_dir, "documents"))
+
+
+def filter_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What five text filters remove in every order, for each language."""
+    return filter_audit.audit_filters(_table(spark, source_dir, "documents"), _table(spark, source_dir, "labels"))
