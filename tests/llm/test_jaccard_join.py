@@ -46,13 +46,13 @@ def near_copies():
                    (906, "É a b c d"), (907, "é a b c d"), (908, "same " * 50), (909, "same " * 500)]
 
 
-def test_matches_all_pairs(spark):
+def test_matches_all_pairs(spark, monkeypatch):
     rows = near_copies()
     expected = brute_force(rows)
     assert len({c for _, c in expected.values()}) < len(rows) - 80
-    for common in (1 << 18, 10):
-        assert by_id(near_duplicates(documents(spark, rows), common_shingles=common),
-                     "n_shingles", "component_id") == expected
+    for shingles in (1 << 21, 100):
+        monkeypatch.setattr("tidymart.llm.jaccard_join.BUCKET_SHINGLES", shingles)
+        assert by_id(near_duplicates(documents(spark, rows)), "n_shingles", "component_id") == expected
 
 
 def test_missing_and_repeated_ids(spark):
@@ -65,3 +65,25 @@ def test_missing_and_repeated_ids(spark):
     assert kept.columns == docs.columns
     assert sorted(r["doc_id"] or 0 for r in kept.collect()) == [0, 3, 8]
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_repeated_id_keeps_its_other_text(spark):
+    first, second = (" ".join(f"{sign}{i}" for i in range(40)) for sign in "ab")
+    docs = documents(spark, [(1, first), (5, first), (5, second), (7, second + " end"), (9, None), (9, "")])
+    kept = without_near_duplicates(docs).collect()
+    assert sorted((r["doc_id"], r["text"] or "") for r in kept) == [(1, first), (5, second), (9, ""), (9, "")]
+
+
+def test_large_group_of_edited_copies(spark):
+    """Many copies with one to eight changed words: some link, some are just too far from all."""
+    rng = random.Random(8)
+    base = [f"b{i}" for i in range(150)]
+    rows = []
+    for doc_id in range(400):
+        text = list(base)
+        for at in rng.sample(range(150), rng.randint(0, 8)):
+            text[at] = f"new{doc_id}.{at}"
+        rows.append((doc_id, " ".join(text)))
+    expected = brute_force(rows)
+    assert len({c for _, c in expected.values()}) > 50
+    assert by_id(near_duplicates(documents(spark, rows)), "n_shingles", "component_id") == expected

@@ -1,18 +1,17 @@
 """Near-duplicate documents: an exact Jaccard join on word shingles with grouped prefixes.
 
 Two documents link when their sets of five-word shingles overlap by 80 % of the union.
-Sorted by one order that all documents share, linked sets have a shingle in common among
-the first fifth (the prefix). The order puts shingles that many documents hold last, so
-prefixes are selective.
 
-1. Documents with equal sets become one node; nodes with equal size and prefix one group.
-2. Only groups enter the index from prefix shingles to sets. Pairs of groups that share a
-   shingle pass filters on size, position and shared prefix before any member is looked at.
+1. Most documents link with nothing, because more than a fifth of their shingles occur in no
+   other text. A first pass counts for every text how many of its shingles are shared; only
+   texts with enough of them go on.
+2. Sorted by one order that all documents share, linked sets have a shingle in common among the
+   first few shared ones (the prefix). The order starts with rare shingles, so prefixes are
+   selective. Sets with equal size and prefix form one group, and only groups are indexed.
 3. At first each group only meets a few others under every shingle, and the members of a
    group meet in a chain. This joins large groups of near copies without listing their
    pairs. Then all pairs that are still in different components are expanded and verified,
-   so no link between components is lost. Two groups meet under the first shingle they
-   share, not again under the next ones.
+   so no link between components is lost.
 """
 
 from __future__ import annotations
@@ -31,9 +30,9 @@ from tidymart.staging import stored
 
 WORDS = 5
 PERCENT = 80
-COMMON_SHINGLES = 1 << 18
 NEIGHBOURS = 6
-LOOK_BACK = 8
+BUCKET_SHINGLES = 1 << 21
+TAG_BITS = 36
 
 
 def shingle_sets(texts: list[bytes], words: int = WORDS) -> list[np.ndarray]:
@@ -60,63 +59,93 @@ def _node(shingles: np.ndarray) -> int | None:
     return _signed(xxh3_64_intdigest(shingles.tobytes())) if len(shingles) else None
 
 
+def _tags(nodes: Iterable[int]) -> np.ndarray:
+    """Short names of nodes; 0 and 1 stand for texts that are not named."""
+    return np.maximum(np.fromiter((n & ((1 << TAG_BITS) - 1) for n in nodes), np.uint64), np.uint64(2))
+
+
 def _describe(words: int):
-    schema = pa.schema([("doc_id", pa.int64()), ("node", pa.int64()), ("n_shingles", pa.int64()),
-                        ("shingles", pa.list_(pa.int64())), ("times", pa.list_(pa.int64()))])
+    names = ["doc_id", "text_hash", "node", "tag", "n_shingles"]
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             sets = shingle_sets(text_bytes(batch), words)
             nodes = [_node(s) for s in sets]
-            different = [s for _, s in dict(zip(nodes, sets)).items()]
-            shingles, times = np.unique(np.concatenate(different), return_counts=True)
-            often = times > 1
-            n = len(sets)
             yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"), pa.array(nodes, pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
-                pa.array([shingles[often].view(np.int64)] + [None] * (n - 1), pa.list_(pa.int64())),
-                pa.array([times[often]] + [None] * (n - 1), pa.list_(pa.int64()))], schema=schema)
+                batch.column("doc_id"), batch.column("text_hash"), pa.array(nodes, pa.int64()),
+                pa.array(_tags(n or 0 for n in nodes).astype(np.int64)), pa.array([len(s) for s in sets], pa.int64())], names)
 
     return describe
 
 
-def _prefixes(common: np.ndarray, words: int, percent: int):
-    """Index rows (shingle, group, node, size, place); place -1 tells the group of a node."""
-    names = ["shingle", "grouped", "node", "size", "place"]
+def _deal_out(words: int, bits: int):
+    """Shingles by their first ``bits`` bits, as numbers of 28 more bits and the text's tag.
+
+    A shingle that several texts of one slice hold is known to be shared. It is counted at once and
+    only sent on for others to see, so a very common one does not fill its bucket.
+    """
+    names = ["bucket", "keys", "tags", "known"]
 
-    def prefixes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def deal_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            nodes: dict = {}
-            for shingles in shingle_sets(text_bytes(batch), words):
-                if len(shingles):
-                    nodes[_node(shingles)] = shingles
-            if not nodes:
+            sets = {_node(s): s for s in shingle_sets(text_bytes(batch), words) if len(s)}
+            if not sets:
                 continue
-            every = np.concatenate(list(nodes.values()))
-            late = np.zeros(len(every), bool)
-            if len(common):
-                late = common[np.minimum(np.searchsorted(common, every), len(common) - 1)] == every
-            groups: dict = {}
-            heads, start = [], 0
-            for node, shingles in nodes.items():
-                n = len(shingles)
-                last = late[start:start + n]
-                start += n
-                head = np.concatenate([shingles[~last], shingles[last]])[:n - (percent * n + 99) // 100 + 1]
-                group = _signed(xxh3_64_intdigest(head.tobytes(), n))
-                groups[group] = head, n
-                heads.append((group, group, node, n, -1))
-            lengths = [len(head) for head, _ in groups.values()]
-            found = [
-                np.concatenate([head for head, _ in groups.values()]).view(np.int64),
-                np.repeat(np.array(list(groups), np.int64), lengths), np.zeros(sum(lengths), np.int64),
-                np.repeat(np.array([n for _, n in groups.values()], np.int32), lengths),
-                np.concatenate([np.arange(n, dtype=np.int32) for n in lengths])]
-            for rows in (found, [np.array(c) for c in zip(*heads)]):
-                kinds = [np.int64] * 3 + [np.int32] * 2
-                yield pa.RecordBatch.from_arrays([pa.array(c.astype(k)) for c, k in zip(rows, kinds)], names)
-
-    return prefixes
+            tags = _tags(sets)
+            owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets.values()])
+            every = np.concatenate(list(sets.values()))
+            order = np.argsort(every)
+            every, owner = every[order], owner[order]
+            first = np.flatnonzero(np.diff(every, prepend=~every[:1]))
+            times = np.diff(first, append=len(every))
+            often = np.repeat(times > 1, times)
+            known = np.bincount(owner[often], minlength=len(sets))
+            shared = every[first[times > 1]]
+            shingles = np.concatenate([every[~often], shared, shared])
+            named = np.concatenate([tags[owner[~often]], np.repeat(np.array([0, 1], np.uint64), len(shared))])
+            keys = shingles << np.uint64(bits) >> np.uint64(TAG_BITS) << np.uint64(TAG_BITS) | named
+            bucket = (shingles >> np.uint64(64 - bits)).astype(np.int32) if bits else np.zeros(len(keys), np.int32)
+            order = np.argsort(bucket, kind="stable")
+            found, starts = np.unique(bucket[order], return_index=True)
+            parts = [part.tobytes() for part in np.split(keys[order], starts[1:])]
+            none = [b""] * (len(found) - 1)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(found), pa.array(parts, pa.binary()), pa.array([tags.tobytes(), *none], pa.binary()),
+                pa.array([known.tobytes(), *none], pa.binary())], names)
+
+    return deal_out
+
+
+def _count_shared(bucket: pa.Table) -> pa.Table:
+    """How many shingles of this bucket each text shares with another, and those known before."""
+    read = lambda column, kind: np.frombuffer(b"".join(bucket.column(column).to_pylist()), kind)
+    keys = np.unique(read("keys", np.uint64))  # copies of a text count once
+    first = np.flatnonzero(np.diff(keys >> np.uint64(TAG_BITS), prepend=np.uint64(1 << 63)))
+    times = np.diff(first, append=len(keys))
+    tags = keys[np.repeat(times > 1, times)] & np.uint64((1 << TAG_BITS) - 1)
+    tags, shared = np.unique(tags[tags > 1], return_counts=True)
+    before, known = read("tags", np.int64), read("known", np.int64)
+    return pa.table({"tag": np.concatenate([tags.astype(np.int64), before]),
+                     "shared": np.concatenate([shared, np.zeros(len(before), np.int64)]),
+                     "known": pa.array(np.concatenate([np.zeros(len(tags), np.int64), known]),
+                                       mask=np.arange(len(tags) + len(before)) < len(tags))})
+
+
+def _linkable(texts: DataFrame, described: DataFrame, words: int, percent: int) -> DataFrame:
+    """(node, shingles) of the texts that share enough shingles with others to link with one."""
+    total = described.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
+    bits = max(0, int(total // BUCKET_SHINGLES).bit_length())
+    # A shingle is alone in one slice at least, and counted there, or known in every slice of its text.
+    shared = (texts.mapInArrow(_deal_out(words, bits), "bucket int, keys binary, tags binary, known binary")
+              .groupBy("bucket").applyInArrow(_count_shared, "tag long, shared long, known long")
+              .groupBy("tag").agg((F.sum("shared") + F.coalesce(F.min("known"), F.lit(0))).alias("shared")))
+    nodes = (described.filter("n_shingles > 0").groupBy("node", "tag", "n_shingles")
+             .agg(F.min(F.struct("doc_id", "text_hash")).alias("row"))
+             .join(shared, "tag").filter(F.col("shared") * 100 >= F.col("n_shingles") * percent))
+    nodes = stored(nodes.select("row.*"), "linkable-texts")
+    same = [F.expr("texts.doc_id <=> nodes.doc_id"), F.expr("texts.text_hash = nodes.text_hash")]
+    return stored(texts.alias("texts").join(nodes.alias("nodes"), same, "left_semi")
+                  .mapInArrow(_sets(words), "node long, shingles array<long>").dropDuplicates(["node"]), "linkable-sets")
 
 
 def _sets(words: int):
@@ -130,36 +159,39 @@ def _sets(words: int):
     return sets
 
 
-def _reachable(percent: int, a: str, b: str) -> Column:
-    """Can sets of these sizes still link if this is the first shingle they share?"""
-    most = F.least(F.col(f"{a}.size") - F.col(f"{a}.place"), F.col(f"{b}.size") - F.col(f"{b}.place"))
-    return most * (100 + percent) >= (F.col(f"{a}.size") + F.col(f"{b}.size")) * percent
-
-
-def _promising(pairs: DataFrame, prefixes: DataFrame, percent: int) -> DataFrame:
-    """Of group pairs (x, y), those whose prefixes share enough for the rest to suffice.
+def _prefixes(sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """(grouped, node) and the index of groups: shingle, grouped, size, live, place, indexed.
 
-    Beyond its prefix a set of n shingles has ceil(percent * n) - 1 left to share.
+    ``live`` of a set's shingles are shared, rare ones first. Two sets that link share at least
+    ``percent`` of the larger one; a set only needs to be found by larger ones under its first
+    shingles, those ``indexed``.
     """
-    both = (pairs.join(prefixes.toDF("x", "size_x", "head_x"), "x")
-            .join(prefixes.toDF("y", "size_y", "head_y"), "y"))
-    rest = F.ceil(F.greatest("size_x", "size_y") * percent / 100) - 1
-    return (both.filter((F.size(F.array_intersect("head_x", "head_y")) + rest) * (100 + percent)
-                        >= (F.col("size_x") + F.col("size_y")) * percent).select("x", "y"))
-
-
-def _verified(pairs: DataFrame, texts: DataFrame, described: DataFrame, words: int,
-              percent: int) -> DataFrame:
+    rows = sets.select("node", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    times = rows.groupBy("shingle").agg(F.count("*").alias("times")).filter("times > 1")
+    live = F.array_sort(F.collect_list(F.struct("times", "shingle")))
+    lists = rows.join(times, "shingle").groupBy("node", "size").agg(live.alias("live"))
+    size, count = F.col("size"), F.size("live")
+    heads = (lists.select("node", "size", count.alias("live"),
+                          (count - F.ceil(size * percent / 100) + 1).cast("int").alias("length"),
+                          (count - F.ceil(size * 2 * percent / (100 + percent)) + 1).alias("short"),
+                          F.col("live.shingle").alias("head"))
+             .filter("length > 0").withColumn("head", F.slice("head", F.lit(1), F.col("length"))))
+    heads = stored(heads.withColumn("grouped", F.xxhash64("size", "live", "head")), "prefixes")
+    index = (heads.dropDuplicates(["grouped"])
+             .select("grouped", "size", "live", "short", F.posexplode("head").alias("place", "shingle"))
+             .withColumn("indexed", F.col("place") < F.col("short")).drop("short"))
+    return heads.select("grouped", "node"), stored(index, "prefix-index")
+
+
+def _reachable(percent: int) -> Column:
+    """Can sets x and y still link if this is the first shingle they share?"""
+    most = F.least(F.col("x.live") - F.col("x.place"), F.col("y.live") - F.col("y.place"))
+    return most * (100 + percent) >= (F.col("x.size") + F.col("y.size")) * percent
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Of node pairs (a, b), those whose whole sets overlap enough."""
-    pairs = stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(),
-                   "candidate-pairs")
-    needed = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    readable = (described.join(needed, "node", "left_semi").groupBy("node")
-                .agg(F.min(F.coalesce("doc_id", F.lit(0))).alias("doc_id")).select("doc_id").distinct())
-    sets = stored(texts.withColumn("doc_id", F.coalesce("doc_id", F.lit(0)))
-                  .join(readable, "doc_id", "left_semi")
-                  .mapInArrow(_sets(words), "node long, shingles array<long>")
-                  .join(needed, "node", "left_semi").dropDuplicates(["node"]), "candidate-sets")
+    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b")), "b"))
     shared = F.size(F.array_intersect("of_a", "of_b"))
@@ -180,77 +212,65 @@ def _still_apart(members: DataFrame, postings: DataFrame, joined: DataFrame):
     return stored(mixed, "open-postings"), parts, placed
 
 
-def near_duplicates(documents: DataFrame, percent: int = PERCENT, words: int = WORDS,
-                    common_shingles: int = COMMON_SHINGLES) -> DataFrame:
-    """doc_id, n_shingles and component_id (the smallest doc_id reachable by links).
-
-    One row for each input row. Texts without words, NULL included, have no shingles and
-    link with nothing. A missing doc_id stays missing and never names a component that has
-    another id; rows that repeat a doc_id are judged each by its text. Other columns are
-    ignored. ``common_shingles`` is how many of the most frequent shingles come last in the
-    order; it changes the speed, never the result.
-    """
-    texts = documents.select("doc_id", "text")
-    described = stored(texts.mapInArrow(
-        _describe(words), "doc_id long, node long, n_shingles long, shingles array<long>, "
-                          "times array<long>"), "shingle-sets")
-    common = (described.filter("size(shingles) > 0")
-              .select(F.explode(F.arrays_zip("shingles", "times")).alias("s"))
-              .groupBy("s.shingles").agg(F.sum("s.times").alias("times"))
-              .orderBy(F.desc("times"), "shingles").limit(common_shingles).select("shingles").toPandas())
-    common = np.sort(common["shingles"].to_numpy(np.int64).view(np.uint64))
-
-    alike = Window.partitionBy("shingle")
-    index = stored(
-        texts.mapInArrow(_prefixes(common, words, percent),
-                         "shingle long, grouped long, node long, size int, place int")
-        .withColumns({"lowest": F.min("grouped").over(alike), "highest": F.max("grouped").over(alike)})
-        .filter("place < 0 OR lowest <> highest").drop("lowest", "highest").distinct(), "prefix-index")
-    members = index.filter("place < 0").select("grouped", "node")
-    postings = index.filter("place >= 0").drop("node")
-
-    prefixes = stored(postings.groupBy("grouped").agg(F.first("size").alias("size"),
-                                                      F.collect_list("shingle").alias("head")), "prefixes")
-
+def _joined_sets(sets: DataFrame, percent: int) -> DataFrame:
+    """(node, component) for every node that links with another."""
+    members, postings = _prefixes(sets, percent)
     heads = members.groupBy("grouped").agg(F.min("node").alias("head"))
     in_group = Window.partitionBy("grouped").orderBy("node")
     chains = members.select(F.col("node").alias("a"), F.lag("node").over(in_group).alias("b")).filter("b IS NOT NULL")
-    here = F.struct("grouped", "size", "place", "low", "high")
+    here = F.struct("grouped", "size", "live", "place", "indexed", "low", "high")
     apart = ~((F.col("x.low") == F.col("x.high")) & (F.col("y.low") == F.col("y.high"))
-              & (F.col("x.low") == F.col("y.low"))) & _reachable(percent, "x", "y")
+              & (F.col("x.low") == F.col("y.low"))) & _reachable(percent)
     ids = F.col("x.grouped").alias("x"), F.col("y.grouped").alias("y")
 
     joined = members.select("node", F.col("node").alias("component"))
-    # First the neighbour in size, then a few others, drawn anew for every shingle.
+    # First the set with the fewest shingles of its own, which is nearest to all others, and the
+    # neighbour in size. Then a few others, drawn anew for every shingle.
     by_size = Window.partitionBy("shingle").orderBy("size", "grouped")
+    plainest = Window.partitionBy("shingle").orderBy(F.col("size") - F.col("live"), "grouped")
     by_chance = Window.partitionBy("shingle").orderBy(F.xxhash64("shingle", "grouped"))
-    for order, count, others in ((by_size, 1, chains), (by_chance, NEIGHBOURS, chains.limit(0))):
+    near = F.array(F.first(here).over(plainest), F.lag(here).over(by_size))
+    others = F.array(*[F.lag(here, i + 1).over(by_chance) for i in range(NEIGHBOURS)])
+    for beside, more in ((near, chains), (others, chains.limit(0))):
         mixed, _, _ = _still_apart(members, postings, joined)
-        beside = F.array(*[F.lag(here, i + 1).over(order) for i in range(count)])
         met = (mixed.select(here.alias("x"), beside.alias("beside"))
-               .select("x", F.explode("beside").alias("y")).filter(apart).select(*ids))
-        pairs = (_promising(met.distinct(), prefixes, percent).join(heads.toDF("x", "a"), "x")
-                 .join(heads.toDF("y", "b"), "y").select("a", "b"))
-        links = _verified(pairs.unionByName(others), texts, described, words, percent)
+               .select("x", F.explode("beside").alias("y")).filter(apart).select(*ids).filter("x <> y").distinct())
+        pairs = met.join(heads.toDF("x", "a"), "x").join(heads.toDF("y", "b"), "y").select("a", "b")
+        links = _verified(pairs.unionByName(more), sets, percent)
         joined = connected_components(links.union(joined), "a", "b")
 
     # All pairs that are still apart: within a group, and between groups that share a shingle.
     mixed, parts, placed = _still_apart(members, postings, joined)
-    before = F.collect_list("shingle").over(
-        Window.partitionBy("grouped").orderBy("place").rowsBetween(-LOOK_BACK, -1))
-    mixed = mixed.select("shingle", here.alias("x"), before.alias("x_before"))
-    met_before = F.arrays_overlap("x_before", "y_before")
-    met = (mixed.join(mixed.toDF("shingle", "y", "y_before"), "shingle")
-           .filter((F.col("x.grouped") < F.col("y.grouped")) & apart & ~met_before).select(*ids).distinct())
+    mixed = mixed.select("shingle", here.alias("x"))
+    larger = F.struct("x.size", "x.grouped") > F.struct("y.size", "y.grouped")
+    met = (mixed.join(mixed.filter("x.indexed").toDF("shingle", "y"), "shingle")
+           .filter(larger & apart).select(*ids).distinct())
     within = parts.filter("low <> high").select(F.col("grouped").alias("x"), F.col("grouped").alias("y"))
-    pairs = (_promising(met, prefixes, percent).unionByName(within)
+    pairs = (met.unionByName(within)
              .join(placed.toDF("x", "a", "of_a"), "x").join(placed.toDF("y", "b", "of_b"), "y")
              .filter("of_a <> of_b").select("a", "b"))
-    links = _verified(pairs, texts, described, words, percent)
-    joined = connected_components(links.union(joined), "a", "b")
+    return connected_components(_verified(pairs, sets, percent).union(joined), "a", "b")
+
+
+def _components(documents: DataFrame, percent: int, words: int) -> DataFrame:
+    """doc_id, text_hash, n_shingles and component of every row; the component is a node."""
+    texts = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    described = stored(texts.mapInArrow(_describe(words), "doc_id long, text_hash long, node long, tag long, n_shingles long"),
+                       "shingle-sets")
+    joined = _joined_sets(_linkable(texts, described, words, percent), percent)
+    return (described.join(joined, "node", "left")
+            .select("doc_id", "text_hash", "n_shingles", F.coalesce("component", "node").alias("component")))
 
-    rows = described.select("doc_id", "n_shingles", "node").join(joined, "node", "left")
-    rows = rows.withColumn("component", F.coalesce("component", "node"))
+
+def near_duplicates(documents: DataFrame, percent: int = PERCENT, words: int = WORDS) -> DataFrame:
+    """doc_id, n_shingles and component_id (the smallest doc_id reachable by links).
+
+    One row for each input row. Texts without words, NULL included, have no shingles and
+    link with nothing. A missing doc_id stays missing and never names a component that has
+    another id; rows that repeat a doc_id are judged each by its text. Other columns are
+    ignored.
+    """
+    rows = _components(documents, percent, words)
     lowest = (rows.filter("component IS NOT NULL").groupBy("component")
               .agg(F.min("doc_id").alias("component_id")))
     return (rows.join(lowest, "component", "left")
@@ -260,8 +280,14 @@ def near_duplicates(documents: DataFrame, percent: int = PERCENT, words: int = W
 def without_near_duplicates(documents: DataFrame, percent: int = PERCENT, words: int = WORDS) -> DataFrame:
     """Keep the document with the smallest doc_id of every component, with all columns.
 
-    Documents without a doc_id cannot name a component and stay.
+    Rows are dropped by id and text: where an id is repeated, its other texts stay. Rows that repeat
+    both are one document. Documents without a doc_id cannot name a component and stay.
     """
-    dropped = (near_duplicates(documents, percent, words).filter("doc_id <> component_id")
-               .select("doc_id").distinct())
-    return documents.join(dropped, "doc_id", "left_anti").select(*documents.columns)
+    rows = stored(_components(documents, percent, words).filter("doc_id IS NOT NULL AND component IS NOT NULL")
+                  .select("doc_id", "text_hash", "component"), "document-components")
+    first = rows.groupBy("component").agg(F.min(F.struct("doc_id", "text_hash")).alias("first"))
+    dropped = (rows.join(first, "component")
+               .filter(F.struct("doc_id", "text_hash") != F.col("first"))
+               .select(F.col("doc_id").alias("its_id"), F.col("text_hash").alias("its_hash")).distinct())
+    same = (F.col("doc_id") == F.col("its_id")) & (F.xxhash64("text") == F.col("its_hash"))
+    return documents.join(dropped, same, "left_anti")
