@@ -128,7 +128,8 @@ def draw_blocks(sources: DataFrame, block: int = BLOCK, shard_blocks: int = SHAR
                .select(last.alias("shard"), "source_no", (F.col("draws") - F.col("reached")).alias("drawn"),
                        F.col("reached").alias("from")))
     counts = (drawn.unionByName(missing).join(sources.drop("first"), "source_no")
-              .withColumn("drawn", F.least("drawn", F.col("draws") - F.col("from"))).filter("drawn > 0"))
+              .withColumn("drawn", F.least("drawn", F.col("draws") - F.col("from"))).filter("drawn > 0")
+              .repartition(int(total // (8 * shard_blocks)) + 1, "shard", "source_no"))
 
     each = counts.withColumn("draw", F.explode(F.sequence(F.col("from"), F.col("from") + F.col("drawn") - 1)))
     each = each.withColumns({"pass": F.floor(F.col("draw") / F.col("in_pass")), "turn": F.col("draw") % F.col("in_pass")})
