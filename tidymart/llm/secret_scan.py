@@ -1,10 +1,11 @@
 """Secret scans: long code-like strings and values of credentials, judged by a random forest.
 
-Patterns find candidates: long runs of code characters anywhere, and values of any length and
-with any signs that are assigned to a name with a credential word in it. Most candidates in real text are harmless (paths, identifiers,
-checksums), so a forest trained from labelled findings removes the false positives. It sees
-the length of a candidate, how its characters follow each other, how much of it dictionary
-words cover, signs of a path, and the neighbouring words.
+Patterns find candidates: long runs of code characters anywhere, passwords inside URLs, and values
+of any length and with any signs that are assigned to a name with a credential word in it. Most
+candidates in real text are harmless (paths, identifiers, checksums, ordinary words), so a forest
+trained from labelled findings removes the false positives. It sees the length of a candidate, how
+its characters follow each other, how much of it dictionary words cover, signs of a path, and the
+neighbouring words.
 """
 
 from __future__ import annotations
@@ -24,14 +25,15 @@ from pyspark.sql import functions as F
 from tidymart.llm.common import text_slices
 
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_.\-]{16,}={0,2}")
-LABELLED_FINDINGS = 4000
+LABELLED_FINDINGS = 7000
 TREES = 25
 DEPTH = 8
 AROUND = 40
 MASK = "<secret>"
 
-CREDENTIAL_WORDS = ("access", "api", "auth", "bearer", "credential", "key", "passwd", "password", "private",
-                    "pwd", "secret", "token")
+CREDENTIAL_WORDS = ("access", "api", "apikey", "auth", "bearer", "credential", "credentials", "key", "passphrase",
+                    "passwd", "password", "private", "pwd", "secret", "token")
+PASSWORD_WORDS = ("credential", "credentials", "passphrase", "passwd", "password", "pwd")
 HARMLESS_WORDS = ("checksum", "commit", "digest", "etag", "file", "hash", "href", "http", "https", "id", "image",
                   "md5", "path", "ref", "revision", "see", "sha1", "sha256", "url", "uuid", "version")
 DICTIONARY = ("account", "action", "and", "app", "application", "base", "build", "cache", "change", "class", "client",
@@ -45,7 +47,9 @@ DICTIONARY = ("account", "action", "and", "app", "application", "base", "build",
               "view", "with", "your")
 KNOWN_PREFIX = re.compile("AKIA|ASIA|gh[oprsu]_|sk_|xox[abprs]-|glpat-")
 ASSIGNMENT = re.compile(r"[=:]+[ \t]*")
-ASSIGNED_NAME = re.compile(rf"(?i:{'|'.join(CREDENTIAL_WORDS)})[\w.\-]*[\"'\]]*[ \t]*$")
+ASSIGNED_NAME = re.compile(r"[\w.\-]+[\"'\]]*[ \t]*$")
+URL_PASSWORD = re.compile(r"://[^\s/:@]*:([^\s/@]+)@")
+NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|[0-9]+")  # api_key, apiKey and API-KEY have two each
 ASSIGNED_VALUE = re.compile(r""""([^"\n]+)"|'([^'\n]+)'|([^\s"']+)""")
 _WORDS = re.compile("|".join(sorted(DICTIONARY, key=len, reverse=True)))
 _KINDS = bytes.maketrans(bytes(range(256)), bytes(
@@ -53,13 +57,19 @@ _KINDS = bytes.maketrans(bytes(range(256)), bytes(
     for b in range(256)))
 
 
+def name_parts(text: str) -> list[str]:
+    """The words of a text or an identifier, in lower case; "author" does not hold "auth"."""
+    return [part.lower() for part in NAME_PART.findall(text)]
+
+
 def features(before: str, candidate: str, after: str) -> list[float]:
     """What the forest sees of a candidate with up to ``AROUND`` characters on each side."""
     n = len(candidate)
     raw = candidate.encode("ascii", "replace")
     kinds = raw.translate(_KINDS)
     lower = candidate.lower()
-    near = re.findall(r"[a-z0-9]+", before.lower())[-3:]
+    near = name_parts(before)[-3:]
+    letters = sum(c.isalpha() for c in lower)
     runs = sum(a != b for a, b in zip(kinds, kinds[1:]))
     return [n, runs / n, len(set(raw)) / min(n, 40), kinds.count(2) / n, kinds.count(1) / n, kinds.count(3) / n,
             sum(a == b for a, b in zip(raw, raw[1:])) / n,
@@ -67,8 +77,11 @@ def features(before: str, candidate: str, after: str) -> list[float]:
             sum(len(m) for m in _WORDS.findall(lower)) / n,
             candidate.count("/") + candidate.count("."), candidate.count("-") + candidate.count("_"),
             float(bool(re.fullmatch(r"[0-9a-f\-]+", lower))),
-            float(any(w in part for part in near for w in CREDENTIAL_WORDS)),
+            float(any(part in CREDENTIAL_WORDS for part in near)),
+            float(any(part in PASSWORD_WORDS for part in near)),
             float(any(part in HARMLESS_WORDS for part in near)),
+            sum(c in "aeiouy" for c in lower) / max(letters, 1), letters / n,
+            float(bool(re.search(r"://[^\s/:@]*:$", before)) and after[:1] == "@"),
             float(bool(re.search(r"[=:]\s*[\"']?$", before))), float(after[:1] in ("'", '"')),
             float(bool(KNOWN_PREFIX.match(candidate)))]
 
@@ -150,6 +163,8 @@ def example_findings(count: int = LABELLED_FINDINGS, seed: int = 0) -> list[tupl
     draw = lambda signs, n: "".join(rng.choice(signs) for _ in range(n))
     word = lambda: rng.choice(DICTIONARY)
     prose = lambda: " ".join(draw(letters, rng.randint(2, 8)) for _ in range(rng.randint(0, 4)))
+    syllable = lambda: rng.choice("bcdfghjklmnprstvw") + rng.choice("aeiou") + rng.choice(("", "", "n", "r", "s", "t"))
+    said = lambda: "".join(syllable() for _ in range(rng.randint(2, 5)))
     secrets = [
         lambda: draw("0123456789abcdef", rng.choice((32, 40, 64))), lambda: draw(mixed, rng.randint(20, 64)),
         lambda: draw(mixed + "+/", 40), lambda: draw(mixed + "-_", rng.randint(24, 48)),
@@ -161,9 +176,10 @@ def example_findings(count: int = LABELLED_FINDINGS, seed: int = 0) -> list[tupl
         lambda: draw(letters, rng.randint(4, 8)).title() + rng.choice("!@#$_") + draw("0123456789", rng.randint(2, 4)),
         lambda: draw(letters, rng.randint(5, 8)) + draw("0123456789", rng.randint(1, 4)) + rng.choice(("", "!")),
         lambda: rng.choice(" -").join(draw(letters, rng.randint(4, 8)) for _ in range(4))]
+    ordinary = [said, lambda: said().title(), lambda: f"{said()}-{said()}", word]
     placeholders = [
         word, lambda: rng.choice(("str", "None", "null", "true", "false", "string", "int", "***", "...", "xxx")),
-        lambda: f"get_{word()}()", lambda: f"{word()}.{word()}", lambda: "${" + word().upper() + "}",
+        lambda: f"get_{word()}()", lambda: f"{word()}.{word()}", lambda: "${" + rng.choice((word(), *CREDENTIAL_WORDS)).upper() + "}",
         lambda: f"<{word()}>", lambda: draw("0123456789", rng.randint(1, 3)), lambda: draw(letters, rng.randint(1, 4))]
     harmless = [
         lambda: str(uuid.UUID(int=rng.getrandbits(128))), lambda: draw("0123456789", rng.randint(16, 24)),
@@ -177,8 +193,21 @@ def example_findings(count: int = LABELLED_FINDINGS, seed: int = 0) -> list[tupl
     checksum = lambda: draw("0123456789abcdef", rng.choice((32, 40, 64)))
     found = []
     for i in range(count):
-        kind = i % 4
-        if kind < 2:
+        kind = i % 7
+        if kind == 4:
+            # "Key: patience" is prose; only a password may be an ordinary word.
+            name = rng.choice([w for w in CREDENTIAL_WORDS if w not in PASSWORD_WORDS])
+            found.append((f"{prose()} {rng.choice((name, name.title()))}: ", rng.choice(ordinary)(),
+                          rng.choice((" ", ", ", ". ")) + prose(), False))
+        elif kind == 6:
+            phrase = "".join(rng.choice((said, lambda: draw(letters, rng.randint(3, 8))))() for _ in range(rng.randint(2, 5)))
+            found.append((f"{prose()} {rng.choice(PASSWORD_WORDS)}{rng.choice(('=', ' = ', ': '))}", phrase, " " + prose(), True))
+        elif kind == 5:
+            secret = rng.random() < 0.7
+            found.append((f"{prose()} {word()}://{rng.choice((word(), said(), ''))}:",
+                          rng.choice([*passwords[:4], said] if secret else placeholders[1:6])(),
+                          f"@{word()}.{word()}", secret))
+        elif kind < 2:
             name = rng.choice(CREDENTIAL_WORDS)
             name = rng.choice((name, name.upper(), f"{word()}_{name}", f"{name}_{word()}"))
             sign, quote = rng.choice((" = ", "=", ": ", " ")), rng.choice(('"', "'", ""))
@@ -205,16 +234,18 @@ def train_forest(findings: Iterable[tuple[str, str, str, bool]] | None = None) -
 
 
 def candidates(text: str) -> list[tuple[int, int]]:
-    """Spans of 16 and more code characters, and of values assigned to a credential's name.
+    """Spans of 16 and more code characters, of passwords in URLs, and of values assigned to a credential's name.
 
     Full stops at the end belong to the sentence. Spans of the two kinds may overlap.
     """
     spans = {(m.start(), m.start() + len(value)) for m in CANDIDATE.finditer(text)
              if len(value := m[0].rstrip(".")) >= 16}
+    spans |= {m.span(1) for m in URL_PASSWORD.finditer(text)}
     assigned: list[tuple[int, int]] = []
     run, inner = 0, False  # end of the latest value without quotes, and whether a name in it has a value
     for match in ASSIGNMENT.finditer(text):
-        if not ASSIGNED_NAME.search(text[max(0, match.start() - AROUND):match.start()]):
+        name = ASSIGNED_NAME.search(text[max(0, match.start() - AROUND):match.start()])
+        if not name or not set(name_parts(name[0])).intersection(CREDENTIAL_WORDS):
             continue
         if match.end() < run:  # "key: token=value" has two readings; of more names the last counts
             whole = assigned.pop() if inner else assigned[-1]
@@ -246,7 +277,7 @@ def find_secrets(documents: DataFrame, forest: list[Tree]) -> DataFrame:
     value_sha256 (the value itself is not copied), probability and is_secret.
 
     NULL and empty texts have no candidates; repeated rows report theirs each time; a missing
-    doc_id stays missing. Other columns are ignored.
+    doc_id stays missing; an empty table gives no rows. Other columns are ignored.
     """
     names = ["doc_id", "start", "stop", "value_sha256", "probability"]
 
@@ -269,7 +300,8 @@ def find_secrets(documents: DataFrame, forest: list[Tree]) -> DataFrame:
 def mask_secrets(documents: DataFrame, forest: list[Tree]) -> DataFrame:
     """The documents with every secret in ``text`` replaced by a mark; no document is dropped.
 
-    ``n_chars``, where there is such a column, follows the new text.
+    ``n_chars``, where there is such a column, follows the new text. NULL texts stay NULL, repeated
+    rows are masked alike, and an empty table stays empty.
     """
     others = [c for c in documents.columns if c != "text"]
     packed = documents.select("text", F.struct(*others).alias("rest"))
