@@ -30,8 +30,8 @@ from tidymart.staging import stored
 
 WORDS = 5
 PERCENT = 80
-NEIGHBOURS = 6
-BUCKET_SHINGLES = 1 << 21
+NEIGHBOURS = 2
+BUCKET_SHINGLES = 1 << 20
 TAG_BITS = 36
 
 
@@ -183,9 +183,9 @@ def _prefixes(sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     return heads.select("grouped", "node"), stored(index, "prefix-index")
 
 
-def _reachable(percent: int) -> Column:
-    """Can sets x and y still link if this is the first shingle they share?"""
-    most = F.least(F.col("x.live") - F.col("x.place"), F.col("y.live") - F.col("y.place"))
+def _reachable(percent: int, first: bool) -> Column:
+    """Do sets x and y have enough shared shingles to link, also if this is the ``first`` they share?"""
+    most = F.least(*[F.col(f"{s}.live") - (F.col(f"{s}.place") if first else 0) for s in "xy"])
     return most * (100 + percent) >= (F.col("x.size") + F.col("y.size")) * percent
 
 
@@ -220,22 +220,23 @@ def _joined_sets(sets: DataFrame, percent: int) -> DataFrame:
     chains = members.select(F.col("node").alias("a"), F.lag("node").over(in_group).alias("b")).filter("b IS NOT NULL")
     here = F.struct("grouped", "size", "live", "place", "indexed", "low", "high")
     apart = ~((F.col("x.low") == F.col("x.high")) & (F.col("y.low") == F.col("y.high"))
-              & (F.col("x.low") == F.col("y.low"))) & _reachable(percent)
+              & (F.col("x.low") == F.col("y.low")))
     ids = F.col("x.grouped").alias("x"), F.col("y.grouped").alias("y")
 
     joined = members.select("node", F.col("node").alias("component"))
-    # First the set with the fewest shingles of its own, which is nearest to all others, and the
-    # neighbour in size. Then a few others, drawn anew for every shingle.
+    # First all members of a group meet the set with the fewest shingles of its own, which is nearest
+    # to most copies. Then groups meet their neighbour in size and others drawn anew for every shingle.
     by_size = Window.partitionBy("shingle").orderBy("size", "grouped")
     plainest = Window.partitionBy("shingle").orderBy(F.col("size") - F.col("live"), "grouped")
     by_chance = Window.partitionBy("shingle").orderBy(F.xxhash64("shingle", "grouped"))
-    near = F.array(F.first(here).over(plainest), F.lag(here).over(by_size))
-    others = F.array(*[F.lag(here, i + 1).over(by_chance) for i in range(NEIGHBOURS)])
-    for beside, more in ((near, chains), (others, chains.limit(0))):
+    plain = F.array(F.first(here).over(plainest))
+    others = F.array(F.lag(here).over(by_size), *[F.lag(here, i + 1).over(by_chance) for i in range(NEIGHBOURS)])
+    for beside, own, more in ((plain, members, chains), (others, heads, chains.limit(0))):
         mixed, _, _ = _still_apart(members, postings, joined)
         met = (mixed.select(here.alias("x"), beside.alias("beside"))
-               .select("x", F.explode("beside").alias("y")).filter(apart).select(*ids).filter("x <> y").distinct())
-        pairs = met.join(heads.toDF("x", "a"), "x").join(heads.toDF("y", "b"), "y").select("a", "b")
+               .select("x", F.explode("beside").alias("y"))
+               .filter(apart & _reachable(percent, first=False)).select(*ids).filter("x <> y").distinct())
+        pairs = met.join(own.toDF("x", "a"), "x").join(heads.toDF("y", "b"), "y").select("a", "b")
         links = _verified(pairs.unionByName(more), sets, percent)
         joined = connected_components(links.union(joined), "a", "b")
 
@@ -244,7 +245,7 @@ def _joined_sets(sets: DataFrame, percent: int) -> DataFrame:
     mixed = mixed.select("shingle", here.alias("x"))
     larger = F.struct("x.size", "x.grouped") > F.struct("y.size", "y.grouped")
     met = (mixed.join(mixed.filter("x.indexed").toDF("shingle", "y"), "shingle")
-           .filter(larger & apart).select(*ids).distinct())
+           .filter(larger & apart & _reachable(percent, first=True)).select(*ids).distinct())
     within = parts.filter("low <> high").select(F.col("grouped").alias("x"), F.col("grouped").alias("y"))
     pairs = (met.unionByName(within)
              .join(placed.toDF("x", "a", "of_a"), "x").join(placed.toDF("y", "b", "of_b"), "y")
