@@ -19,7 +19,7 @@ from tidymart.operators import quality
 from tidymart.operators.cleaners import _sql_date, with_clean_tables
 from tidymart.operators.transforms import union_by_name
 from tidymart.plans import analyses as an
-from tidymart.plans import customers
+from tidymart.plans import baskets, customers, history, keys, pseudonyms
 from tidymart.plans import load as _load
 from tidymart.plans import publish as _publish
 from tidymart.plans import reports
@@ -31,7 +31,7 @@ from tidymart.schemas import FOREIGN_KEYS, PRIMARY_KEYS, SOURCE_NAMES, SOURCE_OF
 from tidymart.session import ensure_checkpoint_dir
 from tidymart.session import warehouse_dir
 from tidymart.sources import jdbc as _jdbc
-from tidymart.sources.tables import Sources
+from tidymart.sources.tables import Sources, source_path
 from tidymart.sources.tables import check_sources as _check_sources
 from tidymart.sources.warehouse import Warehouse, new_run_id
 from tidymart.streaming import loads as _streams
@@ -493,6 +493,11 @@ def linked_customer_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     return customers.linked_customer_groups(star(spark, source_dir).orders)
 
 
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of products that the same customers buy, and how much more often than by chance."""
+    return baskets.products_bought_together(star(spark, source_dir).orders)
+
+
 def approx_distinct_users_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct buying customers per year and month (HyperLogLog++ sketches)."""
     s = star(spark, source_dir)
@@ -611,6 +616,41 @@ def build_sales_wide_table(spark: SparkSession, source_dir: str) -> DataFrame:
                                            warehouse(spark, source_dir))
 
 
+def _beside(spark: SparkSession, source_dir: str, name: str) -> Warehouse:
+    """A warehouse of its own for tables that must not replace those of the plain load."""
+    return Warehouse(spark, f"{warehouse(spark, source_dir).root}/{name}")
+
+
+def load_with_enforced_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load all six tables with merged dimension keys and a quarantine; the counts per table."""
+    return keys.load_with_enforced_keys(spark, Sources(spark, source_dir).raw,
+                                        _beside(spark, source_dir, "enforced"))
+
+
+def dimension_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the dimensions of two deliveries as two versions; what changed between them.
+
+    The second delivery lies in the same folder, each source as ``<name>_next``.
+    """
+    wh = _beside(spark, source_dir, "history")
+    first = history.publish_version(Sources(spark, source_dir).raw, wh)
+    second = history.publish_version(
+        lambda name: spark.read.schema(RAW_SCHEMAS[name]).parquet(source_path(source_dir, f"{name}_next")), wh)
+    return history.dimension_changes(spark, wh, first, second)
+
+
+def sales_wide_bucketed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the wide sales table and the sale times in matching buckets; return the sales."""
+    wh = warehouse(spark, source_dir)
+    name = "bucketed_" + hashlib.sha1(wh.root.encode()).hexdigest()[:8]
+    return spark.table(_publish.publish_bucketed_sales(spark, star(spark, source_dir), wh, name)[0])
+
+
+def publish_pseudonymised_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish order lines, customers and cards under fresh pseudonyms; return the order lines."""
+    return pseudonyms.publish_pseudonymised_sales(spark, star(spark, source_dir), warehouse(spark, source_dir))
+
+
 def export_star_schema_to_database(spark: SparkSession, source_dir: str) -> DataFrame:
     """The typed, keyed layout of the six tables for a relational copy (widths measured).
 

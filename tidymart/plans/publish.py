@@ -45,7 +45,7 @@ WIDE_COLUMNS = ["level_0", "date_timestamp", "time_period", "year", "month", "us
                 "product_quantity", "revenue"]
 
 
-def sales_wide(star: CleanStar) -> DataFrame:
+def sales_wide(star: CleanStar, columns: list[str] = WIDE_COLUMNS) -> DataFrame:
     """One row per sale with the columns of all five dimensions it joins to."""
     o = star.orders
     joined = (o.join(star.times.select("date_uuid", "date_timestamp", "time_period"),
@@ -63,7 +63,7 @@ def sales_wide(star: CleanStar) -> DataFrame:
         *[F.year("date_timestamp").cast("int").alias(c) if c == "year"
           else F.month("date_timestamp").cast("int").alias(c) if c == "month"
           else line_revenue("product_price", "product_quantity").alias(c) if c == "revenue"
-          else F.col(c) for c in WIDE_COLUMNS])
+          else F.col(c) for c in columns])
 
 
 def build_sales_wide_table(spark: SparkSession, star: CleanStar, warehouse: Warehouse,
@@ -80,6 +80,30 @@ def build_sales_wide_table(spark: SparkSession, star: CleanStar, warehouse: Ware
     return spark.read.parquet(path).select(*WIDE_COLUMNS)
 
 
+def publish_bucketed_sales(spark: SparkSession, star: CleanStar, warehouse: Warehouse, name: str,
+                           buckets: int | None = None) -> tuple[str, str]:
+    """Write the wide sales table and the sale times in matching buckets; return both table names.
+
+    Rows with the same ``date_uuid`` lie in the same bucket of both tables, so joining them on it
+    moves no rows between tasks. The tables are views of the session's catalog named after ``name``.
+    Each run writes to fresh folders and then points the views at them, so a rerun replaces both
+    tables and readers of the earlier ones are not disturbed.
+    """
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    run_id = new_run_id()
+    names = []
+    for kind, table in (("sales_wide", sales_wide(star, ["level_0", "date_uuid", *WIDE_COLUMNS[1:]])), ("sale_times", star.times)):
+        view = f"{name}_{kind}"
+        stored = f"{view}_{run_id.replace('-', '_').lower()}"
+        # Dealt out as the buckets are, each task writes one file.
+        (table.repartition(buckets, "date_uuid").write.bucketBy(buckets, "date_uuid").sortBy("date_uuid")
+         .option("path", warehouse.table_path(f"{kind}_bucketed", run_id)).saveAsTable(stored))
+        names.append((view, stored))
+    for view, stored in names:
+        spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {stored}")
+    return names[0][0], names[1][0]
+
+
 # Reference SQL (DuckDB) of the wide sales table, over cleaners.CLEAN_TABLES_SQL.
 SALES_WIDE_SQL = """
 SELECT o.level_0, dt.date_timestamp, dt.time_period,

@@ -149,5 +149,14 @@ class Warehouse:
             raise KeyError(f"table {name!r} has not been published under {self.root}")
         return self.spark.read.parquet(paths[name])
 
+    def version(self, name: str, run_id: str) -> DataFrame:
+        """A table as the run ``run_id`` published it, whatever was published since."""
+        published = self._read_or_none(f"{self.root}/_manifests", MANIFEST_SCHEMA)
+        found = [] if published is None else published.filter(
+            (F.col("table_name") == name) & (F.col("published_by") == run_id)).select("path").collect()
+        if not found:
+            raise KeyError(f"run {run_id} has not published {name!r} under {self.root}")
+        return self.spark.read.parquet(found[0][0])
+
     def has(self, name: str) -> bool:
         return name in self.current()
