@@ -222,7 +222,8 @@ def copy_groups(documents: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFra
 def distinct_documents(documents: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFrame:
     """The documents that stay (see :func:`copy_groups`), with all their columns.
 
-    The other columns travel with the text, so no join back to the table is needed.
+    The other columns travel with the text, so no join back to the table is needed. A NULL text
+    counts as empty and comes back as an empty text.
     """
     others = [c for c in documents.columns if c != "text"]
     carried = documents.select("doc_id", "text", F.struct(*others).alias("rest"))
