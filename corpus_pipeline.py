@@ -2,6 +2,9 @@
 
 Each stage takes (spark, docs, source_dir) and returns a DataFrame. :func:`run` writes what a
 stage returns as Parquet on the shared checkpoint storage and hands it to the next one.
+
+Every stage takes an empty table and gives one back. Documents are told apart by id and text, so a
+repeated doc_id loses nothing, and a row without a doc_id is a document like any other.
 """
 
 from __future__ import annotations
@@ -14,27 +17,27 @@ from tidymart.staging import stored
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents that fail the quality rules."""
+    """Drop documents that fail the quality rules; texts without words, NULL included, fail."""
     return quality.good_documents(docs, spark.read.parquet(f"{source_dir}/labels.parquet"))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep one document of each text."""
+    """Keep one document of each text; a NULL text counts as empty and comes back as an empty text."""
     return exact_dedup.distinct_documents(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
+    """Keep one document of each group of near copies; those without words or doc_id all stay."""
     return jaccard_join.without_near_duplicates(docs)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Mask secrets inside the texts; every document stays."""
+    """Mask secrets inside the texts; every document stays, and NULL texts stay NULL."""
     return secret_scan.mask_secrets(docs, secret_scan.train_forest())
 
 
 def pack(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Tokenize the documents and pack them into training sequences."""
+    """Tokenize the documents and pack them into training sequences; a NULL text counts as empty."""
     return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"))
 
 
