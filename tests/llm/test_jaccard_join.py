@@ -52,6 +52,7 @@ def test_matches_all_pairs(spark, monkeypatch):
     assert len({c for _, c in expected.values()}) < len(rows) - 80
     for shingles in (1 << 21, 100):
         monkeypatch.setattr("tidymart.llm.jaccard_join.BUCKET_SHINGLES", shingles)
+        monkeypatch.setattr("tidymart.llm.jaccard_join.PART_TEXTS", shingles)
         assert by_id(near_duplicates(documents(spark, rows)), "n_shingles", "component_id") == expected
 
 

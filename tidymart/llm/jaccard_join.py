@@ -32,6 +32,7 @@ WORDS = 5
 PERCENT = 80
 NEIGHBOURS = 2
 BUCKET_SHINGLES = 1 << 20
+PART_TEXTS = 1 << 15
 TAG_BITS = 36
 
 
@@ -116,29 +117,58 @@ def _deal_out(words: int, bits: int):
     return deal_out
 
 
-def _count_shared(bucket: pa.Table) -> pa.Table:
-    """How many shingles of this bucket each text shares with another, and those known before."""
-    read = lambda column, kind: np.frombuffer(b"".join(bucket.column(column).to_pylist()), kind)
-    keys = np.unique(read("keys", np.uint64))  # copies of a text count once
-    first = np.flatnonzero(np.diff(keys >> np.uint64(TAG_BITS), prepend=np.uint64(1 << 63)))
-    times = np.diff(first, append=len(keys))
-    tags = keys[np.repeat(times > 1, times)] & np.uint64((1 << TAG_BITS) - 1)
-    tags, shared = np.unique(tags[tags > 1], return_counts=True)
-    before, known = read("tags", np.int64), read("known", np.int64)
-    return pa.table({"tag": np.concatenate([tags.astype(np.int64), before]),
-                     "shared": np.concatenate([shared, np.zeros(len(before), np.int64)]),
-                     "known": pa.array(np.concatenate([np.zeros(len(tags), np.int64), known]),
-                                       mask=np.arange(len(tags) + len(before)) < len(tags))})
+def _dealt(part: np.ndarray, columns: dict[str, np.ndarray]) -> pa.Table:
+    """One row for each part, with its share of every column as bytes."""
+    order = np.argsort(part, kind="stable")
+    found, starts = np.unique(part[order], return_index=True)
+    cut = lambda values: pa.array([piece.tobytes() for piece in np.split(values[order], starts[1:])][:len(found)], pa.binary())
+    return pa.table({"part": pa.array(found.astype(np.int32)), **{name: cut(values) for name, values in columns.items()}})
+
+
+def _joined(table: pa.Table, column: str, kind: type = np.int64) -> np.ndarray:
+    return np.frombuffer(b"".join(table.column(column).to_pylist()), kind)
+
+
+def _count_shared(parts: int):
+    """How many shingles of a bucket each text shares with another, and those known before (else -1).
+
+    Counts go on in ``parts`` parts by tag, so that a text with shingles in many buckets does not
+    become as many rows.
+    """
+    def count(bucket: pa.Table) -> pa.Table:
+        keys = np.unique(_joined(bucket, "keys", np.uint64))  # copies of a text count once
+        first = np.flatnonzero(np.diff(keys >> np.uint64(TAG_BITS), prepend=np.uint64(1 << 63)))
+        times = np.diff(first, append=len(keys))
+        tags = keys[np.repeat(times > 1, times)] & np.uint64((1 << TAG_BITS) - 1)
+        tags, shared = np.unique(tags[tags > 1], return_counts=True)
+        before = _joined(bucket, "tags")
+        every = np.concatenate([tags.astype(np.int64), before])
+        return _dealt(every % parts, {
+            "tags": every, "shared": np.concatenate([shared.astype(np.int64), np.zeros_like(before)]),
+            "known": np.concatenate([np.full(len(tags), -1), _joined(bucket, "known")])})
+
+    return count
+
+
+def _add_up(part: pa.Table) -> pa.Table:
+    """Shared shingles of each text. One is alone in a slice of its text at least, and counted in its
+    bucket, or known in every slice of the text: the least of those counts has it."""
+    tags, at = np.unique(_joined(part, "tags"), return_inverse=True)
+    known = _joined(part, "known")
+    least = np.full(len(tags), np.iinfo(np.int64).max)
+    np.minimum.at(least, at[known >= 0], known[known >= 0])
+    shared = np.bincount(at, _joined(part, "shared"), len(tags)).astype(np.int64)
+    return pa.table({"tag": tags, "shared": shared + np.where(least == np.iinfo(np.int64).max, 0, least)})
 
 
 def _linkable(texts: DataFrame, described: DataFrame, words: int, percent: int) -> DataFrame:
     """(node, shingles) of the texts that share enough shingles with others to link with one."""
-    total = described.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
+    total, count = described.agg(F.coalesce(F.sum("n_shingles"), F.lit(0)), F.count("*")).first()
     bits = max(0, int(total // BUCKET_SHINGLES).bit_length())
-    # A shingle is alone in one slice at least, and counted there, or known in every slice of its text.
     shared = (texts.mapInArrow(_deal_out(words, bits), "bucket int, keys binary, tags binary, known binary")
-              .groupBy("bucket").applyInArrow(_count_shared, "tag long, shared long, known long")
-              .groupBy("tag").agg((F.sum("shared") + F.coalesce(F.min("known"), F.lit(0))).alias("shared")))
+              .groupBy("bucket").applyInArrow(_count_shared(count // PART_TEXTS + 1),
+                                              "part int, tags binary, shared binary, known binary")
+              .groupBy("part").applyInArrow(_add_up, "tag long, shared long"))
     nodes = (described.filter("n_shingles > 0").groupBy("node", "tag", "n_shingles")
              .agg(F.min(F.struct("doc_id", "text_hash")).alias("row"))
              .join(shared, "tag").filter(F.col("shared") * 100 >= F.col("n_shingles") * percent))
