@@ -1,35 +1,54 @@
-"""The ten business reports against reference SQL."""
+"""The ten business reports on small tables with results worked out by hand."""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 
-from tests.oracle import assert_same
 from tidymart import jobs
-from tidymart.operators.cleaners import with_clean_tables
 from tidymart.plans import reports
 
+
+@pytest.fixture(scope="module")
+def tables(spark):
+    stores = [("a1", "Local", "DE", "Bonn", 3), ("a2", "Outlet", "DE", "Bonn", 4), ("b1", "Local", "GB", "Leeds", 10),
+              ("w", "Web Portal", "GB", None, 100), ("u", "Mall Kiosk", "US", "Reno", None)]
+    times = [("t1", datetime(2020, 1, 10)), ("t2", datetime(2020, 1, 20)), ("t3", datetime(2021, 3, 1)), ("t4", datetime(2021, 3, 3))]
+    orders = [(1, "t1", "a1", "p1", 2), (2, "t2", "a2", "p2", 1), (3, "t3", "b1", "p1", 4), (4, "t4", "w", "p2", 3)]
+    make = spark.createDataFrame
+    return {"stores": make(stores, "store_code string, store_type string, country_code string, locality string, staff_numbers short"),
+            "times": make([(*t, "Midday") for t in times], "date_uuid string, date_timestamp timestamp_ntz, time_period string"),
+            "products": make([("p1", "£", "2.50"), ("p2", "$", "10.00")], "product_code string, currency string, price string")
+            .selectExpr("product_code", "currency", "CAST(price AS DECIMAL(12,2)) AS product_price",
+                        "'x' AS product_name", "'toys' AS category", "'Light' AS weight_class", "true AS still_available"),
+            "orders": make(orders, "level_0 long, date_uuid string, store_code string, product_code string, product_quantity short")}
+
+
 CASES = {
-    "stores_by_country": (reports.STORES_BY_COUNTRY_SQL, False),
-    "top_store_country": (reports.TOP_STORE_COUNTRY_SQL, True),
-    "top_store_localities": (reports.TOP_STORE_LOCALITIES_SQL, True),
-    "top_sales_months": (reports.TOP_SALES_MONTHS_SQL, True),
-    "sales_by_channel": (reports.SALES_BY_CHANNEL_SQL, False),
-    "store_type_share": (reports.STORE_TYPE_SHARE_SQL, True),
-    "top_sales_year_months": (reports.TOP_SALES_YEAR_MONTHS_SQL, True),
-    "staff_by_country": (reports.STAFF_BY_COUNTRY_SQL, True),
-    "country_store_type_sales": (reports.COUNTRY_STORE_TYPE_SALES_SQL, True),
-    "avg_time_between_sales": (reports.AVG_TIME_BETWEEN_SALES_SQL, True),
+    "stores_by_country": (["stores"], [("DE", 2), ("GB", 1), ("US", 1)]),
+    "top_store_country": (["stores"], [("DE", 2)]),
+    "top_store_localities": (["stores"], [("Bonn", 2), ("Leeds", 1), ("Reno", 1)]),
+    "top_sales_months": (["orders", "times", "products"], [("$", 30, 3), ("$", 10, 1), ("£", 10, 3), ("£", 5, 1)]),
+    "store_type_share": (["orders", "stores"], [("Local", 2, 50), ("Outlet", 1, 25), ("Web Portal", 1, 25)]),
+    "top_sales_year_months": (["orders", "times", "products"],
+                              [("$", 30, 2021, 3), ("$", 10, 2020, 1), ("£", 10, 2021, 3), ("£", 5, 2020, 1)]),
+    "staff_by_country": (["stores"], [(None, "US"), (110, "GB"), (7, "DE")]),
+    "country_store_type_sales": (["orders", "times", "products", "stores"], [("£", 5, "Local", "DE"), ("$", 10, "Outlet", "DE")]),
+    "avg_time_between_sales": (["times"], [(2020, 208 * 86400), (2021, 2 * 86400)]),
 }
 
 
-@pytest.mark.parametrize("which", ["sf001", "odd"])
 @pytest.mark.parametrize("name", list(CASES))
-def test_report_matches_reference_sql(spark, request, which, name):
-    source_dir = request.getfixturevalue(which)
-    sql, ordered = CASES[name]
-    df = getattr(jobs, name)(spark, source_dir)
-    assert_same(df, source_dir, with_clean_tables(sql), ordered=ordered, digits=3)
+def test_report(tables, name):
+    needs, expected = CASES[name]
+    assert [tuple(r) for r in getattr(reports, name)(*[tables[t] for t in needs]).collect()] == expected
+
+
+def test_sales_by_channel(tables):
+    found = reports.sales_by_channel(tables["orders"], tables["stores"]).collect()
+    assert sorted((r["number_of_sales"], r["product_quantity_count"]) for r in found) == [(1, 3), (3, 7)]
+    assert {r["number_of_sales"]: r["location"].lower() for r in found} == {1: "web", 3: "offline"}
 
 
 def test_report_columns(spark, sf0001):

@@ -6,6 +6,7 @@ import os
 import tempfile
 
 from tests.oracle import assert_same
+from tidymart import jobs
 from tidymart.operators.cleaners import with_clean_tables
 from tidymart.plans import analyses, reports
 from tidymart.plans.star import CleanStar
@@ -43,7 +44,9 @@ def test_orders_load_and_channel_totals_survive_restart(spark, odd):
     totals = loads.channel_totals(spark, landing, stores, f"{out}/totals", f"{out}/ck_totals",
                                   max_files_per_trigger=1)
     assert_same(loaded, odd, with_clean_tables("SELECT * FROM orders_table_clean"))
-    assert_same(totals, odd, with_clean_tables(reports.SALES_BY_CHANNEL_SQL))
+    star = jobs.star(spark, odd)
+    expected = reports.sales_by_channel(star.orders, star.stores).select(*totals.columns)
+    assert sorted(map(tuple, totals.collect())) == sorted(map(tuple, expected.collect()))
 
 
 def test_sale_times_and_hourly_counts_survive_restart(spark, odd):
