@@ -10,7 +10,7 @@ from collections import Counter
 import numpy as np
 
 from tests.llm.documents import by_id, documents
-from tidymart.llm.language_model import log_sums, sample_words, score_documents, train
+from tidymart.llm.language_model import Model, log_sums, normalise, score_documents, train, train_on_pairs
 
 
 def tokens(text):
@@ -75,11 +75,23 @@ def test_words_beyond_the_most_frequent_predict_each_other(spark):
     assert found[1000][0] == found[1001][0] == 6 and gains[0] > gains[1] + 2
 
 
-def test_small_vocabularies_are_normalised_exactly_and_large_ones_nearly():
+def test_probabilities_over_large_vocabularies_add_up_to_one(spark):
     rng = np.random.default_rng(4)
-    times, vectors, word = rng.pareto(1, 20_000) * 20 + 20, rng.normal(0, 0.3, (20_000, 8)), rng.normal(0, 0.5, (3, 8))
-    exact = log_sums(word, vectors, np.log(times))
-    for count, error in ((20_000, 1e-9), (4096, 0.02)):
-        drawn, more = sample_words(times, count)
-        assert len(drawn) <= count and np.allclose(
-            log_sums(word, vectors[drawn], np.log(times[drawn]) + more), exact, atol=error)
+    contexts, targets = (rng.normal(0, 0.5, (6000, 8)).astype(np.float32) for _ in range(2))
+    model = Model(np.arange(5999), np.ones(6000), contexts, targets, normalise(spark, contexts, targets))
+    for context in (0, 17, 5998):
+        logs = model.log_probability(np.full(6000, context), np.arange(6000))
+        assert math.isclose(np.exp(logs).sum(), 1, abs_tol=1e-5)
+
+
+def test_all_words_learn_which_words_follow_them(spark):
+    """Word i is followed by word i + 1 or i + 2; no frequent words help."""
+    rng = np.random.default_rng(5)
+    walks = np.cumsum(rng.integers(1, 3, (40, 5000)), axis=1) % 50
+    tokens = spark.createDataFrame([(bytearray(w.astype(np.int32).tobytes()),) for w in walks], "tokens binary").repartition(4)
+    times = np.append(np.bincount(walks.ravel(), minlength=50), 0)
+    contexts = np.column_stack([rng.normal(0, 0.3, (51, 24)), np.ones(51)]).astype(np.float32)
+    targets = np.column_stack([np.zeros((51, 24)), np.log((times + 0.5) / times.sum())]).astype(np.float32)
+    contexts, targets = train_on_pairs(tokens, contexts, targets, times)
+    chance = np.exp(contexts @ targets.T - log_sums(contexts, targets)[:, None])
+    assert min(chance[i, (i + 1) % 50] + chance[i, (i + 2) % 50] for i in range(50)) > 0.5

@@ -1,25 +1,29 @@
 """Log-probabilities of whole texts from a log-bilinear model over all but the rarest words.
 
 The model predicts each token from the latest word of its vocabulary before it:
-``score = context_vector . target_vector + bias``, normalised over the vocabulary, which holds
-every word seen ``LEAST_TIMES`` times and so grows with the corpus, the end of a text, and one
-class for the rarest words. Within that class words follow their smoothed counts.
-
-Training has three steps, each over all neighbouring pairs of the training documents:
-noise-contrastive estimation gives vectors to the most frequent words; with these as contexts
-every word gets its target vector and bias; against sampled noise words every word then gets its
-context vector. For the last two steps a word needs only the sum of its neighbours' vectors,
-which Spark adds up, and each word is fitted on its own. Only the finished vectors are gathered.
+``score = context_vector . target_vector + bias``, normalised over the whole vocabulary: every
+word seen often enough, the end of a text, and one class for the rarest words. Within that class
+words follow their smoothed counts.
+
+All vectors are trained by noise-contrastive estimation. The most frequent words come first, from
+their pair counts; they give every word its start. Then tasks go over all neighbouring pairs of
+the training documents, each with a copy of the model, and the copies are averaged, weighted by how
+often a task saw each word.
+
+A vocabulary word makes up at least ``1 / (SHARE * sqrt(tokens))`` of all tokens, so there are at most
+``SHARE * sqrt(tokens)`` of them. The model that every task gets grows with the square root of the
+corpus, and normalising all contexts over all words costs time in proportion to the corpus.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -32,30 +36,33 @@ DIMENSIONS = 24
 NOISE = 10
 STEPS = 300
 LEAST_TIMES = 20
-NOISE_WORDS = 512
-NORMALISING_WORDS = 4096
-SHRINKAGE = 5.0
-NEWTON_STEPS = 5
+SHARE = 64
+TASK_TOKENS = 1 << 22
+PAIRS = 4096  # in a training step
+NOISE_WORDS = 64  # drawn for a training step, together worth NOISE words for each pair
+RATE = 0.1
 END = xxh3_64_intdigest(b"\n")  # no word has a line feed
 
 
 @dataclass
 class Model:
-    """Vectors, biases and counts by vocabulary position; the last target is the class of rare words."""
+    """Vectors and counts by vocabulary position; the last row is the class of rare words.
+
+    The last number of a target vector is its bias, and that of a context vector is 1.
+    """
 
     words: np.ndarray  # sorted hashes
     times: np.ndarray
     contexts: np.ndarray
-    normalisers: np.ndarray  # natural logarithm, one for each context
     targets: np.ndarray
-    bias: np.ndarray
+    normalisers: np.ndarray  # natural logarithm, one for each context
 
     def log_probability(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Natural log-probability of each target after its context."""
         found = np.empty(len(targets))
         for i in range(0, len(targets), 1 << 16):
             c, t = contexts[i:i + (1 << 16)], targets[i:i + (1 << 16)]
-            found[i:i + len(c)] = np.einsum("ij,ij->i", self.contexts[c], self.targets[t]) + self.bias[t] - self.normalisers[c]
+            found[i:i + len(c)] = np.einsum("ij,ij->i", self.contexts[c], self.targets[t]) - self.normalisers[c]
         return found
 
 
@@ -118,108 +125,104 @@ def _count_pairs(classes: np.ndarray):
     return count
 
 
-def _add_neighbours(vectors: np.ndarray, others: int, of_targets: bool):
-    """For each word of a slice its count and the sum of its neighbours' vectors.
-
-    The neighbours are the contexts of a target, or the targets of a context; ``vectors`` has
-    a row for each vocabulary position.
-    """
-    columns = np.ascontiguousarray(vectors.T)
-
-    def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for contexts, targets in _numbered(batches, others):
-            own, neighbours = (targets, contexts) if of_targets else (contexts, targets)
-            words, at, times = np.unique(own, return_inverse=True, return_counts=True)
-            sums = [np.bincount(at, column[neighbours], len(words)) for column in columns]
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (words.astype(np.int64), times, *sums)],
-                                             ["word", "times", *(f"sum{i}" for i in range(len(sums)))])
-
-    return add
-
-
-def fit_words(sums: np.ndarray, times: np.ndarray, start: np.ndarray, vectors: np.ndarray,
-              log_weights: np.ndarray) -> np.ndarray:
-    """The most likely vector of each word, given the sum of its neighbours' vectors.
-
-    Neighbours are drawn in proportion to ``exp(log_weights + vectors . word)``. Words with few
-    neighbours stay near ``start``. The likelihood has one maximum, which Newton steps approach.
-    """
-    size = vectors.shape[1]
-    squares = (vectors[:, :, None] * vectors[:, None, :]).reshape(len(vectors), -1)
-    found = start.copy()
-    for _ in range(NEWTON_STEPS):
-        share = found @ vectors.T + log_weights
-        share = np.exp(share - share.max(1, keepdims=True))
-        share /= share.sum(1, keepdims=True)
-        mean = share @ vectors
-        spread = (share @ squares).reshape(-1, size, size) - mean[:, :, None] * mean[:, None, :]
-        slope = sums - times[:, None] * mean - SHRINKAGE * (found - start)
-        step = np.linalg.solve(times[:, None, None] * spread + SHRINKAGE * np.eye(size, dtype=np.float32),
-                               slope[:, :, None])[:, :, 0]
-        # Far steps leave the region where the curvature holds.
-        found += step * np.minimum(1, 2 / np.maximum(np.abs(step @ vectors.T).max(1), 1e-9))[:, None]
+def _add_rows(rows: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different places in order, and the sum of the rows at each."""
+    order = np.argsort(places, kind="stable")
+    places = places[order]
+    first = np.flatnonzero(np.diff(places, prepend=-1))
+    return places[first], np.add.reduceat(rows[order], first, axis=0)
+
+
+class Trainer:
+    """One task's copy of the model, improved pair by pair."""
+
+    def __init__(self, contexts: np.ndarray, targets: np.ndarray, times: np.ndarray):
+        self.vectors = contexts.copy(), targets.copy()
+        self.squares = np.zeros_like(contexts), np.zeros_like(targets)
+        chance = (times + 0.5) / (times + 0.5).sum()
+        self.log_noise = np.log(NOISE * chance).astype(np.float32)
+        self.ends = np.cumsum(chance)
+        self.seen = np.zeros(len(times), np.int64)
+        self.rng = np.random.default_rng(0)
+
+    def learn(self, contexts: np.ndarray, targets: np.ndarray) -> None:
+        """Tell the given pairs, in random order, from words drawn by frequency."""
+        self.seen += np.bincount(targets, minlength=len(self.seen))
+        order = self.rng.permutation(len(targets))
+        for i in range(0, len(order), PAIRS):
+            self._step(contexts[order[i:i + PAIRS]], targets[order[i:i + PAIRS]])
+
+    def _step(self, contexts: np.ndarray, targets: np.ndarray) -> None:
+        drawn = np.minimum(np.searchsorted(self.ends, self.rng.random(NOISE_WORDS)), len(self.ends) - 1)
+        before, after, noise = self.vectors[0][contexts], self.vectors[1][targets], self.vectors[1][drawn]
+        real = 1 / (1 + np.exp(np.einsum("ij,ij->i", before, after) - self.log_noise[targets]))[:, None]
+        false = -(NOISE / NOISE_WORDS) / (1 + np.exp(self.log_noise[drawn] - before @ noise.T))
+        context_slopes = real * after + false @ noise
+        context_slopes[:, -1] = 0  # stays 1, for the bias
+        target_slopes = np.concatenate([real * before, false.T @ before])
+        for values, squares, slopes, places in (
+                (self.vectors[0], self.squares[0], context_slopes, contexts),
+                (self.vectors[1], self.squares[1], target_slopes, np.concatenate([targets, drawn]))):
+            at, slope = _add_rows(slopes, places)
+            squares[at] += slope ** 2
+            values[at] += RATE * slope / np.sqrt(squares[at] + 1)
+
+
+def log_sums(contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """log(sum(exp(context . target))) over all targets, for each context."""
+    found = np.empty(len(contexts))
+    rows = max(1, (1 << 23) // len(targets))
+    for i in range(0, len(contexts), rows):
+        scores = contexts[i:i + rows] @ targets.T
+        most = scores.max(1)
+        found[i:i + rows] = most + np.log(np.exp(scores - most[:, None]).sum(1, dtype=float))
     return found
 
 
-def log_sums(words: np.ndarray, vectors: np.ndarray, log_weights: np.ndarray) -> np.ndarray:
-    """log(sum(exp(log_weights + vectors . word))) for each word."""
-    scores = words @ vectors.T + log_weights
-    most = scores.max(1)
-    return most + np.log(np.exp(scores - most[:, None]).sum(1))
-
+def train_on_pairs(tokens: DataFrame, contexts: np.ndarray, targets: np.ndarray,
+                   times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Train copies of the model side by side on all pairs and return their average.
 
-def sample_words(times: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Up to ``count`` positions drawn by frequency, and log(1 / chance) of each.
-
-    Words frequent enough are always drawn, and all words are if there are no more than ``count``.
+    ``tokens`` holds slices of texts as vocabulary positions. Words that no task sees keep their start.
     """
-    if len(times) <= count:
-        return np.arange(len(times)), np.zeros(len(times), np.float32)
-    size = np.maximum(times, 1).astype(float)
-    chance = np.zeros(len(size))
-    while True:
-        sure = chance >= 1
-        chance = np.where(sure, 1, size * (count - sure.sum()) / size[~sure].sum())
-        if (chance >= 1).sum() == sure.sum():
-            break
-    order = np.random.default_rng(0).permutation(len(size))
-    ends = np.floor(np.cumsum(chance[order]) + 0.5 - 1e-9)
-    drawn = np.sort(order[np.diff(ends, prepend=0) > 0])
-    return drawn, -np.log(chance[drawn]).astype(np.float32)
-
-
-def _fit(tokens: DataFrame, neighbours: np.ndarray, others: int, of_targets: bool, start: np.ndarray,
-         classes: np.ndarray, vectors: np.ndarray, log_weights: np.ndarray, normalising: tuple) -> tuple[np.ndarray, np.ndarray]:
-    """Fit all words in Spark: their vectors, and log_sums over ``normalising``."""
-    size = neighbours.shape[1]
-    names = [f"sum{i}" for i in range(size)]
-
-    def fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    width = contexts.shape[1]
+    names = [f"v{i}" for i in range(2 * width)]
+
+    def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trainer = Trainer(contexts, targets, times)
+        for pair in _numbered(batches, len(times) - 1):
+            trainer.learn(*pair)
+        seen = np.flatnonzero(trainer.seen)
+        for at in np.array_split(seen, len(seen) // 10_000 + 1):
+            weighted = np.hstack([v[at] for v in trainer.vectors]) * trainer.seen[at, None].astype(np.float32)
+            yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(trainer.seen[at]), *map(pa.array, weighted.T.copy())],
+                                             ["word", "times", *names])
+
+    tasks = int(times.sum()) // TASK_TOKENS + 1
+    found = (tokens.coalesce(tasks).mapInArrow(learn, "word long, times long, " + ", ".join(f"{c} float" for c in names))
+             .groupBy("word").agg(*((F.sum(c) / F.sum("times")).cast("float").alias(c) for c in names)).toArrow())
+    both = np.hstack([contexts, targets])
+    if found.num_rows:
+        both[found.column("word").to_numpy()] = np.column_stack([found.column(c).to_numpy() for c in names])
+    return np.ascontiguousarray(both[:, :width]), np.ascontiguousarray(both[:, width:])
+
+
+def normalise(spark: SparkSession, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """:func:`log_sums` of all contexts, shared out over Spark's tasks."""
+    def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i in range(0, batch.num_rows, 2048):
-                part = batch.slice(i, 2048)
-                word, times = (part.column(c).to_numpy() for c in ("word", "times"))
-                sums = np.column_stack([part.column(c).to_numpy() for c in names]).astype(np.float32)
-                found = fit_words(sums, times.astype(np.float32), start[classes[word]], vectors, log_weights)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(word), pa.array([row.tobytes() for row in found], pa.binary()),
-                     pa.array(log_sums(found, *normalising).astype(float))], ["word", "vector", "log_sum"])
-
-    rows = (tokens.mapInArrow(_add_neighbours(neighbours, others, of_targets),
-                              "word long, times long, " + ", ".join(f"{c} double" for c in names))
-            .groupBy("word").agg(F.sum("times").alias("times"), *(F.sum(c).alias(c) for c in names))
-            .mapInArrow(fit, "word long, vector binary, log_sum double").toArrow())
-    found, logs = start[classes], log_sums(start, *normalising)[classes]
-    if rows.num_rows:
-        word = rows.column("word").to_numpy()
-        found[word] = np.frombuffer(b"".join(rows.column("vector").to_pylist()), np.float32).reshape(-1, size)
-        logs[word] = rows.column("log_sum").to_numpy()
-    return found, logs
+            at = batch.column("id").to_numpy()
+            yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(log_sums(contexts[at], targets))], ["id", "log_sum"])
+
+    tasks = len(contexts) * len(targets) // (1 << 28) + 1
+    rows = spark.range(0, len(contexts), 1, tasks).mapInArrow(add, "id long, log_sum double").toArrow()
+    found = np.empty(len(contexts))
+    found[rows.column("id").to_numpy()] = rows.column("log_sum").to_numpy()
+    return found
 
 
 def _train_model(training: DataFrame, words: np.ndarray, times: np.ndarray, frequent: np.ndarray, rare_times: int) -> Model:
     """Train on all pairs. ``words`` is the sorted vocabulary, ``frequent`` its sorted first words."""
-    others = len(words)
     tokens = stored(training.mapInArrow(_number_words(words), "tokens binary"), "word-numbers")
     classes = np.append(_find(frequent, words), len(frequent))
     size = len(frequent) + 1
@@ -227,18 +230,16 @@ def _train_model(training: DataFrame, words: np.ndarray, times: np.ndarray, freq
         .groupBy("pair").agg(F.sum("times").alias("times")).toPandas()
     pairs = np.zeros(size * size)
     pairs[found["pair"].to_numpy(np.int64)] = found["times"].to_numpy(np.int64)
-    pairs = pairs.reshape(size, size)
-    contexts, targets, bias = (v.astype(np.float32) for v in train_vectors(pairs))
+    first_contexts, first_targets, bias = train_vectors(pairs.reshape(size, size))
 
-    seen = np.log(pairs.sum(1) + 1e-3) - log_sums(contexts, targets, bias)
-    seen = seen.astype(np.float32)
-    all_targets, logs = _fit(tokens, contexts[classes], others, True, targets, classes, contexts, seen, (contexts, seen))
+    # Words of one class share its bias by their counts and start a little apart.
     all_times = np.append(times, rare_times)
-    all_bias = (np.log(all_times + 0.5) - logs).astype(np.float32)
-    noise, normalising = ((all_targets[at], all_bias[at] + more) for at, more in (
-        sample_words(all_times, count) for count in (NOISE_WORDS, NORMALISING_WORDS)))
-    all_contexts, normalisers = _fit(tokens, all_targets, others, False, contexts, classes, *noise, normalising)
-    return Model(words, times, all_contexts, normalisers, all_targets, all_bias)
+    share = np.log((all_times + 0.5) / np.bincount(classes, all_times + 0.5)[classes])
+    apart = np.random.default_rng(0).normal(0, 0.1, (len(classes), DIMENSIONS))
+    contexts = np.column_stack([first_contexts[classes] + apart, np.ones(len(classes))]).astype(np.float32)
+    targets = np.column_stack([first_targets[classes], bias[classes] + share]).astype(np.float32)
+    contexts, targets = train_on_pairs(tokens, contexts, targets, all_times)
+    return Model(words, all_times, contexts, targets, normalise(training.sparkSession, contexts, targets))
 
 
 def train_vectors(pairs: np.ndarray, dimensions: int = DIMENSIONS, noise: int = NOISE,
@@ -284,7 +285,7 @@ def _score(model: Model, counted: np.ndarray, times: np.ndarray):
     names = ["doc_id", "held_out", "n_tokens", "n_counted", "n_other", "count_log", "class_log", "model_log", "rare"]
     log_times = np.append(np.log10(times + 0.5), 0.0)
     others = len(model.words)
-    model_times = np.append(np.log10(model.times + 0.5), 0.0)
+    model_times = np.append(np.log10(model.times[:-1] + 0.5), 0.0)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -313,9 +314,9 @@ def score_documents(documents: DataFrame, classes: int = CLASSES,
     end with one end token. Returns doc_id, held_out, n_tokens, n_known (tokens seen in
     training), train_tokens, base_score (smoothed single-word counts) and score, both as
     log10 of the text's probability. NULL texts are just the end token; a missing doc_id is
-    not held out; repeated rows count each time. The model knows every word seen ``least_times``
-    times and the ``classes`` most frequent ones, which are trained first. ``counted_words``
-    bounds the counts sent to every task; other counts are joined in Spark.
+    not held out; repeated rows count each time. The model knows the ``classes`` most frequent
+    words, which are trained first, and every word seen ``least_times`` times (more often in a corpus
+    of over 1.6 million tokens, see the module's text). ``counted_words`` bounds the counts sent to every task; other counts are joined in Spark.
     """
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1, F.lit(False))
     texts = documents.select("doc_id", "text", held_out.alias("held_out"))
@@ -328,7 +329,7 @@ def score_documents(documents: DataFrame, classes: int = CLASSES,
     times = frequent["times"].to_numpy(np.int64)
     end = np.uint64(END)
     first = np.unique(np.append(words[:classes - 1], end))
-    known = counts.filter((F.col("times") >= least_times)
+    known = counts.filter((F.col("times") >= max(least_times, isqrt(total) // SHARE))
                           | F.col("word").isin(first.view(np.int64).tolist())).toPandas()
     own = known["word"].to_numpy(np.int64).view(np.uint64)
     own_times = known["times"].to_numpy(np.int64)
