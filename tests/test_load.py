@@ -59,9 +59,8 @@ def test_selected_tables_leave_others_untouched(spark, sf0001):
     after = wh.current()
     assert [r.table_name for r in audit.collect()] == ["orders_table"]
     assert audit.first().orphan_rows is not None
-    assert after["orders_table"] != before["orders_table"]
-    assert {k: v for k, v in after.items() if k != "orders_table"} == \
-        {k: v for k, v in before.items() if k != "orders_table"}
+    assert after.keys() == before.keys()
+    assert {k for k in after if after[k] != before[k]} == {"orders_table", "orders_table_widths"}
     assert load.load_tables(spark, raw, wh, []).count() == 0
 
 

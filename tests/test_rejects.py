@@ -37,3 +37,15 @@ def test_rules_are_named(spark, odd):
     assert rules <= {"duplicate", "all_null", "email_without_at", "expiry_without_slash",
                      "unknown_store_type", "price_without_currency", "incomplete_sale_time"}
     assert "duplicate" in rules
+
+
+@pytest.mark.parametrize("which", ["sf0001", "odd"])
+def test_counts_by_rule_account_for_every_dropped_row(spark, request, which):
+    source_dir = request.getfixturevalue(which)
+    src = Sources(spark, source_dir)
+    star = CleanStar(src.raw)
+    found = jobs.cleaning_rejects_by_rule(spark, source_dir).collect()
+    assert len(found) == 15 and len({(r["table_name"], r["rule"]) for r in found}) == 15
+    for t in TARGET_NAMES:
+        dropped = sum(r["rows_dropped"] for r in found if r["table_name"] == SOURCE_OF[t])
+        assert src.raw(SOURCE_OF[t]).count() == star.table(t).count() + dropped, t

@@ -20,10 +20,12 @@ from tidymart.operators.cleaners import _sql_date, with_clean_tables
 from tidymart.operators.transforms import union_by_name
 from tidymart.plans import analyses as an
 from tidymart.plans import baskets, customers, history, keys, pseudonyms
+from tidymart.plans import export as _export
 from tidymart.plans import load as _load
 from tidymart.plans import publish as _publish
 from tidymart.plans import reports
 from tidymart.plans.rejects import cleaning_rejects as _rejects
+from tidymart.plans.rejects import cleaning_rejects_by_rule as _rejects_by_rule
 from tidymart.plans.star import CleanStar
 from tidymart.plans.star import PublishedStar
 from tidymart.schemas import CLEAN_SCHEMAS, RAW_SCHEMAS
@@ -667,6 +669,12 @@ def export_star_schema_to_database(spark: SparkSession, source_dir: str) -> Data
     return _jdbc.export_plan(tables)
 
 
+def database_export_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish how the six tables would be declared in a database, with the statements; return the columns."""
+    s = star(spark, source_dir)
+    return _export.publish_export_plan(spark, {t: s.table(t) for t in TARGET_NAMES}, warehouse(spark, source_dir))
+
+
 # ---- streaming ----
 
 
@@ -726,3 +734,9 @@ def cleaning_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every raw row the six cleaners drop, with the rule that dropped it."""
     src = Sources(spark, source_dir)
     return union_by_name([_rejects(t, src.raw(SOURCE_OF[t])) for t in TARGET_NAMES])
+
+
+def cleaning_rejects_by_rule(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many rows each cleaning rule drops from each raw table, zeros included."""
+    src = Sources(spark, source_dir)
+    return union_by_name([_rejects_by_rule(t, src.raw(SOURCE_OF[t])) for t in TARGET_NAMES])

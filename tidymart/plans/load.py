@@ -1,10 +1,11 @@
 """The load: six raw sources cleaned, checked and published as a star schema.
 
 For each chosen table: read the source (or its raw snapshot), clean it, and stage it
-in a fresh folder while two ``Observation``s count rows before and after cleaning in
-the same job. Then, from the staged copies (not by recomputing), check the primary
-keys, the fact table's foreign keys and the text widths, and publish all chosen
-tables in one manifest. The result is an audit table, one row per loaded table.
+in a fresh folder. Then, from the staged copies (not by recomputing), count their rows, check
+the primary keys, the fact table's foreign keys and the text widths, and publish all chosen
+tables in one manifest, each with its findings beside it: ``<table>_key_violations`` and
+``<table>_widths``. Counts come from finished files, so a stage that runs again after a lost
+executor cannot change them. The result is an audit table, one row per loaded table.
 """
 
 from __future__ import annotations
@@ -12,13 +13,12 @@ from __future__ import annotations
 import logging
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidymart.operators import quality
 from tidymart.operators.cleaners import CLEANERS, with_clean_tables
-from tidymart.operators.transforms import union_by_name
 from tidymart.schemas import (CLEAN_SCHEMAS, FOREIGN_KEYS, PRIMARY_KEYS, RAW_SCHEMAS, SOURCE_OF,
                               TARGET_NAMES, TARGET_OF, UNIQUE_ROW_IDS)
 from tidymart.sources.warehouse import Warehouse, new_run_id
@@ -36,6 +36,8 @@ AUDIT_SCHEMA = T.StructType([
 LOSS_WARN_PERCENT = 10.0
 
 RAW_SUFFIX = "_raw"
+WIDTHS_SUFFIX = "_widths"
+VIOLATIONS_SUFFIX = "_key_violations"
 
 
 def loss_status(rows_before, rows_after):
@@ -57,11 +59,8 @@ def clean_table(target: str, raw: DataFrame) -> DataFrame:
 
 
 def _stage_one(wh: Warehouse, run_id: str, target: str, raw: DataFrame) -> tuple[str, int, int]:
-    before, after = Observation(f"{target}_before"), Observation(f"{target}_after")
-    counted = raw.observe(before, F.count(F.lit(1)).alias("rows"))
-    cleaned = clean_table(target, counted).observe(after, F.count(F.lit(1)).alias("rows"))
-    path = wh.stage(target, cleaned, run_id)
-    rows_before, rows_after = before.get["rows"], after.get["rows"]
+    path = wh.stage(target, clean_table(target, raw), run_id)
+    rows_before, rows_after = raw.count(), wh.spark.read.parquet(path).count()
     wh.mark_staged(run_id, target, path, rows_before, rows_after)
     return path, rows_before, rows_after
 
@@ -107,8 +106,20 @@ def load_tables(spark: SparkSession, read_raw, warehouse: Warehouse, targets=TAR
 
     # Checks read the staged copies.
     tables = {t: spark.read.schema(CLEAN_SCHEMAS[t]).parquet(staged[t][0]) for t in targets}
-    bad = dict(zip(targets, in_parallel(
-        lambda t: bad_key_rows(tables[t], PRIMARY_KEYS[t]).first()[0], targets)))
+    findings: dict[str, str] = {}
+
+    def check(target: str) -> int:
+        """Stage what the checks find in one table; the rows whose key is NULL or shared."""
+        widths = f"{target}{WIDTHS_SUFFIX}"
+        findings[widths] = warehouse.stage(widths, quality.column_max_lengths(tables[target], target), run_id)
+        if PRIMARY_KEYS[target] is None:
+            return 0
+        name = f"{target}{VIOLATIONS_SUFFIX}"
+        findings[name] = warehouse.stage(
+            name, quality.key_violations(tables[target], PRIMARY_KEYS[target], target), run_id)
+        return spark.read.parquet(findings[name]).agg(F.coalesce(F.sum("row_count"), F.lit(0))).first()[0]
+
+    bad = dict(zip(targets, in_parallel(check, targets)))
     if require_keys and any(bad[t] for t in targets if PRIMARY_KEYS[t]):
         raise ValueError(f"primary key violations in staged run {run_id}: {bad}")
     orphans = None
@@ -125,10 +136,8 @@ def load_tables(spark: SparkSession, read_raw, warehouse: Warehouse, targets=TAR
             orphans = quality.orphan_row_count(
                 tables["orders_table"], dims, row_id or "level_0",
                 row_id_unique=row_id in tables["orders_table"].columns).first()[0]
-    widths = union_by_name([quality.column_max_lengths(tables[t], t) for t in targets])
-    warehouse.stage("_widths", widths, run_id)
 
-    warehouse.publish(run_id, {t: staged[t][0] for t in targets})
+    warehouse.publish(run_id, {t: staged[t][0] for t in targets} | findings)
     rows = []
     for t in targets:
         _, before, after = staged[t]
@@ -148,11 +157,9 @@ def snapshot_sources(spark: SparkSession, read_raw, warehouse: Warehouse,
     run_id = new_run_id()
     paths, rows = {}, []
     for target in [t for t in TARGET_NAMES if t in set(targets)]:
-        obs = Observation(f"{target}_raw")
-        raw = read_raw(SOURCE_OF[target]).observe(obs, F.count(F.lit(1)).alias("rows"))
         name = target + RAW_SUFFIX
-        paths[name] = warehouse.stage(name, raw, run_id)
-        rows.append((name, obs.get["rows"]))
+        paths[name] = warehouse.stage(name, read_raw(SOURCE_OF[target]), run_id)
+        rows.append((name, spark.read.parquet(paths[name]).count()))
     warehouse.publish(run_id, paths)
     return spark.createDataFrame(rows, "table_name string, raw_rows bigint")
 

@@ -19,8 +19,11 @@ from tidymart.functions.retail import CURRENCY_PATTERN, currency_symbol
 from tidymart.operators.cleaners import STORE_TYPES
 from tidymart.operators.transforms import drop_columns, nullify_tokens
 from tidymart.operators.transforms import union_by_name
+from tidymart.schemas import SOURCE_OF
 
 _RAW = "_raw_row"
+# What counts by rule call a rule, where the list of rows has another name for it.
+RULE_NAMES = {"all_null": "empty_row", "price_without_currency": "unknown_currency", "incomplete_sale_time": "incomplete_row"}
 
 
 def _prepare(target: str, raw: DataFrame) -> tuple[DataFrame, bool]:
@@ -96,3 +99,24 @@ def cleaning_rejects(target: str, raw: DataFrame) -> DataFrame:
                  .agg(F.count(F.lit(1)).alias("copies")))
     return union_by_name(parts).select(F.lit(target).alias("table_name"), "rule", "raw_row",
                                        "copies")
+
+
+def cleaning_rejects_by_rule(target: str, raw: DataFrame) -> DataFrame:
+    """How many raw rows each rule of one cleaner drops, in cleaning order; each row counts once.
+
+    Unlike :func:`cleaning_rejects` this keeps no row, so equal rows are combined before they move.
+    """
+    df, dedups = _prepare(target, raw)
+    df = df.drop(_RAW)
+    cols = ["time_period", "date_uuid", "date_timestamp"] if target == "dim_date_times" else df.columns
+    rules = _row_rules(target, cols)
+    rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n")) if dedups else df.withColumn("_n", F.lit(1))
+    blame = F.lit(None)
+    for rule, dropped in reversed(rules):
+        blame = F.when(dropped, rule).otherwise(blame)
+    counts = [] if target == "dim_date_times" else [("repeated_row", F.sum(F.col("_n") - 1))]
+    counts += [(RULE_NAMES.get(rule, rule), F.count(F.when(F.col("_rule") == rule, 1))) for rule, _ in rules]
+    found = F.array(*[F.struct(F.lit(name).alias("rule"), F.coalesce(n, F.lit(0)).cast("long").alias("rows_dropped"))
+                      for name, n in counts])
+    return (rows.withColumn("_rule", blame).agg(found.alias("found"))
+            .select(F.lit(SOURCE_OF[target]).alias("table_name"), F.inline("found")))

@@ -3,7 +3,8 @@ a CSV file and a JSON document.
 
 ``ConnectorSources(spark, spec).raw`` is a drop-in ``read_raw`` for the load
 (:func:`tidymart.plans.load.load_tables`): each source comes back with its declared
-raw schema, whatever the connector, so cleaning does not care where rows came from.
+raw schema, whatever the connector, so cleaning does not care where rows came from. It is
+fetched once, into the shared checkpoint folder: counting and cleaning see the same rows.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from tidymart.sources.documents import delimited_text_pages, extract_document_ta
 from tidymart.sources.files import read_csv, read_json_columns
 from tidymart.sources.jdbc import read_table
 from tidymart.sources.rest import read_rest_by_id
+from tidymart.staging import stored
 
 # Integer row ids the database tables are read in parallel ranges of.
 DATABASE_RANGE_COLUMNS = {"orders_table": "level_0", "legacy_users": "index"}
@@ -80,7 +82,7 @@ class ConnectorSources:
             df = read_json_columns(spark, spec.times_json, RAW_SCHEMAS[source].fieldNames())
         else:
             raise KeyError(source)
-        return _typed(df, source)
+        return stored(_typed(df, source), f"fetched-{source}")
 
 
 def describe(spec: SourceSpec) -> str:

@@ -11,8 +11,8 @@ header line.
 
 from __future__ import annotations
 
+import json
 import sys
-
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -40,6 +40,15 @@ def delimited_text_pages(content: bytes) -> list[list[dict]]:
     return pages
 
 
+def json_row_pages(content: bytes) -> list[list[dict]]:
+    """Pages whose lines are JSON arrays, the header first; NULL, empty and multi-line cells stay apart."""
+    pages = []
+    for page in content.decode("utf-8").split(PAGE_BREAK):
+        lines = [json.loads(line) for line in page.split("\n") if line]
+        pages.append([dict(zip(lines[0], cells)) for cells in lines[1:]])
+    return pages
+
+
 def extract_document_tables(spark: SparkSession, path: str, schema: T.StructType,
                             extract: Callable[[bytes], list[list[dict]]] = delimited_text_pages,
                             pages: set[int] | None = None,
