@@ -36,6 +36,14 @@ def test_word_bpe_equals_the_library(texts):
         library.decode(i, skip_special_tokens=False) for i in expected]
 
 
+def test_letters_and_numbers_are_those_of_the_library():
+    library, own = Tokenizer.from_file(WORDS), WordBpe(WORDS)
+    signs = [chr(c) for c in range(1, 0x110000) if not 0xD800 <= c < 0xE000 and chr(c).isprintable()]
+    # Signs that only newer Unicode versions know, and every 50th other one, between a letter and a digit.
+    texts = [f"a{sign}b1{sign}2" for sign in ["\u0558", "\u058b", "\u209d", "\U00011de0", *signs[::50]]]
+    assert own.encode(texts).to_pylist() == [library.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_byte_tokenizer_equals_the_library(texts):
     library = Tokenizer.from_file(BYTES)
     for text, ids in zip(texts, ByteTokenizer(BYTES).encode(texts)):

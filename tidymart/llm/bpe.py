@@ -21,6 +21,8 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from tidymart.llm.common import text_slices
 
@@ -36,6 +38,17 @@ def byte_signs() -> list[str]:
     return [chr(b if b in plain else next(others)) for b in range(256)]
 
 
+def library_class(name: str) -> str:
+    r"""``\p{name}`` without the signs that only newer Unicode versions than the tokenizers library's know."""
+    signs = "".join(map(chr, chain(range(0xD800), range(0xE000, 0x110000))))
+    signs = "".join(regex.findall(rf"\p{{{name}}}", signs))
+    left = Split(Regex(rf"\p{{{name}}}+"), "removed").pre_tokenize_str(signs)
+    newer = np.array([ord(sign) for part, _ in left for sign in part], np.int64)
+    runs = np.split(newer, np.flatnonzero(np.diff(newer) != 1) + 1) if len(newer) else []
+    ranges = "".join(rf"\U{run[0]:08x}-\U{run[-1]:08x}" for run in runs)
+    return rf"[\p{{{name}}}--[{ranges}]]" if ranges else rf"\p{{{name}}}"
+
+
 class WordBpe:
     """Encoder and decoder for one tokenizer file."""
 
@@ -56,7 +69,9 @@ class WordBpe:
         self.inner = np.array([vocabulary.get(s, self.none) for s in signs], np.int64)
         self.final = np.array([vocabulary.get(s + suffix, self.none) for s in signs], np.int64)
         split = data["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
-        self.pattern = regex.compile(f"{split}|\n")
+        for name in "LN":
+            split = split.replace(rf"\p{{{name}}}", library_class(name))
+        self.pattern = regex.compile(f"{split}|\n", regex.V1)
         self.marks = re.compile(f"({'|'.join(map(re.escape, self.special)) or '(?!)'})")
 
     def merge(self, words: list[str]) -> pa.ListArray:
