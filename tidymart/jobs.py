@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tidymart.functions.ids import UUID_PATTERN as _UUID
 from tidymart.functions.phone import UK_PHONE_PATTERN as _PHONE
 from tidymart.operators import quality
-from tidymart.operators.cleaners import _sql_date, with_clean_tables
+from tidymart.operators.cleaners import _sql_date, clean_stores, with_clean_tables
+from tidymart.operators.joinable import join_columns
 from tidymart.operators.transforms import union_by_name
 from tidymart.plans import analyses as an
-from tidymart.plans import baskets, customers, history, keys, pseudonyms
+from tidymart.plans import baskets, cards, customers, history, keys, pseudonyms
 from tidymart.plans import export as _export
 from tidymart.plans import load as _load
 from tidymart.plans import publish as _publish
@@ -500,6 +501,31 @@ def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
     return baskets.products_bought_together(star(spark, source_dir).orders)
 
 
+def recommend_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ten products for every customer, judging by what customers with the same purchases bought."""
+    s = star(spark, source_dir)
+    return baskets.recommend_products(s.orders, s.lookup("dim_products"))
+
+
+def customer_value_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every customer's scores for recency, frequency and revenue, per currency."""
+    s = star(spark, source_dir)
+    return customers.customer_value_scores(s.orders, s.times, s.products)
+
+
+def impossible_card_use(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of sales on one card in stores too far apart to travel between them in time."""
+    s = star(spark, source_dir)
+    stores = clean_stores(cards.signed_coordinates(Sources(spark, source_dir).raw("store_details")), keep_sign=True)
+    return cards.impossible_card_use(s.orders, s.times, stores)
+
+
+def find_join_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which text columns of the raw sources share values, and how well a join on them would do."""
+    src = Sources(spark, source_dir)
+    return join_columns({name: src.raw(name) for name in SOURCE_NAMES})
+
+
 def approx_distinct_users_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct buying customers per year and month (HyperLogLog++ sketches)."""
     s = star(spark, source_dir)

@@ -1,8 +1,8 @@
-"""Products that the same customers buy."""
+"""Products that the same customers buy, and what to recommend because of it."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidymart.staging import stored
@@ -33,3 +33,31 @@ def products_bought_together(orders: DataFrame, together: int = TOGETHER) -> Dat
     return (pairs.join(buyers.toDF("product_a", "customers_a"), "product_a")
             .join(buyers.toDF("product_b", "customers_b"), "product_b")
             .select("product_a", "product_b", "customers_both", "customers_a", "customers_b", lift.alias("lift")))
+
+
+def recommend_products(orders: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
+    """Up to ``k`` available products for each customer that they have not bought, best first.
+
+    Two products are similar if many of their customers bought both (cosine similarity). A product
+    scores the sum of its similarities to all that the customer bought; equal scores go by code.
+
+    Customers are partitioned once. While the similarities are small enough for Spark to broadcast,
+    scores add up and are ranked within these partitions.
+    """
+    pairs = products_bought_together(orders)
+    similarity = (F.col("customers_both") / F.sqrt(F.col("customers_a").cast("double") * F.col("customers_b")))
+    pairs = pairs.select("product_a", "product_b", similarity.cast("decimal(20,9)").alias("similarity"))
+    available = products.filter("still_available").select("product_code").distinct()
+    both_ways = F.explode(F.array(F.struct(F.col("product_a").alias("bought"), F.col("product_b").alias("product_code")),
+                                  F.struct(F.col("product_b").alias("bought"), F.col("product_a").alias("product_code"))))
+    similar = stored(pairs.select(both_ways.alias("p"), "similarity").select("p.*", "similarity")
+                     .join(available, "product_code", "left_semi"), "similar-products")
+
+    bought = (orders.select("user_uuid", F.col("product_code").alias("bought")).dropna()
+              .repartition("user_uuid").distinct())
+    scores = (bought.join(similar, "bought").groupBy("user_uuid", "product_code")
+              .agg(F.sum("similarity").cast("decimal(20,9)").alias("score")).filter("score > 0")
+              .join(bought.withColumnRenamed("bought", "product_code"), ["user_uuid", "product_code"], "left_anti"))
+    best = Window.partitionBy("user_uuid").orderBy(F.desc("score"), "product_code")
+    return (scores.withColumn("position", F.row_number().over(best)).filter(F.col("position") <= k)
+            .select("user_uuid", "position", "product_code", "score"))

@@ -1,12 +1,13 @@
-"""Customer analyses: who comes back, and who is connected through shared payment cards."""
+"""Customer analyses: who comes back, who is worth most, and who is connected through shared payment cards."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidymart.functions.retail import MONEY_TYPE
 from tidymart.operators.components import connected_components
-from tidymart.plans.sales import with_times
+from tidymart.plans.sales import orders_count, revenue_sum, sales, with_times
 from tidymart.staging import stored
 
 
@@ -45,3 +46,44 @@ def linked_customer_groups(orders: DataFrame) -> DataFrame:
                                            F.countDistinct("card_number").alias("cards"))
     return (placed.select("user_uuid", "group_id").distinct().join(sizes, "group_id")
             .select("user_uuid", "group_id", "customers", "cards"))
+
+
+def customer_value_scores(orders: DataFrame, times: DataFrame, products: DataFrame, levels: int = 5) -> DataFrame:
+    """Scores from 1 to ``levels`` for how recently, how often and for how much customers buy.
+
+    Customers are ranked within each currency, since amounts in different ones do not compare. A
+    score tells which share of the customers has a strictly lower value, so equal values score alike.
+
+    No currency is sorted in one task: the different values are counted in ranges, and all that is
+    joined back to the customers is the smallest value of each score.
+    """
+    bought = sales(orders, times, products).dropna(subset=["user_uuid", "product_price", "product_quantity"])
+    customers = stored(bought.groupBy("user_uuid", "currency").agg(
+        F.max("date_timestamp").alias("last_sale"), orders_count(), revenue_sum()), "customer-values")
+    epoch = F.to_timestamp_ntz(F.lit("1970-01-01"))
+    measures = {"recency_score": F.timestamp_diff("MICROSECOND", epoch, F.col("last_sale")),
+                "frequency_score": F.col("orders"), "revenue_score": F.col("revenue")}
+    measures = {name: value.cast(MONEY_TYPE) for name, value in measures.items()}
+
+    values = F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), v.alias("value")) for m, v in measures.items()]))
+    ranged = stored(customers.select("currency", values.alias("v")).select("currency", "v.*")
+                    .groupBy("currency", "measure", "value").agg(F.count(F.lit(1)).alias("n"))
+                    .repartitionByRange("currency", "measure", "value")
+                    .withColumn("part", F.spark_partition_id()), "customer-value-counts")
+    ranking = Window.partitionBy("currency", "measure")
+    parts = (ranged.groupBy("currency", "measure", "part").agg(F.sum("n").alias("size"))
+             .withColumns({"total": F.sum("size").over(ranking),
+                           "before": F.sum("size").over(ranking.orderBy("part")) - F.col("size")}))
+    upto = F.sum("n").over(Window.partitionBy("currency", "measure", "part").orderBy("value"))
+    lower = F.col("before") + F.col("upto") - F.col("n")
+    score = (1 + F.floor(levels * lower / F.col("total"))).cast("int")
+    starts = (ranged.withColumn("upto", upto).join(parts, ["currency", "measure", "part"])
+              .groupBy("currency", "measure", score.alias("score")).agg(F.min("value").alias("start"))
+              .groupBy("currency").agg(F.collect_list(F.struct("measure", "score", "start")).alias("starts")))
+
+    def scored(name: str, value: Column) -> Column:
+        reached = F.filter("starts", lambda s: (s["measure"] == name) & (s["start"] <= value))
+        return F.array_max(F.transform(reached, lambda s: s["score"])).alias(name)
+
+    return customers.join(starts, "currency").select(
+        "user_uuid", "currency", "last_sale", "orders", "revenue", *[scored(m, v) for m, v in measures.items()])
