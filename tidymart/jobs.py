@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tidymart.functions.ids import UUID_PATTERN as _UUID
 from tidymart.functions.phone import UK_PHONE_PATTERN as _PHONE
 from tidymart.operators import quality
-from tidymart.operators.cleaners import _sql_date, clean_stores, with_clean_tables
+from tidymart.operators.cleaners import _sql_date, clean_stores, clean_users, with_clean_tables
 from tidymart.operators.joinable import join_columns
 from tidymart.operators.transforms import union_by_name
 from tidymart.plans import analyses as an
-from tidymart.plans import baskets, cards, customers, history, keys, pseudonyms
+from tidymart.plans import baskets, cards, customers, erasure, history, keys, pseudonyms
 from tidymart.plans import export as _export
 from tidymart.plans import load as _load
 from tidymart.plans import publish as _publish
@@ -662,11 +662,24 @@ def dimension_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     wh = _beside(spark, source_dir, "history")
     first = history.publish_version(Sources(spark, source_dir).raw, wh)
-    second = history.publish_version(
-        lambda name: spark.read.schema(RAW_SCHEMAS[name]).parquet(source_path(source_dir, f"{name}_next")), wh)
+    second = history.publish_version(lambda name: _next_delivery(spark, source_dir, name), wh)
     return history.dimension_changes(spark, wh, first, second)
 
 
+def _next_delivery(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    return spark.read.schema(RAW_SCHEMAS[name]).parquet(source_path(source_dir, f"{name}_next"))
+
+
+def erase_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish customers, cards and order lines with raw copies, then erase the customers whom the
+    next delivery no longer has; the rows deleted and changed per table."""
+    raw, wh = Sources(spark, source_dir).raw, _beside(spark, source_dir, "erasure")
+    history.publish_version(raw, wh, erasure.ERASED_TABLES)
+    _load.snapshot_sources(spark, raw, wh, erasure.ERASED_TABLES)
+    remaining = clean_users(_next_delivery(spark, source_dir, "legacy_users"), distinct=False)
+    return erasure.erase_customers(spark, wh, wh.read("dim_users").join(remaining, "user_uuid", "left_anti"))
+
+
 def sales_wide_bucketed(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the wide sales table and the sale times in matching buckets; return the sales."""
     wh = warehouse(spark, source_dir)
