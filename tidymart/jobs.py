@@ -22,6 +22,7 @@ from tidymart.operators.transforms import union_by_name
 from tidymart.plans import analyses as an
 from tidymart.plans import baskets, cards, customers, erasure, history, keys, pseudonyms
 from tidymart.plans import export as _export
+from tidymart.plans import forecast as _forecast
 from tidymart.plans import load as _load
 from tidymart.plans import publish as _publish
 from tidymart.plans import reports
@@ -520,6 +521,12 @@ def impossible_card_use(spark: SparkSession, source_dir: str) -> DataFrame:
     return cards.impossible_card_use(s.orders, s.times, stores)
 
 
+def forecast_store_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly units of every store: the past year beside its forecast, and the coming year."""
+    s = star(spark, source_dir)
+    return _forecast.forecast_store_sales(s.orders, s.times)
+
+
 def find_join_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which text columns of the raw sources share values, and how well a join on them would do."""
     src = Sources(spark, source_dir)
