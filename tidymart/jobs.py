@@ -24,6 +24,7 @@ from tidymart.plans import baskets, cards, customers, erasure, history, keys, ps
 from tidymart.plans import export as _export
 from tidymart.plans import forecast as _forecast
 from tidymart.plans import load as _load
+from tidymart.plans import matching as _matching
 from tidymart.plans import publish as _publish
 from tidymart.plans import reports
 from tidymart.plans.rejects import cleaning_rejects as _rejects
@@ -677,6 +678,12 @@ def _next_delivery(spark: SparkSession, source_dir: str, name: str) -> DataFrame
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(source_path(source_dir, f"{name}_next"))
 
 
+def link_customers_without_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers of two deliveries matched by their personal details alone, as if ids had changed."""
+    second = clean_users(_next_delivery(spark, source_dir, "legacy_users"), distinct=False)
+    return _matching.link_customers(star(spark, source_dir).lookup("dim_users"), second)
+
+
 def erase_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish customers, cards and order lines with raw copies, then erase the customers whom the
     next delivery no longer has; the rows deleted and changed per table."""
