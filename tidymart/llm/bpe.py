@@ -38,15 +38,14 @@ def byte_signs() -> list[str]:
     return [chr(b if b in plain else next(others)) for b in range(256)]
 
 
-def library_class(name: str) -> str:
-    r"""``\p{name}`` without the signs that only newer Unicode versions than the tokenizers library's know."""
+def newer_signs(name: str) -> str:
+    r"""Ranges of signs in ``\p{name}`` that the tokenizers library, made for an older Unicode, does not know."""
     signs = "".join(map(chr, chain(range(0xD800), range(0xE000, 0x110000))))
     signs = "".join(regex.findall(rf"\p{{{name}}}", signs))
     left = Split(Regex(rf"\p{{{name}}}+"), "removed").pre_tokenize_str(signs)
     newer = np.array([ord(sign) for part, _ in left for sign in part], np.int64)
     runs = np.split(newer, np.flatnonzero(np.diff(newer) != 1) + 1) if len(newer) else []
-    ranges = "".join(rf"\U{run[0]:08x}-\U{run[-1]:08x}" for run in runs)
-    return rf"[\p{{{name}}}--[{ranges}]]" if ranges else rf"\p{{{name}}}"
+    return "".join(rf"\U{run[0]:08x}-\U{run[-1]:08x}" for run in runs)
 
 
 class WordBpe:
@@ -69,9 +68,13 @@ class WordBpe:
         self.inner = np.array([vocabulary.get(s, self.none) for s in signs], np.int64)
         self.final = np.array([vocabulary.get(s + suffix, self.none) for s in signs], np.int64)
         split = data["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
-        for name in "LN":
-            split = split.replace(rf"\p{{{name}}}", library_class(name))
-        self.pattern = regex.compile(f"{split}|\n", regex.V1)
+        self.pattern = regex.compile(f"{split}|\n")
+        newer = {name: ranges for name in "LN" if (ranges := newer_signs(name))}
+        for name, ranges in newer.items():
+            split = split.replace(rf"\p{{{name}}}", rf"[\p{{{name}}}--[{ranges}]]")
+        # Slower, and only needed for texts that hold such signs.
+        self.exact = regex.compile(f"{split}|\n", regex.V1)
+        self.newer = re.compile(f"[{''.join(newer.values())}]" if newer else "(?!)")
         self.marks = re.compile(f"({'|'.join(map(re.escape, self.special)) or '(?!)'})")
 
     def merge(self, words: list[str]) -> pa.ListArray:
@@ -130,7 +133,8 @@ class WordBpe:
             if i % 2:
                 parts.append(self.special[text])
             else:  # a capital sigma has one lower-case form here, wherever it stands
-                parts += self.pattern.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
+                text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+                parts += (self.exact if self.newer.search(text) else self.pattern).findall(text)
         return parts
 
     def encode(self, texts: list[str]) -> pa.ListArray:
