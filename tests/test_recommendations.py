@@ -7,7 +7,9 @@ import random
 from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 
-from tidymart.plans.baskets import recommend_products
+import pyarrow as pa
+
+from tidymart.plans.baskets import _best_of_cells, recommend_products
 
 
 def test_equals_plain_computation(spark):
@@ -36,4 +38,15 @@ def test_equals_plain_computation(spark):
     products = spark.createDataFrame(catalog, "product_code string, still_available boolean")
     found = [tuple(r) for r in recommend_products(orders, products, k=4).collect()]
     assert len(found) == len(expected) and set(found) == expected
+    assert {tuple(r) for r in recommend_products(orders, products, k=4, held=60).collect()} == expected  # in many groups
     assert recommend_products(orders.limit(0), products).count() == 0
+
+
+def test_passes_on_the_best_products_only():
+    goods, customers = [f"p{i:03}" for i in range(200)], 50
+    names = ["a", "b", *[f"u{i}" for i in range(customers)]]
+    batch = pa.RecordBatch.from_pydict({
+        "cell": pa.array([0] * len(names), pa.int32()), "name": names, "codes": [goods, goods[:100], *[["a", "b", "p001"]] * customers],
+        "similarity": pa.array([[5] * 200, [3] * 100, *[None] * customers], pa.list_(pa.int64()))})
+    found = [r for b in _best_of_cells([batch.slice(0, 1), batch.slice(1, 20), batch.slice(21)], 3) for r in b.to_pylist()]
+    assert found == [{"user_uuid": name, "best": [{"minus": -8, "product_code": p} for p in ("p000", "p002", "p003")]} for name in names[2:]]
