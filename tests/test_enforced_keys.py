@@ -126,6 +126,14 @@ def test_bucketed_sales_join_without_exchange(spark, sf0001):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
 
 
+def test_finished_sales_are_not_dealt_out_again(spark, sf0001, monkeypatch):
+    dealt = []
+    deal = type(spark.range(0)).repartition
+    monkeypatch.setattr(type(spark.range(0)), "repartition", lambda table, *how: dealt.append(table.columns) or deal(table, *how))
+    publish.publish_bucketed_sales(spark, CleanStar(Sources(spark, sf0001).raw), fresh(spark), "test_dealt", buckets=4)
+    assert not any("revenue" in columns for columns in dealt)
+
+
 def test_pseudonyms(spark, odd):
     secret = b"a made-up secret for this test"
     star, wh = CleanStar(Sources(spark, odd).raw), fresh(spark)

@@ -13,6 +13,7 @@ from tidymart.functions import (availability_flag, currency_symbol, is_uuid, kee
                                 normalise_phone, nullify_token, parse_mixed_date, parse_price,
                                 strip_characters, validate_uk_phone, weight_class, weight_to_kg)
 from tidymart.functions.dates import assemble_timestamp
+from tidymart.functions.ids import packed_id, unpacked_id
 
 
 def _apply(spark, values, fn, kind="string"):
@@ -31,6 +32,16 @@ def test_strip_and_keep_numeric(spark):
     assert _apply(spark, ["-0.1276"], lambda c: keep_numeric(c, keep_sign=True)) == ["-0.1276"]
 
 
+def test_packed_ids_are_short_and_keep_the_text(spark):
+    uuid = "0105ebb1-2c09-4682-b79b-4c4918b97275"
+    values = [uuid, uuid.upper(), uuid + "\n", uuid.replace("-", ""), "4971858637664481", "0123", "123", "00123", "f123", "", " ",
+              "1" * 29, "1" * 30, "1" * 32, "é" * 8, "x" * 16, "TA-B43910A6", None]
+    packed = _apply(spark, values, packed_id)
+    assert _apply(spark, values, lambda c: unpacked_id(packed_id(c))) == values
+    assert len({bytes(p) for p in packed if p is not None}) == len(values) - 1
+    assert [len(packed[i]) for i in (0, 4, 5, 6)] == [16, 8, 2, 2]
+
+
 PHONES = ["020 7946 0958", "+44 20 7946 0958", "+4402079460958", "(0161) 496 0123",
           "+44(0)20 7946 0958", "0044 20 7946 0958", "020 7946 0958 x123", "+49 30 901820",
           "(212) 555-0100", "020 7946 0958\n", None]

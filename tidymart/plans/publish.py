@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidymart.functions.ids import packed_id, unpacked_id
 from tidymart.functions.retail import line_revenue
 from tidymart.plans import reports
 from tidymart.plans.star import CleanStar
@@ -45,20 +46,30 @@ WIDE_COLUMNS = ["level_0", "date_timestamp", "time_period", "year", "month", "us
                 "product_quantity", "revenue"]
 
 
+def _without_times(star: CleanStar) -> DataFrame:
+    """Each sale with the columns of four dimensions. ``user_uuid`` and ``card_number`` are still packed,
+    so that less moves between tasks."""
+    return (star.orders.withColumns({c: packed_id(c) for c in ("date_uuid", "user_uuid", "card_number")})
+            .join(star.users.select(packed_id("user_uuid").alias("user_uuid"),
+                                    F.col("country_code").alias("user_country_code")),
+                  "user_uuid", "inner")
+            .join(star.cards.select(packed_id("card_number").alias("card_number"), "card_provider"), "card_number", "inner")
+            .join(star.stores.select("store_code", "store_type",
+                                     F.col("country_code").alias("store_country_code")),
+                  "store_code", "inner")
+            .join(star.products.select("product_code", "category", "currency",
+                                       "product_price"), "product_code", "inner")
+            .withColumn("date_uuid", unpacked_id("date_uuid")))
+
+
 def sales_wide(star: CleanStar, columns: list[str] = WIDE_COLUMNS) -> DataFrame:
     """One row per sale with the columns of all five dimensions it joins to."""
-    o = star.orders
-    joined = (o.join(star.times.select("date_uuid", "date_timestamp", "time_period"),
-                     "date_uuid", "inner")
-              .join(star.users.select("user_uuid",
-                                      F.col("country_code").alias("user_country_code")),
-                    "user_uuid", "inner")
-              .join(star.cards.select("card_number", "card_provider"), "card_number", "inner")
-              .join(star.stores.select("store_code", "store_type",
-                                       F.col("country_code").alias("store_country_code")),
-                    "store_code", "inner")
-              .join(star.products.select("product_code", "category", "currency",
-                                         "product_price"), "product_code", "inner"))
+    return _with_times(_without_times(star), star.times, columns)
+
+
+def _with_times(sales: DataFrame, times: DataFrame, columns: list[str]) -> DataFrame:
+    joined = (sales.join(times.select("date_uuid", "date_timestamp", "time_period"), "date_uuid", "inner")
+              .withColumns({c: unpacked_id(c) for c in ("user_uuid", "card_number")}))
     return joined.select(
         *[F.year("date_timestamp").cast("int").alias(c) if c == "year"
           else F.month("date_timestamp").cast("int").alias(c) if c == "month"
@@ -91,14 +102,22 @@ def publish_bucketed_sales(spark: SparkSession, star: CleanStar, warehouse: Ware
     """
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     run_id = new_run_id()
-    names = []
-    for kind, table in (("sales_wide", sales_wide(star, ["level_0", "date_uuid", *WIDE_COLUMNS[1:]])), ("sale_times", star.times)):
+
+    def write(kind: str, table: DataFrame) -> tuple[str, str]:
         view = f"{name}_{kind}"
         stored = f"{view}_{run_id.replace('-', '_').lower()}"
-        # Dealt out as the buckets are, each task writes one file.
-        (table.repartition(buckets, "date_uuid").write.bucketBy(buckets, "date_uuid").sortBy("date_uuid")
+        (table.write.bucketBy(buckets, "date_uuid").sortBy("date_uuid").option("compression", "zstd")
          .option("path", warehouse.table_path(f"{kind}_bucketed", run_id)).saveAsTable(stored))
-        names.append((view, stored))
+        return view, stored
+
+    # Dealt out as the buckets are, each task writes one file. The sales meet the sale times in
+    # their buckets, so the finished rows are not dealt out once more.
+    times = write("sale_times", star.times.withColumn("bucket", F.pmod(F.hash("date_uuid"), F.lit(buckets)))
+                  .withColumn("date_uuid", packed_id("date_uuid")).repartitionById(buckets, "bucket")
+                  .withColumn("date_uuid", unpacked_id("date_uuid")).drop("bucket"))
+    sales = write("sales_wide", _with_times(_without_times(star).repartition(buckets, "date_uuid"), spark.table(times[1]),
+                                            ["level_0", "date_uuid", *WIDE_COLUMNS[1:]]))
+    names = [sales, times]
     for view, stored in names:
         spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {stored}")
     return names[0][0], names[1][0]
