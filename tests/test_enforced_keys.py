@@ -43,6 +43,14 @@ def test_broken_references_are_named(spark):
     assert found == {1: [], 2: ["m"], 3: ["k", "m"], 4: []}
 
 
+def test_facts_meet_dimensions_by_packed_keys(spark):
+    keys_of_facts = ["0105ebb1-2c09-4682-b79b-4c4918b97275", "0123", "123", "odd key", None]
+    facts = spark.createDataFrame(list(enumerate(keys_of_facts)), "id int, k string")
+    judged = keys.split_by_references(facts, {"k": facts.filter("id IN (0, 2)").select("k")})
+    assert sorted(map(tuple, judged.collect())) == [(i, k, ["k"] if i in (1, 3) else []) for i, k in enumerate(keys_of_facts)]
+    assert judged._jdf.queryExecution().optimizedPlan().toString().count("unhex") > 1
+
+
 @pytest.mark.parametrize("which", ["sf0001", "odd"])
 def test_all_ten_keys_hold(spark, request, which):
     raw = Sources(spark, request.getfixturevalue(which)).raw

@@ -76,20 +76,19 @@ def orphan_row_count(orders: DataFrame, dimensions: Mapping[str, DataFrame],
 
     With a unique row id each key is checked by its own anti join that moves only
     (row id, key), and the orphan row ids, a small set, are counted once. Without one,
-    each row carries a found-flag per key through the joins.
+    each row carries one flag and the keys not yet looked up through the joins.
     """
     if row_id_unique:
         orphans = orphan_order_keys(orders, dimensions) if row_id == "level_0" else \
             union_by_name([orphan_keys(orders, c, d, row_id) for c, d in dimensions.items()])
         return orphans.agg(F.countDistinct(row_id).alias("orphan_rows"))
-    flagged = orders
-    for i, (col, dim) in enumerate(dimensions.items()):
-        keys = dim.select(F.col(col).alias(f"_k{i}")).distinct().withColumn(f"_hit{i}", F.lit(True))
-        flagged = flagged.join(keys, flagged[col] == keys[f"_k{i}"], "left").drop(f"_k{i}")
-    orphan = F.lit(False)
-    for i, col in enumerate(dimensions):
-        orphan = orphan | (F.col(col).isNotNull() & F.col(f"_hit{i}").isNull())
-    return flagged.agg(F.count(F.when(orphan, 1)).alias("orphan_rows"))
+    flagged = orders.select(*dimensions, F.lit(False).alias("orphan"))
+    for col, dim in dimensions.items():
+        keys = dim.select(F.col(col).alias("_key")).distinct().withColumn("_hit", F.lit(True))
+        orphan = F.col("orphan") | (F.col(col).isNotNull() & F.col("_hit").isNull())
+        flagged = (flagged.join(keys, F.col(col) == F.col("_key"), "left").withColumn("orphan", orphan)
+                   .drop(col, "_key", "_hit"))
+    return flagged.agg(F.count(F.when(F.col("orphan"), 1)).alias("orphan_rows"))
 
 
 # ---- sizes and profiles ----

@@ -7,9 +7,12 @@ quarantine table beside the published one, named ``<table>_quarantine``, with th
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidymart.functions.ids import packed_id, unpacked_id
 from tidymart.operators.quality import orphan_row_count
 from tidymart.plans.load import bad_key_rows, clean_table, in_parallel
 from tidymart.schemas import (CLEAN_SCHEMAS, FOREIGN_KEYS, PRIMARY_KEYS, SOURCE_OF, TARGET_NAMES)
@@ -22,7 +25,7 @@ COUNTS = ("clean_rows", "merged_rows", "quarantined_rows", "published_rows", "co
 
 
 def merge_by_key(table: DataFrame, key: str, follows: dict[str, str] = FOLLOWS) -> DataFrame:
-    """One row for each value of ``key``; ``conflict`` tells whether its rows contradict each other.
+    """One row for each value of the text ``key``; ``conflict`` tells whether its rows contradict each other.
 
     Each column takes its smallest value that is not NULL, so reruns agree and Spark combines rows
     before it moves them. A column in ``follows`` comes from the row that gives its partner.
@@ -35,7 +38,8 @@ def merge_by_key(table: DataFrame, key: str, follows: dict[str, str] = FOLLOWS)
     conflict = F.lit(False)
     for c in others:
         conflict = conflict | F.coalesce(F.min(c) != F.max(c), F.lit(False))
-    merged = table.groupBy(key).agg(*values, *pairs, conflict.alias("conflict"))
+    merged = (table.groupBy(packed_id(key).alias(key)).agg(*values, *pairs, conflict.alias("conflict"))
+              .withColumn(key, unpacked_id(key)))
     for own, lead in follows.items():
         merged = merged.withColumn(own, F.coalesce(F.col(f"`{own} of {lead}`")[own], own))
     return merged.select(*table.columns, "conflict")
@@ -44,14 +48,21 @@ def merge_by_key(table: DataFrame, key: str, follows: dict[str, str] = FOLLOWS)
 def split_by_references(facts: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame:
     """The facts with ``broken_keys``: the columns whose value its dimension does not have.
 
-    ``dimensions`` maps a fact column to a table in which that column is unique. NULL breaks nothing.
+    ``dimensions`` maps a text column of the facts to a table in which that column is unique. NULL breaks
+    nothing. The facts move between tasks once for each large dimension, so all keys are packed.
     """
+    columns = facts.columns
+    facts = _packed(facts, dimensions)
     for column, dimension in dimensions.items():
-        there = dimension.select(F.col(column).alias("its_key"), F.lit(True).alias(f"has {column}"))
+        there = dimension.select(packed_id(column).alias("its_key"), F.lit(True).alias(f"has {column}"))
         facts = facts.join(there, F.col(column) == F.col("its_key"), "left").drop("its_key")
     broken = F.array_compact(F.array(*[F.when(F.col(c).isNotNull() & F.col(f"`has {c}`").isNull(), F.lit(c))
                                        for c in dimensions]))
-    return facts.withColumn("broken_keys", broken).drop(*[f"has {c}" for c in dimensions])
+    return facts.select(*[unpacked_id(c).alias(c) if c in dimensions else c for c in columns], broken.alias("broken_keys"))
+
+
+def _packed(table: DataFrame, keys: Iterable[str]) -> DataFrame:
+    return table.withColumns({c: packed_id(c) for c in keys})
 
 
 def load_with_enforced_keys(spark: SparkSession, read_raw, warehouse: Warehouse) -> DataFrame:
@@ -93,8 +104,9 @@ def load_with_enforced_keys(spark: SparkSession, read_raw, warehouse: Warehouse)
     write("orders_table", judged.filter("size(broken_keys) = 0").drop("broken_keys"),
           judged.filter("size(broken_keys) > 0"))
 
-    broken = {t: n for t in dimensions if (n := bad_key_rows(written(t), PRIMARY_KEYS[t]).first()[0])}
-    orphans = orphan_row_count(written("orders_table"), {c: written(d) for c, d in FOREIGN_KEYS.items()},
+    packed = {t: _packed(written(t), [PRIMARY_KEYS[t]]) for t in dimensions}
+    broken = {t: n for t in dimensions if (n := bad_key_rows(packed[t], PRIMARY_KEYS[t]).first()[0])}
+    orphans = orphan_row_count(_packed(written("orders_table"), FOREIGN_KEYS), {c: packed[d] for c, d in FOREIGN_KEYS.items()},
                                "level_0", row_id_unique=False).first()[0]
     if broken or orphans:
         raise ValueError(f"keys do not hold in run {run_id}: primary {broken}, rows without a dimension {orphans}")

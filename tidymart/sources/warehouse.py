@@ -78,7 +78,7 @@ class Warehouse:
               partition_by: list[str] | None = None) -> str:
         """Write one table of a run into a fresh folder and return that folder."""
         path = self.table_path(name, run_id)
-        writer = df.write.mode("errorifexists")
+        writer = df.write.mode("errorifexists").option("compression", "zstd")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
