@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tidymart.operators.cleaners import clean_users
-from tidymart.plans.matching import DETAILS, link_customers
+from tidymart.plans.matching import DETAILS, _met, link_customers
 from tidymart.sources.tables import Sources
 
 SCHEMA = "user_uuid string, " + ", ".join(f"{c} string" for c in DETAILS)
@@ -26,6 +26,13 @@ def test_changed_missing_and_equal_details(spark):
     assert link_customers(tables[0].limit(0), tables[1]).count() == 0
 
 
+def test_long_details_do_not_travel(spark):
+    # A person made up for the test.
+    person = ("0105ebb1-2c09-4682-b79b-4c4918b97275", *[c * 100 for c in DETAILS])
+    rows = [r["a"] for r in _met(spark.createDataFrame([person], SCHEMA), "a").collect()]
+    assert len(rows) == 6 and len(rows[0]["user_uuid"]) == 16 and all(isinstance(rows[0][c], int) for c in DETAILS)
+
+
 def test_finds_the_customers_of_the_next_delivery(spark, sf001):
     raw = Sources(spark, sf001).raw("legacy_users")
     first, second = clean_users(raw), clean_users(spark.read.schema(raw.schema).parquet(f"{sf001}/legacy_users_next.parquet"))

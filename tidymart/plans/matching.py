@@ -8,6 +8,9 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidymart.functions.ids import packed_id, unpacked_id
+from tidymart.operators.transforms import string_columns
+
 # What tells people apart. Country is left out: too many share it.
 DETAILS = ("first_name", "last_name", "date_of_birth", "company", "email_address", "address", "phone_number", "join_date")
 # Two rows are compared if they agree in all details of one of these sets. Each set is rare enough to
@@ -17,10 +20,15 @@ MEETING_POINTS = (("first_name", "date_of_birth"), ("last_name", "date_of_birth"
 
 
 def _met(people: DataFrame, side: str) -> DataFrame:
-    """Each different row once for each meeting point whose details it has."""
+    """Each different row once for each meeting point whose details it has.
+
+    Rows come here several times, so the id is packed and 64-bit hashes stand for texts.
+    """
+    texts = string_columns(people)
+    details = [F.when(F.col(c).isNotNull(), F.xxhash64(c)).alias(c) if c in texts else F.col(c) for c in DETAILS]
     keys = F.array(*[F.when(reduce(Column.__and__, [F.col(c).isNotNull() for c in point]),
                             F.xxhash64(F.lit(i), *point)) for i, point in enumerate(MEETING_POINTS)])
-    return (people.filter("user_uuid IS NOT NULL").select("user_uuid", *DETAILS).distinct()
+    return (people.filter("user_uuid IS NOT NULL").select(packed_id("user_uuid").alias("user_uuid"), *details).distinct()
             .select(F.struct("user_uuid", *DETAILS).alias(side), F.explode(F.array_compact(keys)).alias("key")))
 
 
@@ -40,4 +48,5 @@ def link_customers(first: DataFrame, second: DataFrame, least: int = 3) -> DataF
         pairs = pairs.withColumn(f"best_{side}", F.max("agreeing").over(own))
         pairs = pairs.withColumn(f"equals_{side}", F.count_if(F.col("agreeing") == F.col(f"best_{side}")).over(own))
     return pairs.filter("""agreeing = best_user_uuid AND agreeing = best_next_user_uuid
-                           AND equals_user_uuid = 1 AND equals_next_user_uuid = 1""").select("user_uuid", "next_user_uuid")
+                           AND equals_user_uuid = 1 AND equals_next_user_uuid = 1""").select(
+                               *[unpacked_id(c).alias(c) for c in ("user_uuid", "next_user_uuid")])
